@@ -383,3 +383,35 @@ def global_moving_average(
         out = out.drop(*[f"__b{back}" for back in range(1, depth + 1)])
     avg = F.when(F.col("__c") > 0, F.try_divide(F.col("__s"), F.col("__c"))).cast("double")
     return _drop_helpers(out.withColumn(name, avg).drop("__s", "__c"))
+
+
+def count_before(df: DataFrame, order: Sequence[Order], targets: Sequence[dict]) -> tuple[int, list[int]]:
+    """Row count and, for each target row, the number of rows strictly before it.
+
+    One aggregate pass with one ``count_if`` per target, no sort: the way to
+    place a handful of rows (a top-k list) within the full ordering.  Targets
+    are dicts holding the sort-key values of each row.
+    """
+    key = _comparable_key(df, order)
+    keyed = df.select(key.alias(KEY))
+    key_type = keyed.schema[KEY].dataType
+    aggs = [F.count(F.lit(1)).alias("__n")]
+    for i, t in enumerate(targets):
+        values = []
+        for o in order:
+            v = t[o.column]
+            values.append(v is None)
+            values.append(None if v is None else (-v if o.descending else v))
+        bound = _literal_struct(tuple(values), key_type)
+        aggs.append(F.count_if(F.col(KEY) < bound).alias(f"__b{i}"))
+    row = keyed.agg(*aggs).first()
+    return int(row["__n"]), [int(row[f"__b{i}"]) for i in range(len(targets))]
+
+
+def ntile_of(position: int, rows: int, tiles: int) -> int:
+    """Tile number (1-based) of the row at 0-based ``position`` among ``rows`` rows."""
+    q, r = divmod(rows, tiles)
+    big = r * (q + 1)
+    if position < big:
+        return position // (q + 1) + 1
+    return (position - big) // q + r + 1
