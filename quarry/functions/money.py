@@ -34,8 +34,7 @@ def profit_margin(profit_col: str = "profit", revenue_col: str = "revenue") -> C
 
 
 def round_half_up(col: Column, places: int, to_type: str | None = None) -> Column:
-    """Round half away from zero; doubles go through decimal so that 2.675 stays 2.68
-    when it was written as 2.675."""
+    """Round half away from zero (``bround`` would round half to even)."""
     out = F.round(col, places)
     return out.cast(to_type) if to_type else out
 
@@ -43,9 +42,8 @@ def round_half_up(col: Column, places: int, to_type: str | None = None) -> Colum
 def double_to_decimal(col: Column, precision: int, scale: int) -> Column:
     """Convert a double read from a text export to an exact decimal.
 
-    The double is first rendered by its shortest round-trip text (the way it
-    was written in the file), then parsed as a decimal and rounded half away
-    from zero, so ``0.145`` becomes ``0.1450`` and not ``0.1449999...``.
+    Spark converts through the double's shortest round-trip text (the way it
+    was written in the file) and rounds half away from zero to ``scale``, so
+    ``12.34565`` becomes ``12.3457`` and not ``12.3456``.
     """
-    wide = col.cast("string").try_cast(f"decimal({min(38, precision + 10)},{scale + 10})")
-    return F.round(wide, scale).try_cast(f"decimal({precision},{scale})")
+    return col.try_cast(f"decimal({precision},{scale})")
