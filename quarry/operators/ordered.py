@@ -171,8 +171,9 @@ def _bucketed(df: DataFrame, b: Bucketing) -> DataFrame:
     return df.withColumn(KEY, b.key).withColumn(BUCKET, b.bucket).drop(KEY)
 
 
-def _offsets(bucketed: DataFrame, sums: dict[str, Column]) -> DataFrame:
-    """Per bucket: its row count and, for every weight, the total of all earlier buckets.
+def _offsets(bucketed: DataFrame, sums: dict[str, Column], how: str = "sum") -> DataFrame:
+    """Per bucket: its row count and, for every weight, the total (or maximum) of
+    all earlier buckets.
 
     At most ``MAX_BUCKETS`` rows; the prefix over them runs in one small task.
     """
@@ -180,14 +181,13 @@ def _offsets(bucketed: DataFrame, sums: dict[str, Column]) -> DataFrame:
         F.count(F.lit(1)).alias(BUCKET_ROWS), *[w.alias(f"__t_{n}") for n, w in sums.items()]
     )
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
-    return totals.select(
-        BUCKET,
-        BUCKET_ROWS,
-        *[
-            F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)).alias(f"__o_{n}")
-            for n in sums
-        ],
-    )
+    if how == "sum":
+        prefix = [
+            F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in sums
+        ]
+    else:
+        prefix = [F.max(f"__t_{n}").over(before).alias(f"__o_{n}") for n in sums]
+    return totals.select(BUCKET, BUCKET_ROWS, *prefix)
 
 
 def with_prefix_sums(
@@ -196,15 +196,19 @@ def with_prefix_sums(
     weights: dict[str, Column],
     *,
     inclusive: bool = False,
+    how: str = "sum",
     bucketing: Bucketing | None = None,
     **bucket_options,
 ) -> DataFrame:
-    """Add, for every weight, its sum over the rows before this one in ``order``.
+    """Add, for every weight, its sum (or, with ``how="max"``, its maximum) over
+    the rows before this one in ``order``.
 
     ``inclusive`` also counts the row itself.  The order must be total for the
     result to be deterministic.  Also adds ``__local`` (0-based position in the
     bucket), ``__bucket`` and ``__bucket_rows``.
     """
+    if how not in ("sum", "max"):
+        raise ValueError(f"how must be 'sum' or 'max': {how}")
     b = bucketing or plan_buckets(df, order, **bucket_options)
     bucketed = _bucketed(df, b)
     for name, weight in weights.items():
@@ -213,14 +217,18 @@ def with_prefix_sums(
     frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     local = bucketed.withColumn(LOCAL, F.row_number().over(w) - 1)
     for name in weights:
-        local = local.withColumn(
-            f"__l_{name}", F.coalesce(F.sum(f"__w_{name}").over(frame), F.lit(0))
-        )
-    offsets = _offsets(bucketed, {n: F.sum(f"__w_{n}") for n in weights})
+        if how == "sum":
+            value = F.coalesce(F.sum(f"__w_{name}").over(frame), F.lit(0))
+        else:
+            value = F.max(f"__w_{name}").over(frame)
+        local = local.withColumn(f"__l_{name}", value)
+    agg = F.sum if how == "sum" else F.max
+    offsets = _offsets(bucketed, {n: agg(f"__w_{n}") for n in weights}, how)
     # Broadcast: one row per bucket, at most MAX_BUCKETS rows.
     out = local.join(F.broadcast(offsets), BUCKET)
     for name in weights:
-        out = out.withColumn(name, F.col(f"__l_{name}") + F.col(f"__o_{name}"))
+        left, right = F.col(f"__l_{name}"), F.col(f"__o_{name}")
+        out = out.withColumn(name, left + right if how == "sum" else F.greatest(left, right))
     return out.drop(*[c for n in weights for c in (f"__w_{n}", f"__l_{n}", f"__o_{n}")])
 
 
