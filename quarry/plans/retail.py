@@ -389,6 +389,27 @@ def state_profit_extremes(star: RetailStar, k: int = 5) -> DataFrame:
     return top_and_bottom(states, "profit", "state", k).orderBy("profit", "state")
 
 
+def approx_customer_revenue_quantiles(star: RetailStar, accuracy: int = 10000) -> DataFrame:
+    """Deciles 1..9 of revenue per customer (approximate, mergeable sketch).
+
+    ``percentile_approx`` returns values that occur in the data, with rank
+    error at most ``1 / accuracy`` of the number of customers.
+    """
+    per_customer = customer_totals(star).select(F.col("revenue").cast(MONEY).alias("revenue"))
+    fractions = [d / 10 for d in range(1, 10)]
+    stats = per_customer.agg(
+        F.count(F.lit(1)).alias("customers"),
+        F.percentile_approx("revenue", fractions, accuracy).alias("__q"),
+    )
+    return stats.select(
+        "customers", F.posexplode(F.coalesce("__q", F.array().cast("array<decimal(25,4)>")))
+    ).select(
+        (F.col("pos") + 1).cast("int").alias("decile"),
+        "customers",
+        F.col("col").cast(MONEY).alias("value"),
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -492,6 +513,10 @@ def state_performance_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_performance(load_retail_star(spark, base_dir))
 
 
+def approx_customer_revenue_quantiles_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return approx_customer_revenue_quantiles(load_retail_star(spark, base_dir))
+
+
 def state_profit_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_profit_extremes(load_retail_star(spark, base_dir))
 
