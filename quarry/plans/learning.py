@@ -87,7 +87,7 @@ def is_test_line() -> F.Column:
     return F.col("row_id") % 5 == 0
 
 
-def loss_line_classifier(star: RetailStar, seed: int = 11, max_iter: int = 40) -> DataFrame:
+def loss_line_classifier(star: RetailStar, seed: int = 11, max_iter: int = 12) -> DataFrame:
     """Train on lines whose row id is not divisible by 5; score the others.
 
     Gradient-boosted trees over discount, quantity and one-hot product and
