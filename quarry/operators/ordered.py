@@ -318,8 +318,11 @@ def global_running_total(
     return _join_on_keys(df, totals, keys)
 
 
-def _with_positions(df: DataFrame, order: Sequence[Order], **bucket_options) -> DataFrame:
-    return with_prefix_sums(df, order, {POS: F.lit(1)}, **bucket_options)
+def _with_positions(
+    df: DataFrame, order: Sequence[Order], **bucket_options
+) -> tuple[DataFrame, int]:
+    b = plan_buckets(df, order, **bucket_options)
+    return with_prefix_sums(df, order, {POS: F.lit(1)}, bucketing=b), b.buckets
 
 
 def _tail_lookup(positioned: DataFrame, value: str, depth: int) -> DataFrame:
@@ -347,11 +350,13 @@ def global_lag(
     **bucket_options,
 ) -> DataFrame:
     """SQL ``LAG(value, offset) OVER (ORDER BY ...)`` over the whole table."""
-    positioned = _with_positions(df, order, **bucket_options)
+    positioned, buckets = _with_positions(df, order, **bucket_options)
     w = Window.partitionBy(BUCKET).orderBy(*sort_columns(order))
-    tails = _tail_lookup(positioned, value, offset)
     out = positioned.withColumn("__in_bucket", F.lag(value, offset).over(w))
-    out = _earlier_value(out, tails, offset, "__from_before")
+    if buckets > 1:
+        out = _earlier_value(out, _tail_lookup(positioned, value, offset), offset, "__from_before")
+    else:
+        out = out.withColumn("__from_before", F.lit(None).cast(df.schema[value].dataType))
     out = out.withColumn(
         name,
         F.when(F.col(LOCAL) >= offset, F.col("__in_bucket")).otherwise(F.col("__from_before")),
@@ -373,12 +378,12 @@ def global_moving_average(
     CURRENT ROW)``; returned as double.
     """
     depth = rows - 1
-    positioned = _with_positions(df, order, **bucket_options)
+    positioned, buckets = _with_positions(df, order, **bucket_options)
     w = Window.partitionBy(BUCKET).orderBy(*sort_columns(order)).rowsBetween(-depth, 0)
     out = positioned.withColumn("__s", F.sum(value).over(w)).withColumn(
         "__c", F.count(value).over(w)
     )
-    if depth > 0:
+    if depth > 0 and buckets > 1:
         tails = _tail_lookup(positioned, value, depth)
         total = F.coalesce(F.col("__s"), F.lit(0))
         count = F.col("__c")

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from quarry.functions.money import percent_of, profit_margin
 from quarry.operators.ordered import asc, global_rank
 from quarry.operators.topk import top_and_bottom, top_k
+from quarry.session import materialize
 from quarry.sources.tables import RetailStar, load_retail_star
 
 MONEY = "decimal(25,4)"
@@ -289,9 +290,10 @@ def customer_loss_rank(star: RetailStar, **bucket_options) -> DataFrame:
     """Unprofitable customers ranked by profit ascending; equal profits share a rank.
 
     The rank is computed over the whole set without a single-partition window
-    (see ``quarry.operators.ordered.global_rank``).
+    (see ``quarry.operators.ordered.global_rank``); the unprofitable customers
+    are materialised first because ranking reads them several times.
     """
-    losers = (
+    losers = materialize(
         customer_performance(star)
         .filter(F.col("profit") < 0)
         .select("customer_id", "customer_name", "revenue", "profit")
