@@ -310,11 +310,18 @@ def global_running_total(
     at or before theirs.  Computed on per-key sums, then joined back.
     """
     keys = [o.column for o in order]
-    per_key = df.groupBy(*keys).agg(F.sum(value).alias("__key_sum"))
+    per_key = df.groupBy(*keys).agg(
+        F.sum(value).alias("__key_sum"), F.count(value).alias("__key_values")
+    )
     totals = with_prefix_sums(
-        per_key, order, {"__run": F.col("__key_sum")}, inclusive=True, **bucket_options
+        per_key,
+        order,
+        {"__run": F.col("__key_sum"), "__values": F.col("__key_values")},
+        inclusive=True,
+        **bucket_options,
     )
-    totals = totals.select(*keys, F.col("__run").alias(name))
+    # As in SQL, the total stays NULL until a non-null value has been seen.
+    totals = totals.select(*keys, F.when(F.col("__values") > 0, F.col("__run")).alias(name))
     return _join_on_keys(df, totals, keys)
 
 
