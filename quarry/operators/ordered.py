@@ -222,6 +222,12 @@ def with_prefix_sums(
         else:
             value = F.max(f"__w_{name}").over(frame)
         local = local.withColumn(f"__l_{name}", value)
+    if b.buckets == 1:
+        # Everything fits one range: no earlier ranges, nothing to add.
+        out = local.withColumn(BUCKET_ROWS, F.lit(b.rows))
+        for name in weights:
+            out = out.withColumn(name, F.col(f"__l_{name}"))
+        return out.drop(*[c for n in weights for c in (f"__w_{n}", f"__l_{n}")])
     agg = F.sum if how == "sum" else F.max
     offsets = _offsets(bucketed, {n: agg(f"__w_{n}") for n in weights}, how)
     # Broadcast: one row per bucket, at most MAX_BUCKETS rows.

@@ -425,3 +425,10 @@ def clean_bank_accounts(spark: SparkSession, base_dir: str, audit: CleaningAudit
 
 def clean_bank_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return clean_bank_accounts(spark, base_dir)
+
+
+def clean_bank_accounts_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows and columns after each cleaning step of the bank file, and rows removed."""
+    audit = CleaningAudit()
+    clean_bank_accounts(spark, base_dir, audit)
+    return audit.to_frame(spark)

@@ -13,6 +13,7 @@ import datetime as dt
 import posixpath
 import time
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -40,7 +41,9 @@ REPORTS: dict[str, Callable[[RetailStar], DataFrame]] = {
 SUMMARY_SCHEMA = "report string, row_count bigint, refreshed_at timestamp"
 
 
-def refresh_reports(star: RetailStar, folder: str, now: dt.datetime | None = None) -> DataFrame:
+def refresh_reports(
+    star: RetailStar, folder: str, now: dt.datetime | None = None, parallelism: int = 4
+) -> DataFrame:
     """Compute and publish the twelve reports as one new version; return its summary.
 
     The version number is the refresh time in milliseconds.  The summary
@@ -51,11 +54,16 @@ def refresh_reports(star: RetailStar, folder: str, now: dt.datetime | None = Non
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = int(now.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     base = version_path(folder, version)
-    rows = []
-    for name, build in REPORTS.items():
+
+    def publish(name: str) -> tuple[str, int, dt.datetime]:
         path = posixpath.join(base, name)
-        build(star).write.mode("overwrite").parquet(path)
-        rows.append((name, spark.read.parquet(path).count(), now))
+        REPORTS[name](star).write.mode("overwrite").parquet(path)
+        return name, spark.read.parquet(path).count(), now
+
+    # The reports are independent: submit their jobs together so that the
+    # cluster's task slots are shared among them instead of run one by one.
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        rows = list(pool.map(publish, REPORTS))
     summary = spark.createDataFrame(rows, SUMMARY_SCHEMA)
     write_version(summary.coalesce(1), posixpath.join(folder, "_published"), version)
     return read_published_summary(spark, folder)

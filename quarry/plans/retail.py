@@ -412,6 +412,22 @@ def approx_customer_revenue_quantiles(star: RetailStar, accuracy: int = 10000) -
     )
 
 
+def monthly_category_performance(star: RetailStar) -> DataFrame:
+    """Revenue, profit and margin per month and product category.
+
+    Shows in which months each category's discounts start to cost money.
+    Items are pre-aggregated per (order, product) before the joins.
+    """
+    lines = (
+        star.items.groupBy("order_id", "product_key")
+        .agg(*_sums())
+        .join(star.orders.select("order_id", "order_date"), "order_id")
+        .join(star.products.select("product_key", "category"), "product_key")
+        .withColumn("month_start", F.trunc("order_date", "month"))
+    )
+    return performance_by(lines, ["month_start", "category"]).orderBy("month_start", "category")
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -519,6 +535,10 @@ def approx_customer_revenue_quantiles_job(spark: SparkSession, base_dir: str) ->
     return approx_customer_revenue_quantiles(load_retail_star(spark, base_dir))
 
 
+def monthly_category_performance_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return monthly_category_performance(load_retail_star(spark, base_dir))
+
+
 def state_profit_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_profit_extremes(load_retail_star(spark, base_dir))
 
@@ -725,3 +745,14 @@ SELECT * FROM (
   (SELECT * FROM s ORDER BY profit ASC, state LIMIT 5)
 ) ORDER BY profit
 """
+
+MONTHLY_CATEGORY_PERFORMANCE_SQL = f"""
+SELECT CAST(date_trunc('month', o.order_date) AS DATE) AS month_start, p.category,
+       CAST(SUM(i.sales) AS DECIMAL(25,4)) AS revenue,
+       CAST(SUM(i.profit) AS DECIMAL(25,4)) AS profit,
+       {_MARGIN.format(p="SUM(i.profit)", r="SUM(i.sales)")} AS profit_margin
+FROM store_order_items i
+JOIN store_orders o ON i.order_id = o.order_id
+JOIN store_products p ON i.product_key = p.product_key
+GROUP BY 1, 2 ORDER BY 1, 2
+"""

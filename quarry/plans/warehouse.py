@@ -358,6 +358,11 @@ def load_sales_staging_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return load_staging_rows(_staging(spark, base_dir)).loaded
 
 
+def staging_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging rows held back by the load because a date is missing or impossible."""
+    return load_staging_rows(_staging(spark, base_dir)).quarantine
+
+
 def normalize_sales_star_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return normalize_sales_star(load_staging_rows(_staging(spark, base_dir)).loaded).items
 
@@ -417,3 +422,11 @@ FROM store_staging_rows
 WHERE try_strptime(order_date, '%m/%d/%Y') IS NOT NULL
   AND try_strptime(ship_date, '%m/%d/%Y') IS NOT NULL
 """
+
+STAGING_QUARANTINE_SQL = """
+SELECT *, concat_ws(',',
+         CASE WHEN try_strptime(order_date, '%m/%d/%Y') IS NULL THEN 'order_date' END,
+         CASE WHEN try_strptime(ship_date, '%m/%d/%Y') IS NULL THEN 'ship_date' END) AS failed_column
+FROM store_staging_rows
+WHERE try_strptime(order_date, '%m/%d/%Y') IS NULL OR try_strptime(ship_date, '%m/%d/%Y') IS NULL
+"""

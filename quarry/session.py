@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock semantics for dates and
@@ -68,7 +70,11 @@ def materialize(df, fallback_dir: str | None = None):
 
     Used where one intermediate result feeds several passes (sampling, counting
     and the main computation), so that it is computed once and survives the
-    loss of executors.
+    loss of executors.  The rows are written as Parquet under a new folder
+    (columnar and compressed, cheaper than a row checkpoint) and read back.
     """
-    checkpoint_dir(df.sparkSession, fallback_dir)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    folder = checkpoint_dir(spark, fallback_dir).rstrip("/")
+    path = f"{folder}/materialized-{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.parquet(path)

@@ -71,6 +71,11 @@ CASES = [
     ("region_performance", retail.region_performance_job, retail.REGION_PERFORMANCE_SQL),
     ("state_performance", retail.state_performance_job, retail.STATE_PERFORMANCE_SQL),
     ("state_profit_extremes", retail.state_profit_extremes_job, retail.STATE_PROFIT_EXTREMES_SQL),
+    (
+        "monthly_category_performance",
+        retail.monthly_category_performance_job,
+        retail.MONTHLY_CATEGORY_PERFORMANCE_SQL,
+    ),
 ]
 
 

@@ -14,6 +14,7 @@ from tests.oracle import assert_same_rows, duck_rows
     "job,sql",
     [
         (warehouse.load_sales_staging_job, warehouse.LOAD_SALES_STAGING_SQL),
+        (warehouse.staging_quarantine_job, warehouse.STAGING_QUARANTINE_SQL),
         (warehouse.reconcile_staging_totals_job, warehouse.RECONCILE_STAGING_TOTALS_SQL),
         (quality.key_range_job, quality.KEY_RANGE_SQL),
         (quality.staging_quality_audit_job, quality.STAGING_QUALITY_AUDIT_SQL),
@@ -23,6 +24,7 @@ from tests.oracle import assert_same_rows, duck_rows
     ],
     ids=[
         "load_sales_staging",
+        "staging_quarantine",
         "reconcile_staging_totals",
         "key_range",
         "staging_quality_audit",
