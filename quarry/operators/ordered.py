@@ -411,27 +411,32 @@ def global_moving_average(
     return _drop_helpers(out.withColumn(name, avg).drop("__s", "__c"))
 
 
-def count_before(df: DataFrame, order: Sequence[Order], targets: Sequence[dict]) -> tuple[int, list[int]]:
-    """Row count and, for each target row, the number of rows strictly before it.
-
-    One aggregate pass with one ``count_if`` per target, no sort: the way to
-    place a handful of rows (a top-k list) within the full ordering.  Targets
-    are dicts holding the sort-key values of each row.
+def count_before(
+    df: DataFrame, orders: Sequence[Sequence[Order]], targets: Sequence[dict]
+) -> tuple[int, list[list[int]]]:
+    """Row count and, per ordering and target row, the number of rows strictly before it.
+
+    One aggregate pass with one ``count_if`` per (ordering, target), no sort:
+    the way to place a handful of rows (a top-k list) within full orderings.
+    Targets are dicts holding the sort-key values of each row.
     """
-    key = _comparable_key(df, order)
-    keyed = df.select(key.alias(KEY))
-    key_type = keyed.schema[KEY].dataType
+    keys = [_comparable_key(df, order).alias(f"{KEY}{j}") for j, order in enumerate(orders)]
+    keyed = df.select(*keys)
     aggs = [F.count(F.lit(1)).alias("__n")]
-    for i, t in enumerate(targets):
-        values = []
-        for o in order:
-            v = t[o.column]
-            values.append(v is None)
-            values.append(None if v is None else (-v if o.descending else v))
-        bound = _literal_struct(tuple(values), key_type)
-        aggs.append(F.count_if(F.col(KEY) < bound).alias(f"__b{i}"))
+    for j, order in enumerate(orders):
+        key_type = keyed.schema[f"{KEY}{j}"].dataType
+        for i, t in enumerate(targets):
+            values = []
+            for o in order:
+                v = t[o.column]
+                values.append(v is None)
+                values.append(None if v is None else (-v if o.descending else v))
+            bound = _literal_struct(tuple(values), key_type)
+            aggs.append(F.count_if(F.col(f"{KEY}{j}") < bound).alias(f"__b{j}_{i}"))
     row = keyed.agg(*aggs).first()
-    return int(row["__n"]), [int(row[f"__b{i}"]) for i in range(len(targets))]
+    return int(row["__n"]), [
+        [int(row[f"__b{j}_{i}"]) for i in range(len(targets))] for j in range(len(orders))
+    ]
 
 
 def ntile_of(position: int, rows: int, tiles: int) -> int:

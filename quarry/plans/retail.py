@@ -18,6 +18,8 @@ one is joined by sort-merge with AQE splitting skewed partitions.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -53,9 +55,16 @@ def order_totals(items: DataFrame) -> DataFrame:
 
 def order_level(star: RetailStar) -> DataFrame:
     """Per-order totals joined to their order's attributes (inner)."""
+    if star.order_level is not None:
+        return star.order_level
     return order_totals(star.items).join(star.orders, "order_id")
 
 
+def with_order_level(star: RetailStar) -> RetailStar:
+    """The star with its order-level totals materialised once, for several reports."""
+    return replace(star, order_level=materialize(order_level(star)))
+
+
 def customer_totals(star: RetailStar) -> DataFrame:
     """Revenue and profit per customer id over items that have an order."""
     return (

@@ -50,12 +50,17 @@ def stored_order_columns() -> list[Column]:
 
 @dataclass(frozen=True)
 class RetailStar:
-    """The retail warehouse: customers 1:N orders 1:N items N:1 products."""
+    """The retail warehouse: customers 1:N orders 1:N items N:1 products.
+
+    ``order_level`` optionally holds per-order revenue and profit joined to the
+    order attributes, precomputed once when several reports share it.
+    """
 
     customers: DataFrame
     products: DataFrame
     orders: DataFrame
     items: DataFrame
+    order_level: DataFrame | None = None
 
 
 def load_retail_star(spark: SparkSession, base_dir: str) -> RetailStar:

@@ -102,6 +102,7 @@ def test_count_before_matches_positions(spark):
     df = spark.createDataFrame(data, "id long, k long, v double")
     order = [o.desc("v"), o.asc("k"), o.asc("id")]
     targets = [r.asDict() for r in df.orderBy(F.col("v").desc(), "k", "id").limit(6).collect()]
-    n, before = o.count_before(df, order, targets)
+    n, (before, ascending) = o.count_before(df, [order, [o.asc("id")]], targets)
     assert n == 50 and before == list(range(6))
+    assert ascending == [t["id"] for t in targets]
     assert [o.ntile_of(p, 10, 3) for p in range(10)] == [1, 1, 1, 1, 2, 2, 2, 3, 3, 3]
