@@ -5,13 +5,14 @@ rank, tile, lag, moving average or running total) makes Spark gather every
 row into a single task.  The functions here compute the same values in a
 distributed way:
 
-1. **Split points.**  A bounded sample of the sort key (about
-   ``SAMPLES_PER_BUCKET`` rows per bucket) is collected once and cut into
-   ``B`` ranges.  The split points are frozen into the plan as literals, so
-   every branch of the plan, and every re-run of a lost task, assigns a row to
-   the same bucket.  The bucket of a row is found by a binary search written
-   as nested ``CASE WHEN`` over struct comparisons (``log2(B)`` comparisons per
-   row, JVM-side).
+1. **Split points.**  For a few ranges, a bounded sample of the sort key
+   (about ``SAMPLES_PER_BUCKET`` rows per range) is collected once and its
+   split points are frozen into the plan as literals, so every branch of the
+   plan, and every re-run of a lost task, assigns a row to the same range
+   (a binary search written as nested ``CASE WHEN`` over struct comparisons).
+   For many ranges, ``repartitionByRange`` samples and binary-searches the
+   split points inside the JVM, and the cut rows are written to the shared
+   checkpoint folder so that every later pass reads the same ranges.
 2. **Local window.**  The window runs within each bucket
    (``PARTITION BY bucket``), which spreads the sort over ``B`` tasks.
 3. **Offsets.**  Per-bucket totals (``B`` rows) get an exclusive prefix sum,
@@ -39,13 +40,32 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import NumericType, StructType
+from pyspark.sql.types import (
+    BooleanType,
+    ByteType,
+    DataType,
+    DateType,
+    DecimalType,
+    DoubleType,
+    FloatType,
+    IntegerType,
+    LongType,
+    NumericType,
+    ShortType,
+    StringType,
+    StructType,
+    TimestampNTZType,
+)
 from pyspark.sql.window import Window
 
+from quarry.session import materialize
+
 # Target rows per bucket, the cap on buckets (which bounds the broadcast
-# offset table and the size of the bucket expression) and the sample size.
+# offset table), the most buckets cut by literal split points, and the sample
+# size per bucket for those.
 ROWS_PER_BUCKET = 2_000_000
-MAX_BUCKETS = 2048
+MAX_BUCKETS = 4096
+LITERAL_BUCKETS = 32
 SAMPLES_PER_BUCKET = 40
 
 BUCKET = "__bucket"
@@ -106,24 +126,60 @@ def _literal_struct(values: tuple, key_type: StructType) -> Column:
     )
 
 
-def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Bucket of ``key`` among buckets ``lo..hi``; bucket j starts at bounds[j-1]."""
+def _sql_literal(value, dtype: DataType) -> str:
+    """A SQL literal of exactly ``dtype`` (text goes through hex, so any content is safe)."""
+    t = dtype.simpleString()
+    if value is None:
+        return f"CAST(NULL AS {t})"
+    if isinstance(dtype, BooleanType):
+        return "true" if value else "false"
+    if isinstance(dtype, StringType):
+        return f"CAST(unhex('{value.encode('utf-8').hex()}') AS STRING)"
+    if isinstance(dtype, (DecimalType, ByteType, ShortType, IntegerType, LongType)):
+        return f"CAST('{value}' AS {t})"
+    if isinstance(dtype, (FloatType, DoubleType)):
+        f = float(value)
+        text = "NaN" if math.isnan(f) else ("Infinity" if f > 0 else "-Infinity") if math.isinf(f) else repr(f)
+        return f"CAST('{text}' AS {t})"
+    if isinstance(dtype, DateType):
+        return f"DATE'{value.isoformat()}'"
+    if isinstance(dtype, TimestampNTZType):
+        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
+    raise TypeError(f"no literal split points for {t}")
+
+
+def _literal_splits_supported(key_type: StructType) -> bool:
+    allowed = (
+        BooleanType, StringType, DecimalType, ByteType, ShortType, IntegerType, LongType,
+        FloatType, DoubleType, DateType, TimestampNTZType,
+    )
+    return all(isinstance(f.dataType, allowed) for f in key_type.fields)
+
+
+def _search_sql(bounds: list[str], lo: int, hi: int) -> str:
+    """Bucket of the sort key among buckets ``lo..hi``; bucket j starts at bounds[j-1]."""
     if lo == hi:
-        return F.lit(lo)
+        return str(lo)
     mid = (lo + hi + 1) // 2
-    return F.when(key < bounds[mid - 1], _search(key, bounds, lo, mid - 1)).otherwise(
-        _search(key, bounds, mid, hi)
+    return (
+        f"CASE WHEN {KEY} < {bounds[mid - 1]} THEN {_search_sql(bounds, lo, mid - 1)} "
+        f"ELSE {_search_sql(bounds, mid, hi)} END"
     )
 
 
 @dataclass(frozen=True)
 class Bucketing:
-    """How rows are cut into ranges of the sort order."""
+    """How rows are cut into ranges of the sort order.
 
-    key: Column  # comparable struct of the sort key
-    bucket: Column  # expression over KEY giving the bucket number
+    ``bucket_sql`` holds the frozen split points as a SQL expression over the
+    comparable sort key; without it (many ranges) Spark's range partitioner
+    cuts the rows and the cut is materialised.
+    """
+
+    order: tuple[Order, ...]
     buckets: int
     rows: int
+    bucket_sql: str | None = None
 
 
 def plan_buckets(
@@ -134,21 +190,24 @@ def plan_buckets(
     max_buckets: int | None = None,
     seed: int = 29,
 ) -> Bucketing:
-    """Count the rows, sample the sort key and freeze the split points.
+    """Count the rows and decide how to cut them into ranges.
 
-    Two passes over ``df``: a count and a sample.  Only the sample (about
-    ``SAMPLES_PER_BUCKET * buckets`` keys, bounded by ``MAX_BUCKETS``) reaches
-    the Spark driver.
+    Up to ``LITERAL_BUCKETS`` ranges, a sample of the sort key (about
+    ``SAMPLES_PER_BUCKET`` keys per range) is collected and its split points are
+    frozen into the plan.  Beyond that, ``repartitionByRange`` samples and
+    binary-searches the split points inside the JVM (see ``_bucketed``).
     """
     rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     max_buckets = max_buckets or MAX_BUCKETS
-    key = _comparable_key(df, order)
+    order = tuple(order)
     n = df.count()
     wanted = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
     if wanted == 1:
-        return Bucketing(key, F.lit(0), 1, n)
-    keyed = df.select(key.alias(KEY))
+        return Bucketing(order, 1, n)
+    keyed = df.select(_comparable_key(df, order).alias(KEY))
     key_type = keyed.schema[KEY].dataType
+    if wanted > LITERAL_BUCKETS or not _literal_splits_supported(key_type):
+        return Bucketing(order, wanted, n)
     fraction = min(1.0, SAMPLES_PER_BUCKET * wanted / max(n, 1))
     sample = sorted(tuple(r[0]) for r in keyed.sample(fraction=fraction, seed=seed).collect())
     splits: list[tuple] = []
@@ -159,16 +218,29 @@ def plan_buckets(
         if not splits or candidate > splits[-1]:
             splits.append(candidate)
     if not splits:
-        return Bucketing(key, F.lit(0), 1, n)
-    bounds = [_literal_struct(s, key_type) for s in splits]
-    bucket = _search(F.col(KEY), bounds, 0, len(splits))
-    return Bucketing(key, bucket, len(splits) + 1, n)
+        return Bucketing(order, 1, n)
+    bounds = [
+        "named_struct("
+        + ", ".join(
+            f"'{f.name}', {_sql_literal(v, f.dataType)}" for v, f in zip(split, key_type.fields)
+        )
+        + ")"
+        for split in splits
+    ]
+    return Bucketing(order, len(splits) + 1, n, _search_sql(bounds, 0, len(splits)))
 
 
 def _bucketed(df: DataFrame, b: Bucketing) -> DataFrame:
+    """``df`` with the bucket number of every row in column ``__bucket``."""
     if b.buckets == 1:
         return df.withColumn(BUCKET, F.lit(0))
-    return df.withColumn(KEY, b.key).withColumn(BUCKET, b.bucket).drop(KEY)
+    if b.bucket_sql is not None:
+        keyed = df.withColumn(KEY, _comparable_key(df, b.order))
+        return keyed.withColumn(BUCKET, F.expr(b.bucket_sql)).drop(KEY)
+    # The range partitioner draws its split points when the shuffle runs; the
+    # cut is written out so that every later pass sees the same ranges.
+    ranged = df.repartitionByRange(b.buckets, *sort_columns(b.order))
+    return materialize(ranged.withColumn(BUCKET, F.spark_partition_id()))
 
 
 def _offsets(bucketed: DataFrame, sums: dict[str, Column], how: str = "sum") -> DataFrame:
