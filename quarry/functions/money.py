@@ -47,3 +47,27 @@ def double_to_decimal(col: Column, precision: int, scale: int) -> Column:
     ``12.34565`` becomes ``12.3457`` and not ``12.3456``.
     """
     return col.try_cast(f"decimal({precision},{scale})")
+
+
+def format_metric(col: Column, kind: str) -> Column:
+    """Text for display: 'currency' ($1,234.57), 'percent' (12.34%) or 'thousands' (1,235).
+
+    ``format_number`` rounds half to even, unlike ``round``.
+    """
+    if kind == "currency":
+        return F.concat(F.lit("$"), F.format_number(col, 2))
+    if kind == "percent":
+        return F.concat(F.format_number(col, 2), F.lit("%"))
+    if kind == "thousands":
+        return F.format_number(col, 0)
+    raise ValueError(f"unknown metric format: {kind}")
+
+
+def loss_flag(col: Column) -> Column:
+    """True below zero; zero is not a loss."""
+    return col < 0
+
+
+def month_label(col: Column) -> Column:
+    """Year and month of a date as 'yyyy-MM'."""
+    return F.date_format(col, "yyyy-MM")

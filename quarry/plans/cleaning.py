@@ -53,6 +53,13 @@ def clean_column_names(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f"`{c}`").alias(mapping.get(c, c)) for c in df.columns])
 
 
+def simple_column_names(df: DataFrame) -> DataFrame:
+    """Trim, lowercase and turn each space into '_' (other punctuation stays)."""
+    from quarry.functions.names import simple_name
+
+    return df.toDF(*[simple_name(c) for c in df.columns])
+
+
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename by an explicit map; names that are absent are ignored."""
     present = {k: v for k, v in mapping.items() if k in df.columns}
@@ -133,6 +140,30 @@ def infer_types(df: DataFrame, min_ratio: float = 0.8) -> DataFrame:
     return trimmed.select(*out)
 
 
+def parse_dates(
+    df: DataFrame, columns: Sequence[str], formats: Sequence[str], strict: bool = False
+) -> DataFrame:
+    """Parse text columns as dates with the first matching format.
+
+    Lenient: unparseable text becomes NULL.  Strict: one aggregate pass counts
+    the failures and raises ``ValueError`` naming the columns that have any.
+    """
+    from quarry.functions.dates import parse_timestamp
+
+    parsed = {c: F.to_date(parse_timestamp(F.col(f"`{c}`"), formats)) for c in columns}
+    if strict:
+        row = df.agg(
+            *[
+                F.count_if(F.col(f"`{c}`").isNotNull() & parsed[c].isNull()).alias(c)
+                for c in columns
+            ]
+        ).first()
+        bad = {c: row[c] for c in columns if row[c]}
+        if bad:
+            raise ValueError(f"unparseable dates: {bad}")
+    return df.withColumns(parsed)
+
+
 # ---------------------------------------------------------------- duplicates
 
 

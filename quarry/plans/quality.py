@@ -46,6 +46,33 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return out
 
 
+def table_shape(df: DataFrame) -> DataFrame:
+    """Row count and the column names and types, as one row."""
+    return df.agg(F.count(F.lit(1)).alias("row_count")).select(
+        "row_count",
+        F.lit(len(df.columns)).alias("column_count"),
+        F.array(*[F.lit(f"{f.name} {f.dataType.simpleString()}") for f in df.schema.fields]).alias(
+            "columns"
+        ),
+    )
+
+
+def key_uniqueness(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Total rows against distinct keys; equal counts mean the key is unique."""
+    return df.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.countDistinct(F.struct(*keys)).alias("distinct_keys"),
+    ).withColumn("unique", F.col("total_rows") == F.col("distinct_keys"))
+
+
+def null_audit(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """One row: the total and, per column, the number of NULLs."""
+    return df.agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        *[F.count_if(F.col(c).isNull()).alias(f"null_{c}") for c in columns],
+    )
+
+
 def key_range(df: DataFrame, table: str, key: str) -> DataFrame:
     """Rows, distinct non-null keys, smallest and largest key of one key column."""
     return df.agg(

@@ -20,6 +20,7 @@ re-run after a failure starts from unchanged inputs.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -215,6 +216,42 @@ def write_star(star: RetailStar, folder: str) -> dict[str, int]:
     return counts
 
 
+def assign_keys(
+    df: DataFrame, order_by: Sequence[str], name: str = "key", start: int = 1, **bucket_options
+) -> DataFrame:
+    """Surrogate keys ``start, start+1, ...`` in ``order_by`` order (a distributed row number)."""
+    numbered = global_row_number(df, [asc(c) for c in order_by], "__n", **bucket_options)
+    return numbered.withColumn(name, (F.col("__n") + (start - 1)).cast("bigint")).drop("__n")
+
+
+def continue_keys(
+    existing: DataFrame, new_rows: DataFrame, key: str, order_by: Sequence[str], **bucket_options
+) -> DataFrame:
+    """Number ``new_rows`` after the largest ``key`` of ``existing`` (1 if empty)."""
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("__max"))
+    numbered = global_row_number(new_rows, [asc(c) for c in order_by], "__n", **bucket_options)
+    return (
+        numbered.crossJoin(F.broadcast(top))
+        .withColumn(key, (F.col("__max") + F.col("__n")).cast("bigint"))
+        .drop("__n", "__max")
+    )
+
+
+def migrate_tables(
+    spark: SparkSession, source_dir: str, target_dir: str, tables: Sequence[str] = (
+        "store_customers", "store_products", "store_orders", "store_order_items",
+    )
+) -> DataFrame:
+    """Copy tables between data folders, parents first; row counts on both sides."""
+    rows = []
+    for t in tables:
+        src = read_table(spark, source_dir, t)
+        dst = os.path.join(target_dir, f"{t}.parquet")
+        src.write.mode("overwrite").parquet(dst)
+        rows.append((t, src.count(), spark.read.parquet(dst).count()))
+    return spark.createDataFrame(rows, "table_name string, source_rows bigint, target_rows bigint")
+
+
 def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **bucket_options) -> RetailStar:
     """Upsert loaded staging rows into an existing star.
 

@@ -66,3 +66,91 @@ def write_many(
         except Exception as exc:  # reported per target
             outcomes.append(WriteOutcome(describe_target(t), False, 0, str(exc)))
     return outcomes
+
+
+def read_jdbc(
+    spark: SparkSession,
+    url: str,
+    table: str,
+    properties: Mapping[str, str] | None = None,
+    partition_column: str | None = None,
+    lower_bound: int | None = None,
+    upper_bound: int | None = None,
+    num_partitions: int | None = None,
+) -> DataFrame:
+    """Read a whole database table, split into parallel range reads when a numeric
+    ``partition_column`` and its bounds are given (each executor reads one range)."""
+    props = dict(properties or {})
+    if partition_column:
+        return spark.read.jdbc(
+            url,
+            table,
+            column=partition_column,
+            lowerBound=lower_bound,
+            upperBound=upper_bound,
+            numPartitions=num_partitions or 1,
+            properties=props,
+        )
+    return spark.read.jdbc(url, table, properties=props)
+
+
+def read_jdbc_query(
+    spark: SparkSession, url: str, query: str, properties: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Run a query on a database over JDBC and return its rows as a DataFrame.
+
+    Filters and projections that Spark adds later are pushed into the query
+    where the dialect allows.  JDBC reads take no bind parameters; for
+    parameterised SQL register the tables and use ``quarry.plans.adhoc.run_sql``.
+    """
+    reader = spark.read.format("jdbc").option("url", url).option("query", query)
+    for k, v in (properties or {}).items():
+        reader = reader.option(k, v)
+    return reader.load()
+
+
+def create_table(
+    spark: SparkSession, name: str, schema: str, location: str | None = None
+) -> None:
+    """Create a Parquet table with a declared schema if it does not exist.
+
+    Keys and NOT NULL rules are not enforced by Parquet tables; check them with
+    ``quarry.plans.quality.check_constraints`` before writing.
+    """
+    if "." in name:
+        create_namespace(spark, name.split(".")[0])
+    where = f" LOCATION '{location}'" if location else ""
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{where}")
+
+
+def list_tables(spark: SparkSession, namespace: str | None = None) -> DataFrame:
+    """Tables of a namespace (the current one by default) with their type."""
+    ns = namespace or spark.catalog.currentDatabase()
+    rows = [
+        (ns, t.name, t.tableType, bool(t.isTemporary)) for t in spark.catalog.listTables(ns)
+    ]
+    return spark.createDataFrame(
+        rows, "namespace string, table_name string, table_type string, is_temporary boolean"
+    )
+
+
+def list_columns(
+    df: DataFrame, primary_key: Sequence[str] = (), identity: Sequence[str] = ()
+) -> DataFrame:
+    """Columns in order: name, type, nullability, and key and identity flags from a spec."""
+    rows = [
+        (
+            i + 1,
+            f.name,
+            f.dataType.simpleString(),
+            bool(f.nullable),
+            f.name in primary_key,
+            f.name in identity,
+        )
+        for i, f in enumerate(df.schema.fields)
+    ]
+    return df.sparkSession.createDataFrame(
+        rows,
+        "position int, column_name string, data_type string, nullable boolean, "
+        "primary_key boolean, identity boolean",
+    )
