@@ -13,7 +13,10 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     session = build_session(
-        app_name="quarry-tests", master="local[*]", shuffle_partitions=8
+        app_name="quarry-tests",
+        master="local[*]",
+        shuffle_partitions=8,
+        extra_conf={"spark.sql.warehouse.dir": tempfile.mkdtemp(prefix="quarry-warehouse-")},
     )
     session.sparkContext.setLogLevel("ERROR")
     checkpoint_dir(session, fallback=tempfile.mkdtemp(prefix="quarry-ckpt-"))
