@@ -1,6 +1,5 @@
 """Distributed whole-table windows equal Spark's single-partition windows."""
 
-import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
