@@ -177,20 +177,13 @@ def loss_making_categories(star: RetailStar) -> DataFrame:
 def category_profit_share(star: RetailStar) -> DataFrame:
     """Each category's profit and its percentage share of the total profit.
 
-    The total is a one-row aggregate, so the cross join that attaches it is a
-    broadcast of a single row.
+    The total is a scalar subquery over the per-category rows, computed once.
     """
     per_category = performance_by(category_totals(star), ["category"], margin=False)
-    total = per_category.agg(F.sum("profit").alias("__total"))
-    return (
-        per_category.crossJoin(F.broadcast(total))
-        .select(
-            "category",
-            "profit",
-            percent_of(F.col("profit"), F.col("__total")).alias("profit_share"),
-        )
-        .orderBy(F.col("profit").desc(), "category")
-    )
+    total = per_category.agg(F.sum("profit")).scalar()
+    return per_category.select(
+        "category", "profit", percent_of(F.col("profit"), total).alias("profit_share")
+    ).orderBy(F.col("profit").desc(), "category")
 
 
 def _customers_with_names(star: RetailStar) -> DataFrame:

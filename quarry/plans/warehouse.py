@@ -228,13 +228,9 @@ def continue_keys(
     existing: DataFrame, new_rows: DataFrame, key: str, order_by: Sequence[str], **bucket_options
 ) -> DataFrame:
     """Number ``new_rows`` after the largest ``key`` of ``existing`` (1 if empty)."""
-    top = existing.agg(F.coalesce(F.max(key), F.lit(0)).alias("__max"))
+    top = existing.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
     numbered = global_row_number(new_rows, [asc(c) for c in order_by], "__n", **bucket_options)
-    return (
-        numbered.crossJoin(F.broadcast(top))
-        .withColumn(key, (F.col("__max") + F.col("__n")).cast("bigint"))
-        .drop("__n", "__max")
-    )
+    return numbered.withColumn(key, (top + F.col("__n")).cast("bigint")).drop("__n")
 
 
 def migrate_tables(
@@ -271,12 +267,12 @@ def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **bucket_option
     )
     cond = [staged_products[a].eqNullSafe(known[f"__k_{a}"]) for a in PRODUCT_ATTRIBUTES]
     new_products = staged_products.join(known, cond, "left_anti")
-    max_key = star.products.agg(F.coalesce(F.max("product_key"), F.lit(0)).alias("__max"))
+    max_key = star.products.agg(F.coalesce(F.max("product_key"), F.lit(0))).scalar()
     numbered = global_row_number(
         new_products, [asc(a) for a in PRODUCT_ATTRIBUTES], "__n", **bucket_options
     )
-    added = numbered.crossJoin(F.broadcast(max_key)).select(
-        (F.col("__max") + F.col("__n")).cast("bigint").alias("product_key"), *PRODUCT_ATTRIBUTES
+    added = numbered.select(
+        (max_key + F.col("__n")).cast("bigint").alias("product_key"), *PRODUCT_ATTRIBUTES
     )
     products = star.products.select("product_key", *PRODUCT_ATTRIBUTES).unionByName(added)
 
@@ -327,19 +323,21 @@ def reconcile_totals(source: DataFrame, target: DataFrame) -> DataFrame:
             ]
         )
 
-    both = totals(src_shared, "s_").crossJoin(totals(tgt_shared, "t_"))
+    s_tot = totals(src_shared, "s_").select(F.struct("*").alias("x")).scalar()
+    t_tot = totals(tgt_shared, "t_").select(F.struct("*").alias("x")).scalar()
     stacked = F.explode(
         F.array(
             *[
                 F.struct(
                     F.lit(m).alias("measure"),
-                    F.col(f"s_{m}").alias("source_total"),
-                    F.col(f"t_{m}").alias("target_total"),
+                    s_tot.getField(f"s_{m}").alias("source_total"),
+                    t_tot.getField(f"t_{m}").alias("target_total"),
                 )
                 for m in measures
             ]
         )
     )
+    both = source.sparkSession.range(1)
     return both.select(stacked.alias("r")).select(
         "r.measure",
         "r.source_total",
