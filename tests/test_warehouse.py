@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pandas as pd
@@ -233,3 +234,76 @@ def test_row_counts(spark, sf001):
     for t in quality.LOADED_TABLES:
         df = pd.read_parquet(os.path.join(sf001, f"{t}.parquet"))
         assert got[t].row_count == len(df) and got[t].column_count == len(df.columns)
+
+
+def _money_text(v):
+    import re
+    from decimal import ROUND_HALF_UP, Decimal
+
+    if v is None:
+        return None
+    s = v.replace("$", "").replace(",", "").strip()
+    if not re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", s):
+        return None
+    return Decimal(s).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+
+
+def _release_text(v):
+    import re
+
+    if v is None:
+        return None
+    s = v.strip()
+    for pattern, fmt in (
+        (r"\d{4}-\d{1,2}-\d{1,2}", "%Y-%m-%d"),
+        (r"\d{1,2}/\d{1,2}/\d{4}", "%m/%d/%Y"),
+        (r"[A-Za-z]+ \d{1,2}, \d{4}", "%B %d, %Y"),
+    ):
+        if re.fullmatch(pattern, s):
+            try:
+                return dt.datetime.strptime(s, fmt).date()
+            except ValueError:
+                return None
+    return None
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_movie_catalog_against_python_rules(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    raw = pd.read_parquet(os.path.join(base, "movie_catalog.parquet"))
+    got = warehouse.load_movie_catalog_job(spark, base).toPandas()
+    assert len(got) == len(raw) and got["id"].is_unique
+    expected = sorted(
+        (r.movie_title, str(r.wikipedia_url), str(_release_text(r.release_date)),
+         str(_money_text(r.budget)), str(_money_text(r.revenue)))
+        for r in raw.itertuples()
+    )
+    actual = sorted(
+        (r.movie_title, str(r.wikipedia_url), str(r.release_date if r.release_date is not None else None),
+         str(r.budget), str(r.revenue))
+        for r in got.itertuples()
+    )
+    assert actual == expected
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_profile_before_after_cleaning_against_pandas(spark, request, folder):
+    from quarry.functions.names import clean_names
+    from quarry.plans import cleaning, profiling
+
+    base = request.getfixturevalue(folder)
+    raw = pd.read_parquet(os.path.join(base, "bank_accounts_raw.parquet"))
+    raw.columns = clean_names(raw.columns)
+    after = cleaning.clean_bank_accounts(spark, base).toPandas()
+    got = {r.column_name: r for r in profiling.profile_before_after_cleaning_job(spark, base).collect()}
+    assert set(got) == set(raw.columns) | set(after.columns)
+    for c in raw.columns:
+        r = got[c]
+        assert r.rows_before == len(raw) and r.missing_before == raw[c].isna().sum()
+        assert r.distinct_before == raw[c].dropna().nunique()
+    for c in after.columns:
+        r = got[c]
+        assert r.rows_after == len(after) and r.missing_after == after[c].isna().sum()
+        assert r.distinct_after == after[c].dropna().nunique()
+        if c != "account_opened_at":  # timestamps are not filled
+            assert r.missing_after == 0
