@@ -545,7 +545,7 @@ def state_profit_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_profit_extremes(load_retail_star(spark, base_dir))
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- the same queries in SQL
 # Plain SQL statements of the reports over the tables registered as views under
 # their own names.  The tests run them on DuckDB and compare with the Spark jobs.
 

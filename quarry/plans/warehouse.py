@@ -12,7 +12,7 @@ The flow is read, conform, split, check, write, reconcile:
   staging line replaces the warehouse line with the same ``row_id``.
 * ``reconcile_totals`` compares measure totals over the lines both sides hold.
 
-Executors move all rows; the driver only sees counts.  Results are written to
+Executors move all rows; the Spark driver only sees counts.  Results are written to
 new folders and published by the caller, never overwritten in place, so a
 re-run after a failure starts from unchanged inputs.
 """

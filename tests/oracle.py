@@ -1,4 +1,4 @@
-"""Run reference SQL on DuckDB over the same Parquet tables and compare results."""
+"""Run the SQL form of a query on DuckDB over the same Parquet tables and compare results."""
 
 from __future__ import annotations
 
