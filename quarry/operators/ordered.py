@@ -368,7 +368,8 @@ def global_rank(
     repeated key is a single row by the time anything is sorted.
     """
     keys = [o.column for o in order]
-    distinct = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__ties"))
+    # Written once: counting, sampling and ranking all read the distinct keys.
+    distinct = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__ties")))
     weight = F.lit(1) if dense else F.col("__ties")
     ranked = with_prefix_sums(distinct, order, {"__before": weight}, **bucket_options)
     ranked = ranked.select(*keys, (F.col("__before") + 1).alias(name))
@@ -388,8 +389,10 @@ def global_running_total(
     at or before theirs.  Computed on per-key sums, then joined back.
     """
     keys = [o.column for o in order]
-    per_key = df.groupBy(*keys).agg(
-        F.sum(value).alias("__key_sum"), F.count(value).alias("__key_values")
+    per_key = materialize(
+        df.groupBy(*keys).agg(
+            F.sum(value).alias("__key_sum"), F.count(value).alias("__key_values")
+        )
     )
     totals = with_prefix_sums(
         per_key,

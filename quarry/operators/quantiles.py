@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quarry.operators.ordered import asc, with_prefix_sums
+from quarry.session import materialize
 
 
 def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -27,7 +28,7 @@ def _long_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     pairs = F.explode(
         F.array(
             *[
-                F.struct(F.lit(c).alias("column"), F.col(c).cast("double").alias("value"))
+                F.struct(F.lit(c).alias("column"), F.col(f"`{c}`").cast("double").alias("value"))
                 for c in columns
             ]
         )
@@ -52,12 +53,14 @@ def exact_quantiles(
     Returns ``{column: [quantile per fraction]}``; a column without values
     gives ``None`` for every fraction.
     """
-    counts = (
+    # Written once: the totals, the bucketing passes and the lookup all read it.
+    counts = materialize(
         _long_values(df, columns)
         .groupBy("column", "value")
         .agg(F.count(F.lit(1)).alias("__count"))
     )
-    totals = {r["column"]: int(r["n"]) for r in counts.groupBy("column").agg(F.sum("__count").alias("n")).collect()}
+    per_column = counts.groupBy("column").agg(F.sum("__count").alias("n")).collect()
+    totals = {r["column"]: int(r["n"]) for r in per_column}
     # Rows of earlier columns come first in (column, value) order.
     start, offset = {}, 0
     for c in sorted(totals):
