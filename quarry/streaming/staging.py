@@ -93,6 +93,11 @@ def run_daily_revenue(
 ):
     """Keep daily revenue and line counts across batches, leaving out late rows.
 
+    Lateness is judged row by row against every earlier row (a prefix maximum
+    in ``row_id`` order), not with an event-time watermark: a watermark only
+    advances between micro-batches, so which rows it drops would depend on how
+    the stream happens to be cut.
+
     Rows with bad dates are skipped; a repeated ``row_id`` counts once, at its
     first arrival.  Per batch: the new rows are written, each is judged against
     the latest order date seen before it, and the kept rows' totals are added
