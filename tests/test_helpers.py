@@ -104,3 +104,30 @@ def test_migrate_tables(spark, sf0001, scratch):
         read_table(spark, sf0001, "store_order_items"),
     ).collect()
     assert all(r.difference == 0 for r in reconciled)
+
+
+def test_bank_csv_with_sentinels_round_trip(spark, sf001, scratch):
+    """The bank file written as CSV and read back with a declared all-text schema
+    and the missing-value tokens gives the same rows as the Parquet table."""
+    from quarry.sources.files import all_text_schema, read_csv
+
+    NULL_MARK = "\u0000null"  # marks a missing value in the written file
+
+    raw = read_table(spark, sf001, "bank_accounts_raw")
+    path = os.path.join(scratch, "bank_csv")
+    (
+        raw.write.option("header", True)
+        .option("escape", '"')
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .option("nullValue", NULL_MARK)
+        .csv(path)
+    )
+    back = read_csv(spark, path, all_text_schema(raw.columns))
+    back = back.select(
+        *[F.when(F.col(c) == NULL_MARK, None).otherwise(F.col(c)).alias(c) for c in back.columns]
+    )
+    loaded_csv = warehouse.load_with_sentinels(back)
+    loaded_table = warehouse.load_bank_with_sentinels_job(spark, sf001)
+    assert loaded_csv.exceptAll(loaded_table).count() == 0
+    assert loaded_table.exceptAll(loaded_csv).count() == 0
