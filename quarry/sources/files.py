@@ -25,14 +25,16 @@ def read_csv(
     """Read a CSV export with a declared schema (no inference pass over the data).
 
     Quotes are doubled inside quoted fields, as spreadsheet tools write them.
-    An empty unquoted field is NULL and a quoted empty field is empty text;
-    other missing-value tokens are handled by ``blank_tokens``.
+    No text value is turned into NULL (the null-value token is unset, so a
+    quoted empty field stays empty text); an empty unquoted field is NULL.
+    Missing-value tokens are handled by ``blank_tokens``.
     """
     return (
         spark.read.schema(schema)
         .option("header", header)
         .option("escape", '"')
         .option("multiLine", False)
+        .option("nullValue", None)
         .option("emptyValue", "")
         .csv(path)
     )
