@@ -430,6 +430,25 @@ def monthly_category_performance(star: RetailStar) -> DataFrame:
     return performance_by(lines, ["month_start", "category"]).orderBy("month_start", "category")
 
 
+def shipping_delay_by_mode(star: RetailStar) -> DataFrame:
+    """Days from order to shipment per ship mode and region.
+
+    Orders count, mean and longest delay in days, and the share shipped on the
+    order day; every order counts, with or without items.
+    """
+    days = F.datediff(F.col("ship_date"), F.col("order_date"))
+    return (
+        star.orders.groupBy("ship_mode", "region")
+        .agg(
+            F.count(F.lit(1)).alias("orders"),
+            F.avg(days).alias("mean_days"),
+            F.max(days).cast("int").alias("max_days"),
+            (F.count_if(days == 0) / F.count(F.lit(1))).alias("same_day_share"),
+        )
+        .orderBy("ship_mode", "region")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -541,6 +560,10 @@ def monthly_category_performance_job(spark: SparkSession, base_dir: str) -> Data
     return monthly_category_performance(load_retail_star(spark, base_dir))
 
 
+def shipping_delay_by_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return shipping_delay_by_mode(load_retail_star(spark, base_dir))
+
+
 def state_profit_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_profit_extremes(load_retail_star(spark, base_dir))
 
@@ -758,3 +781,11 @@ JOIN store_orders o ON i.order_id = o.order_id
 JOIN store_products p ON i.product_key = p.product_key
 GROUP BY 1, 2 ORDER BY 1, 2
 """
+
+SHIPPING_DELAY_BY_MODE_SQL = """
+SELECT ship_mode, region, CAST(COUNT(*) AS BIGINT) AS orders,
+       AVG(CAST(ship_date - order_date AS DOUBLE)) AS mean_days,
+       CAST(MAX(ship_date - order_date) AS INTEGER) AS max_days,
+       CAST(COUNT(*) FILTER (WHERE ship_date = order_date) AS DOUBLE) / COUNT(*) AS same_day_share
+FROM store_orders GROUP BY ship_mode, region ORDER BY ship_mode, region
+"""

@@ -76,6 +76,7 @@ CASES = [
         retail.monthly_category_performance_job,
         retail.MONTHLY_CATEGORY_PERFORMANCE_SQL,
     ),
+    ("shipping_delay_by_mode", retail.shipping_delay_by_mode_job, retail.SHIPPING_DELAY_BY_MODE_SQL),
 ]
 
 
