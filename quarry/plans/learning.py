@@ -30,6 +30,8 @@ def rfm_kmeans_segments(
     Returns every person with its metrics and ``segment`` (0..k-1), plus the
     segment's size and mean metrics, so segments can be named by what they hold.
     """
+    n = metrics.count()
+    k = max(2, min(k, n))
     data = metrics.select(
         "customer_unique_id",
         *RFM_FEATURES,
@@ -44,8 +46,12 @@ def rfm_kmeans_segments(
             ),
         ]
     )
-    model = pipeline.fit(data)
-    scored = model.transform(data).select(
+    if n < 2:
+        # k-means needs two points; zero or one person forms one segment.
+        scored = data.withColumn("segment", F.lit(0))
+    else:
+        scored = pipeline.fit(data).transform(data)
+    scored = scored.select(
         "customer_unique_id", *RFM_FEATURES, *[f"__f_{c}" for c in RFM_FEATURES], "segment"
     )
     profile = scored.groupBy("segment").agg(
@@ -97,6 +103,12 @@ def loss_line_classifier(star: RetailStar, seed: int = 11, max_iter: int = 12) -
     lines = materialize(order_lines(star))
     train = lines.filter(~is_test_line())
     test = lines.filter(is_test_line())
+    stats = train.agg(F.count(F.lit(1)).alias("n"), F.sum("label").alias("losses")).first()
+    n, losses = int(stats["n"]), float(stats["losses"] or 0)
+    if n == 0 or losses in (0.0, float(n)):
+        # Nothing to learn from: every held-out line gets the training loss rate.
+        rate = losses / n if n else 0.5
+        return test.select("row_id", F.lit(rate).cast("double").alias("loss_probability"))
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"__{c}_idx", handleInvalid="keep")
         for c in LOSS_CATEGORICAL

@@ -120,3 +120,17 @@ def test_dashboard_refresh_publishes_all_reports(spark, sf001, scratch):
     assert len(cats) == first["category_performance"].row_count
     later = dashboard.refresh_reports(star, folder, dt.datetime(2030, 1, 1))
     assert {r.refreshed_at for r in later.collect()} == {dt.datetime(2030, 1, 1)}
+
+
+def test_models_on_tiny_inputs(spark, sf001):
+    metrics = rfm_metrics(load_marketplace(spark, sf001)).cache()
+    assert learning.rfm_kmeans_segments(metrics.filter(F.lit(False))).count() == 0
+    one = learning.rfm_kmeans_segments(metrics.orderBy("customer_unique_id").limit(1)).collect()
+    assert len(one) == 1 and one[0].segment == 0 and one[0].segment_size == 1
+    star = load_retail_star(spark, sf001)
+    # Only profitable lines: nothing to learn, every held-out line gets the base rate.
+    from quarry.sources.tables import RetailStar
+
+    gains = RetailStar(star.customers, star.products, star.orders, star.items.filter("profit >= 0"))
+    scored = learning.loss_line_classifier(gains).collect()
+    assert scored and {r.loss_probability for r in scored} == {0.0}
