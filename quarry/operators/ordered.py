@@ -64,6 +64,7 @@ from quarry.session import materialize
 # offset table), the most buckets cut by literal split points, and the sample
 # size per bucket for those.
 ROWS_PER_BUCKET = 2_000_000
+MIN_ROWS_PER_BUCKET = 100_000
 MAX_BUCKETS = 4096
 LITERAL_BUCKETS = 32
 SAMPLES_PER_BUCKET = 40
@@ -197,11 +198,17 @@ def plan_buckets(
     frozen into the plan.  Beyond that, ``repartitionByRange`` samples and
     binary-searches the split points inside the JVM (see ``_bucketed``).
     """
-    rows_per_bucket = rows_per_bucket or ROWS_PER_BUCKET
     max_buckets = max_buckets or MAX_BUCKETS
     order = tuple(order)
     n = df.count()
-    wanted = max(1, min(max_buckets, math.ceil(n / rows_per_bucket)))
+    if rows_per_bucket:
+        wanted = math.ceil(n / rows_per_bucket)
+    else:
+        # Enough ranges to keep every task slot busy once the input is large,
+        # and never more than ROWS_PER_BUCKET rows in one range.
+        slots = 2 * df.sparkSession.sparkContext.defaultParallelism
+        wanted = max(math.ceil(n / ROWS_PER_BUCKET), min(slots, n // MIN_ROWS_PER_BUCKET))
+    wanted = max(1, min(max_buckets, wanted))
     if wanted == 1:
         return Bucketing(order, 1, n)
     keyed = df.select(_comparable_key(df, order).alias(KEY))
