@@ -105,10 +105,12 @@ FROM shop_orders WHERE order_purchase_timestamp >= CAST(:since AS STRING) GROUP
 
 
 def preview_table_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first 100 rows of the staging export, unordered."""
     return preview(read_table(spark, base_dir, "store_staging_rows"), 100)
 
 
 def run_sql_query_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per month in both shops since a date passed as a named parameter."""
     import datetime as dt
 
     register_tables(spark, base_dir, ["store_orders", "shop_orders"])

@@ -426,6 +426,7 @@ def clean_column_names_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def infer_column_types_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bank file with cleaned names, trimmed text and inferred timestamp and number types."""
     return infer_types(clean_column_names(read_table(spark, base_dir, "bank_accounts_raw")))
 
 
@@ -455,6 +456,7 @@ def clean_bank_accounts(spark: SparkSession, base_dir: str, audit: CleaningAudit
 
 
 def clean_bank_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bank file after names, types, duplicates by customer id, fills and outlier removal."""
     return clean_bank_accounts(spark, base_dir)
 
 

@@ -107,6 +107,7 @@ class DashboardCache:
 
 
 def refresh_dashboard_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Refresh and publish the twelve dashboard reports; one summary row per report."""
     import uuid
 
     folder = f"{checkpoint_dir(spark).rstrip('/')}/dashboard-{uuid.uuid4().hex}"

@@ -270,7 +270,10 @@ def profile_correlations(df: DataFrame, columns: Sequence[str] | None = None) ->
 
 
 def profile_before_after(before: DataFrame, after: DataFrame) -> DataFrame:
-    """Rows, missing and distinct counts per column on both sides, by column name."""
+    """Rows, missing and distinct counts per column on both sides, by column name.
+
+    A column found on one side only has NULLs for the other.
+    """
 
     def side(df: DataFrame) -> dict[str, tuple[int, int, int]]:
         aggs = [F.count(F.lit(1)).alias("__rows")]
@@ -320,6 +323,7 @@ def profile_correlations_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def profile_before_after_cleaning_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, missing and distinct counts of the raw bank file against its cleaned form."""
     before = clean_column_names(read_table(spark, base_dir, "bank_accounts_raw"))
     after = clean_bank_accounts(spark, base_dir)
     return profile_before_after(before, after)

@@ -207,31 +207,37 @@ def customer_name_performance(star: RetailStar) -> DataFrame:
 
 
 def top_customers_by_revenue(star: RetailStar, k: int = 10) -> DataFrame:
+    """The ``k`` customer ids with the highest revenue (ties by id), with name and margin."""
     return top_k(customer_performance(star), [F.col("revenue").desc(), F.col("customer_id")], k)
 
 
 def top_customers_by_profit(star: RetailStar, k: int = 10) -> DataFrame:
+    """The ``k`` customer ids with the highest profit (ties by id), with name and margin."""
     return top_k(customer_performance(star), [F.col("profit").desc(), F.col("customer_id")], k)
 
 
 def top_loss_customers(star: RetailStar, k: int = 10) -> DataFrame:
+    """The ``k`` customer ids with the largest loss (profit below zero), worst first."""
     losers = customer_performance(star).filter(F.col("profit") < 0)
     return top_k(losers, [F.col("profit").asc(), F.col("customer_id")], k)
 
 
 def top_customer_names_by_revenue(star: RetailStar, k: int = 10) -> DataFrame:
+    """Dashboard view: the ``k`` customer names with the highest revenue, namesakes merged."""
     return top_k(
         customer_name_performance(star), [F.col("revenue").desc(), F.col("customer_name")], k
     )
 
 
 def top_customer_names_by_profit(star: RetailStar, k: int = 10) -> DataFrame:
+    """Dashboard view: the ``k`` customer names with the highest profit, namesakes merged."""
     return top_k(
         customer_name_performance(star), [F.col("profit").desc(), F.col("customer_name")], k
     )
 
 
 def top_loss_customer_names(star: RetailStar, k: int = 10) -> DataFrame:
+    """Dashboard view: the ``k`` customer names with the largest loss, namesakes merged."""
     losers = customer_name_performance(star).filter(F.col("profit") < 0)
     return top_k(losers, [F.col("profit").asc(), F.col("customer_name")], k)
 
@@ -343,14 +349,17 @@ def orders_by(star: RetailStar, key: str) -> DataFrame:
 
 
 def orders_by_region(star: RetailStar) -> DataFrame:
+    """Distinct orders per sales region, orders without items included."""
     return orders_by(star, "region")
 
 
 def orders_by_state(star: RetailStar) -> DataFrame:
+    """Distinct orders per state, orders without items included."""
     return orders_by(star, "state")
 
 
 def top_states_by_orders(star: RetailStar, k: int = 10) -> DataFrame:
+    """The ``k`` states with the most distinct orders (ties by state)."""
     per_state = star.orders.groupBy("state").agg(
         F.countDistinct("order_id").alias("total_orders")
     )
@@ -376,12 +385,14 @@ def top_customers_by_orders(star: RetailStar, k: int = 10) -> DataFrame:
 
 
 def region_performance(star: RetailStar) -> DataFrame:
+    """Revenue, profit and margin per sales region, most profitable first."""
     return performance_by(order_level(star), ["region"]).orderBy(
         F.col("profit").desc(), "region"
     )
 
 
 def state_performance(star: RetailStar) -> DataFrame:
+    """Revenue, profit and margin per state, most profitable first."""
     return performance_by(order_level(star), ["state"]).orderBy(
         F.col("profit").desc(), "state"
     )

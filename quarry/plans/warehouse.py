@@ -390,6 +390,7 @@ def _staging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_sales_staging_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Staging rows whose two dates parse, with the dates as dates (the rows to append)."""
     return load_staging_rows(_staging(spark, base_dir)).loaded
 
 
@@ -399,24 +400,29 @@ def staging_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_sales_star_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order items of the star split from the loaded staging rows."""
     return normalize_sales_star(load_staging_rows(_staging(spark, base_dir)).loaded).items
 
 
 def merge_staging_into_star_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order items of the warehouse after upserting the loaded staging rows."""
     loaded = load_staging_rows(_staging(spark, base_dir)).loaded
     return merge_staging_into_star(load_retail_star(spark, base_dir), loaded).items
 
 
 def reconcile_staging_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Measure totals of the staging export against the warehouse items for shared lines."""
     loaded = load_staging_rows(_staging(spark, base_dir)).loaded.dropDuplicates()
     return reconcile_totals(loaded, read_table(spark, base_dir, "store_order_items"))
 
 
 def load_movie_catalog_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The movie file with money and dates parsed and a distinct id (the rows to write)."""
     return load_movies(read_table(spark, base_dir, "movie_catalog"))
 
 
 def load_bank_with_sentinels_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The bank file with tidied names and missing-value tokens as NULL."""
     return load_with_sentinels(read_table(spark, base_dir, "bank_accounts_raw"))
 
 

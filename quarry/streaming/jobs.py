@@ -29,6 +29,7 @@ def run_folder(spark: SparkSession, name: str) -> str:
 
 
 def streaming_payment_type_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments, exact total value and distinct orders per payment type, re-sent copies dropped."""
     folder = run_folder(spark, "payment-type-totals")
     stream = parquet_stream(spark, table_path(base_dir, "shop_payments"))
     for handle in run_payment_type_totals(stream, f"{folder}/out", f"{folder}/checkpoint"):
@@ -37,6 +38,7 @@ def streaming_payment_type_totals_job(spark: SparkSession, base_dir: str) -> Dat
 
 
 def staging_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The staging table after streaming in the export: one row per row id with valid dates."""
     folder = run_folder(spark, "staging-ingest")
     stream = parquet_stream(spark, table_path(base_dir, "store_staging_rows"))
     run_staging_ingest(
@@ -46,6 +48,7 @@ def staging_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def daily_revenue_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue and line count per order date, late rows (over 30 days behind) left out."""
     folder = run_folder(spark, "daily-revenue")
     stream = parquet_stream(spark, table_path(base_dir, "store_staging_rows"))
     run_daily_revenue(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
