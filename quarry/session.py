@@ -82,4 +82,27 @@ def materialize(df, fallback_dir: str | None = None):
     folder = checkpoint_dir(spark, fallback_dir).rstrip("/")
     path = f"{folder}/materialized-{uuid.uuid4().hex}"
     df.write.parquet(path)
+    _MATERIALIZED.append(path)
     return spark.read.parquet(path)
+
+
+# Folders written by ``materialize`` in this process, oldest first.
+_MATERIALIZED: list[str] = []
+
+
+def release_materialized(spark: SparkSession) -> int:
+    """Delete the folders that ``materialize`` wrote in this process.
+
+    Call it once the results that depend on them have been written or
+    collected; DataFrames built on them cannot be used afterwards.  Returns the
+    number of folders removed.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = 0
+    while _MATERIALIZED:
+        path = jvm.org.apache.hadoop.fs.Path(_MATERIALIZED.pop())
+        fs = path.getFileSystem(conf)
+        if fs.exists(path) and fs.delete(path, True):
+            removed += 1
+    return removed

@@ -131,3 +131,15 @@ def test_bank_csv_with_sentinels_round_trip(spark, sf001, scratch):
     loaded_table = warehouse.load_bank_with_sentinels_job(spark, sf001)
     assert loaded_csv.exceptAll(loaded_table).count() == 0
     assert loaded_table.exceptAll(loaded_csv).count() == 0
+
+
+def test_release_materialized_removes_only_its_folders(spark, scratch):
+    from quarry.session import materialize, release_materialized
+
+    df = spark.range(10)
+    kept = os.path.join(scratch, "kept")
+    df.write.parquet(kept)
+    assert materialize(df).count() == 10
+    assert release_materialized(spark) >= 1
+    assert release_materialized(spark) == 0
+    assert spark.read.parquet(kept).count() == 10
