@@ -460,6 +460,32 @@ def shipping_delay_by_mode(star: RetailStar) -> DataFrame:
     )
 
 
+def discount_profitability(star: RetailStar) -> DataFrame:
+    """Lines, revenue, profit and the share of loss-making lines per sub-category
+    and discount rate, to see from which discount each sub-category loses money.
+
+    Items are pre-aggregated per (product, discount) before the product join.
+    """
+    per_product = star.items.groupBy("product_key", "discount").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(F.col("profit") < 0).alias("loss_lines"),
+        *_sums(),
+    )
+    joined = per_product.join(star.products.select("product_key", "sub_category"), "product_key")
+    return (
+        joined.groupBy("sub_category", "discount")
+        .agg(
+            F.sum("lines").cast("bigint").alias("lines"),
+            F.sum("loss_lines").cast("bigint").alias("loss_lines"),
+            F.sum("revenue").cast(MONEY).alias("revenue"),
+            F.sum("profit").cast(MONEY).alias("profit"),
+        )
+        .withColumn("loss_share", F.col("loss_lines") / F.col("lines"))
+        .withColumn("profit_margin", profit_margin())
+        .orderBy("sub_category", "discount")
+    )
+
+
 # ---------------------------------------------------------------- jobs
 
 
@@ -575,6 +601,10 @@ def shipping_delay_by_mode_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return shipping_delay_by_mode(load_retail_star(spark, base_dir))
 
 
+def discount_profitability_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    return discount_profitability(load_retail_star(spark, base_dir))
+
+
 def state_profit_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return state_profit_extremes(load_retail_star(spark, base_dir))
 
@@ -800,3 +830,15 @@ SELECT ship_mode, region, CAST(COUNT(*) AS BIGINT) AS orders,
        CAST(COUNT(*) FILTER (WHERE ship_date = order_date) AS DOUBLE) / COUNT(*) AS same_day_share
 FROM store_orders GROUP BY ship_mode, region ORDER BY ship_mode, region
 """
+
+DISCOUNT_PROFITABILITY_SQL = f"""
+SELECT p.sub_category, i.discount,
+       CAST(COUNT(*) AS BIGINT) AS lines,
+       CAST(COUNT(*) FILTER (WHERE i.profit < 0) AS BIGINT) AS loss_lines,
+       CAST(SUM(i.sales) AS DECIMAL(25,4)) AS revenue,
+       CAST(SUM(i.profit) AS DECIMAL(25,4)) AS profit,
+       CAST(COUNT(*) FILTER (WHERE i.profit < 0) AS DOUBLE) / COUNT(*) AS loss_share,
+       {_MARGIN.format(p="SUM(i.profit)", r="SUM(i.sales)")} AS profit_margin
+FROM store_order_items i JOIN store_products p ON i.product_key = p.product_key
+GROUP BY p.sub_category, i.discount ORDER BY 1, 2
+"""

@@ -77,6 +77,7 @@ CASES = [
         retail.MONTHLY_CATEGORY_PERFORMANCE_SQL,
     ),
     ("shipping_delay_by_mode", retail.shipping_delay_by_mode_job, retail.SHIPPING_DELAY_BY_MODE_SQL),
+    ("discount_profitability", retail.discount_profitability_job, retail.DISCOUNT_PROFITABILITY_SQL),
 ]
 
 
