@@ -613,7 +613,16 @@ def state_profit_extremes_job(spark: SparkSession, base_dir: str) -> DataFrame:
 # Plain SQL statements of the reports over the tables registered as views under
 # their own names.  The tests run them on DuckDB and compare with the Spark jobs.
 
-_MARGIN = "CAST(ROUND(100 * {p} / NULLIF({r}, 0), 2) AS DECIMAL(10,2))"
+# 100 * p / r rounded half away from zero to 2 places, in exact integer
+# arithmetic on the 4-place decimals (SQL engines often divide decimals in
+# floating point, which can flip a half-way case).
+_MARGIN = (
+    "CAST(CASE WHEN ({r}) = 0 THEN NULL ELSE CAST("
+    "sign(CAST(({p}) * 10000 AS HUGEINT)) * sign(CAST(({r}) * 10000 AS HUGEINT)) * "
+    "((20000 * abs(CAST(({p}) * 10000 AS HUGEINT)) + abs(CAST(({r}) * 10000 AS HUGEINT))) "
+    "// (2 * abs(CAST(({r}) * 10000 AS HUGEINT)))) AS DECIMAL(18,0)) * 0.01 END "
+    "AS DECIMAL(10,2))"
+)
 
 KPI_SUMMARY_SQL = f"""
 SELECT CAST(SUM(sales) AS DECIMAL(25,4)) AS revenue,
@@ -795,16 +804,17 @@ _GEO = """
 SELECT o.{key},
        CAST(SUM(i.sales) AS DECIMAL(25,4)) AS revenue,
        CAST(SUM(i.profit) AS DECIMAL(25,4)) AS profit,
-       CAST(ROUND(100 * SUM(i.profit) / NULLIF(SUM(i.sales), 0), 2) AS DECIMAL(10,2)) AS profit_margin
+       {margin} AS profit_margin
 FROM store_order_items i JOIN store_orders o ON i.order_id = o.order_id
 GROUP BY o.{key}
 """
 
-REGION_PERFORMANCE_SQL = _GEO.format(key="region") + "ORDER BY profit DESC"
-STATE_PERFORMANCE_SQL = _GEO.format(key="state") + "ORDER BY profit DESC"
+_ITEM_MARGIN = _MARGIN.format(p="SUM(i.profit)", r="SUM(i.sales)")
+REGION_PERFORMANCE_SQL = _GEO.format(key="region", margin=_ITEM_MARGIN) + "ORDER BY profit DESC"
+STATE_PERFORMANCE_SQL = _GEO.format(key="state", margin=_ITEM_MARGIN) + "ORDER BY profit DESC"
 
 STATE_PROFIT_EXTREMES_SQL = f"""
-WITH s AS ({_GEO.format(key="state")})
+WITH s AS ({_GEO.format(key="state", margin=_ITEM_MARGIN)})
 SELECT * FROM (
   (SELECT * FROM s ORDER BY profit DESC, state LIMIT 5)
   UNION

@@ -87,8 +87,7 @@ def test_report_matches_sql(spark, request, folder, name, job, sql):
     base = request.getfixturevalue(folder)
     actual = job(spark, base).collect()
     expected = duck_rows(base, sql)
-    # Margins: DuckDB divides decimals in floating point, Spark exactly.
-    assert_same_rows(actual, expected, tol=0.0100001)
+    assert_same_rows(actual, expected)
 
 
 def test_category_revenues_add_up_to_total(spark, sf001):
