@@ -134,3 +134,18 @@ def test_models_on_tiny_inputs(spark, sf001):
     gains = RetailStar(star.customers, star.products, star.orders, star.items.filter("profit >= 0"))
     scored = learning.loss_line_classifier(gains).collect()
     assert scored and {r.loss_probability for r in scored} == {0.0}
+
+
+def test_readers_never_see_a_half_published_refresh(spark, sf0001, scratch):
+    from quarry.sources.versions import version_path
+
+    folder = os.path.join(scratch, "dash")
+    star = load_retail_star(spark, sf0001)
+    dashboard.refresh_reports(star, folder, dt.datetime(2030, 1, 1))
+    before = dashboard.read_report(spark, folder, "kpi_summary").collect()
+    # A later refresh that wrote one report and stopped before publishing.
+    later = version_path(folder, int(dt.datetime(2031, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000))
+    spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(later, "kpi_summary"))
+    assert dashboard.read_report(spark, folder, "kpi_summary").collect() == before
+    summary = dashboard.read_published_summary(spark, folder).collect()
+    assert {r.refreshed_at for r in summary} == {dt.datetime(2030, 1, 1)}
