@@ -154,3 +154,8 @@ def list_columns(
         "position int, column_name string, data_type string, nullable boolean, "
         "primary_key boolean, identity boolean",
     )
+
+
+def table_ddl(spark: SparkSession, name: str) -> str:
+    """The ``CREATE TABLE`` statement of a catalog table."""
+    return spark.sql(f"SHOW CREATE TABLE {name}").first()[0]
