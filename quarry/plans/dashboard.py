@@ -51,8 +51,9 @@ def refresh_reports(
     ``_SUCCESS`` marker is what makes the version visible to readers.
     """
     spark = star.items.sparkSession
-    # Per-order totals feed five of the reports: compute them once.
-    star = retail.with_order_level(star)
+    # Per-order totals feed five of the reports and per-product totals two:
+    # compute them once.
+    star = retail.with_shared_totals(star)
     now = now or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     version = int(now.replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     base = version_path(folder, version)

@@ -48,6 +48,13 @@ def product_totals(items: DataFrame) -> DataFrame:
     return items.groupBy("product_key").agg(*_sums())
 
 
+def product_level(star: RetailStar) -> DataFrame:
+    """Per-product totals, shared when precomputed on the star."""
+    if star.product_level is not None:
+        return star.product_level
+    return product_totals(star.items)
+
+
 def order_totals(items: DataFrame) -> DataFrame:
     """Revenue and profit per order id (pre-aggregated items)."""
     return items.groupBy("order_id").agg(*_sums())
@@ -65,6 +72,13 @@ def with_order_level(star: RetailStar) -> RetailStar:
     return replace(star, order_level=materialize(order_level(star)))
 
 
+def with_shared_totals(star: RetailStar) -> RetailStar:
+    """The star with order-level and product-level totals materialised once."""
+    return replace(
+        with_order_level(star), product_level=materialize(product_totals(star.items))
+    )
+
+
 def customer_totals(star: RetailStar) -> DataFrame:
     """Revenue and profit per customer id over items that have an order."""
     return (
@@ -141,7 +155,7 @@ def monthly_margin(star: RetailStar) -> DataFrame:
 
 
 def category_totals(star: RetailStar) -> DataFrame:
-    return product_totals(star.items).join(
+    return product_level(star).join(
         star.products.select("product_key", "category"), "product_key"
     )
 
@@ -158,7 +172,7 @@ def subcategory_performance(star: RetailStar, category: str = "Furniture") -> Da
     products = star.products.filter(F.col("category") == F.lit(category)).select(
         "product_key", "sub_category"
     )
-    totals = product_totals(star.items).join(products, "product_key")
+    totals = product_level(star).join(products, "product_key")
     return performance_by(totals, ["sub_category"]).orderBy(
         F.col("profit").desc(), F.col("sub_category")
     )

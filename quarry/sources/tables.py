@@ -53,7 +53,8 @@ class RetailStar:
     """The retail warehouse: customers 1:N orders 1:N items N:1 products.
 
     ``order_level`` optionally holds per-order revenue and profit joined to the
-    order attributes, precomputed once when several reports share it.
+    order attributes, and ``product_level`` per-product revenue and profit,
+    precomputed once when several reports share them.
     """
 
     customers: DataFrame
@@ -61,6 +62,7 @@ class RetailStar:
     orders: DataFrame
     items: DataFrame
     order_level: DataFrame | None = None
+    product_level: DataFrame | None = None
 
 
 def load_retail_star(spark: SparkSession, base_dir: str) -> RetailStar:
