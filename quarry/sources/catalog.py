@@ -123,14 +123,26 @@ def create_table(
     spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({schema}) USING parquet{where}")
 
 
-def list_tables(spark: SparkSession, namespace: str | None = None) -> DataFrame:
-    """Tables of a namespace (the current one by default) with their type."""
+def list_tables(
+    spark: SparkSession, namespace: str | None = None, with_rows: bool = False
+) -> DataFrame:
+    """Tables of a namespace (the current one by default) with their type.
+
+    ``with_rows`` adds each table's row count (one counting job per table).
+    """
     ns = namespace or spark.catalog.currentDatabase()
-    rows = [
-        (ns, t.name, t.tableType, bool(t.isTemporary)) for t in spark.catalog.listTables(ns)
-    ]
+    tables = spark.catalog.listTables(ns)
+    rows = []
+    for t in tables:
+        count = None
+        if with_rows:
+            name = t.name if t.isTemporary else f"{ns}.{t.name}"
+            count = spark.table(name).count()
+        rows.append((ns, t.name, t.tableType, bool(t.isTemporary), count))
     return spark.createDataFrame(
-        rows, "namespace string, table_name string, table_type string, is_temporary boolean"
+        rows,
+        "namespace string, table_name string, table_type string, is_temporary boolean, "
+        "row_count bigint",
     )
 
 

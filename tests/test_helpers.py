@@ -29,6 +29,8 @@ def test_catalog_table_and_listings(spark, scratch):
     )
     assert [o.ok for o in outcomes] == [True, True]
     assert spark.table(name).count() == 2
+    counted = {r.table_name: r.row_count for r in catalog.list_tables(spark, with_rows=True).collect()}
+    assert counted[name] == 2
     assert spark.read.parquet(os.path.join(scratch, "copy")).count() == 2
     ddl = catalog.table_ddl(spark, name)
     assert ddl.startswith("CREATE TABLE") and "movie_title STRING" in ddl
