@@ -23,7 +23,7 @@ def test_catalog_table_and_listings(spark, scratch):
         ("id", "bigint", True),
         ("movie_title", "string", False),
     ]
-    rows = spark.createDataFrame([(1, "A"), (2, "B")], "id long, movie_title string")
+    rows = spark.createDataFrame([(1, "A"), (2, "B")], "id long, movie_title string")  # made up
     outcomes = catalog.write_many(
         rows, [{"table": name}, {"path": os.path.join(scratch, "copy")}], batch_size=500
     )
@@ -39,6 +39,7 @@ def test_catalog_table_and_listings(spark, scratch):
 
 def test_write_many_reports_each_target(spark, scratch):
     rows = spark.createDataFrame([(1,)], "id long")
+    # A made-up database address that no driver serves.
     bad = {"jdbc": "jdbc:nosuchdriver://nowhere", "table": "t"}
     outcomes = catalog.write_many(rows, [bad, {"path": os.path.join(scratch, "ok")}])
     assert [o.ok for o in outcomes] == [False, True]
@@ -46,6 +47,7 @@ def test_write_many_reports_each_target(spark, scratch):
 
 
 def test_display_formats(spark):
+    # Made-up amounts.
     df = spark.createDataFrame([(1234.565, -3.0)], "x double, y double")
     r = df.select(
         format_metric(F.col("x"), "currency").alias("c"),
@@ -88,7 +90,7 @@ def test_assign_and_continue_keys(spark, sf001):
     )
     keys = sorted(r.key for r in keyed.collect())
     assert keys == list(range(1, products.count() + 1))
-    fresh = spark.createDataFrame([("Z1",), ("Z2",)], "product_id string")
+    fresh = spark.createDataFrame([("Z1",), ("Z2",)], "product_id string")  # made-up ids
     cont = warehouse.continue_keys(products, fresh, "product_key", ["product_id"]).collect()
     top = products.agg(F.max("product_key")).first()[0]
     assert sorted(r.product_key for r in cont) == [top + 1, top + 2]

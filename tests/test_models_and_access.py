@@ -145,6 +145,7 @@ def test_readers_never_see_a_half_published_refresh(spark, sf0001, scratch):
     before = dashboard.read_report(spark, folder, "kpi_summary").collect()
     # A later refresh that wrote one report and stopped before publishing.
     later = version_path(folder, int(dt.datetime(2031, 1, 1, tzinfo=dt.timezone.utc).timestamp() * 1000))
+    # A made-up partial report, never published.
     spark.createDataFrame([(1,)], "x int").write.parquet(os.path.join(later, "kpi_summary"))
     assert dashboard.read_report(spark, folder, "kpi_summary").collect() == before
     summary = dashboard.read_published_summary(spark, folder).collect()

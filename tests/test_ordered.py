@@ -97,6 +97,7 @@ def test_prefix_max(spark):
 
 
 def test_count_before_matches_positions(spark):
+    # Made-up rows with repeating keys.
     data = [(i, i % 5, float(i % 3)) for i in range(50)]
     df = spark.createDataFrame(data, "id long, k long, v double")
     order = [o.desc("v"), o.asc("k"), o.asc("id")]
