@@ -164,7 +164,7 @@ def _typed_items(lines: DataFrame) -> DataFrame:
         "order_id",
         "product_key",
         double_to_decimal(F.col("sales"), 15, 4).alias("sales"),
-        F.col("quantity").cast("int").alias("quantity"),
+        F.col("quantity").try_cast("int").alias("quantity"),
         double_to_decimal(F.col("discount"), 5, 4).alias("discount"),
         double_to_decimal(F.col("profit"), 15, 4).alias("profit"),
     )
