@@ -1,0 +1,75 @@
+"""Joins on keys where a few values carry a large share of the rows.
+
+Adaptive execution splits skewed sort-merge join partitions at run time; this
+module is the explicit form for plans where that is not enough (or disabled):
+find the hot keys from a bounded sample, spread each hot key's rows on the
+large side over ``salts`` sub-keys, and copy only the hot keys' rows on the
+other side once per sub-key.  Cold keys join as usual (sub-key 0).
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+SALT = "__salt"
+
+
+def hot_keys(
+    df: DataFrame, keys: Sequence[str], min_share: float = 0.01, sample_rows: int = 100_000
+) -> list[tuple]:
+    """Key values holding at least ``min_share`` of the rows, estimated from a sample.
+
+    At most ``1 / min_share`` values can qualify, so the list reaching the
+    Spark driver is bounded.
+    """
+    n = df.count()
+    if n == 0:
+        return []
+    fraction = min(1.0, sample_rows / n)
+    sample = df.select(*keys).sample(fraction=fraction, seed=13)
+    total = sample.count()
+    if total == 0:
+        return []
+    limit = int(1 / min_share) + 1
+    counts = (
+        sample.groupBy(*keys)
+        .agg(F.count(F.lit(1)).alias("__n"))
+        .filter(F.col("__n") >= min_share * total)
+        .orderBy(F.col("__n").desc())
+        .limit(limit)
+        .collect()
+    )
+    return [tuple(r[k] for k in keys) for r in counts]
+
+
+def salted_join(
+    big: DataFrame,
+    small: DataFrame,
+    keys: Sequence[str],
+    hot: Sequence[tuple],
+    salts: int = 16,
+    how: str = "inner",
+) -> DataFrame:
+    """Join ``big`` to ``small`` on ``keys`` with hot key values spread over ``salts`` tasks.
+
+    ``how`` is 'inner' or 'left' (rows of ``big`` are never duplicated).
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("salted_join supports inner and left joins")
+    if not hot:
+        return big.join(small, list(keys), how)
+    is_hot = None
+    for values in hot:
+        cond = None
+        for k, v in zip(keys, values):
+            part = F.col(k).eqNullSafe(F.lit(v))
+            cond = part if cond is None else cond & part
+        is_hot = cond if is_hot is None else is_hot | cond
+    spread = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))
+    big_salted = big.withColumn(SALT, F.when(is_hot, spread).otherwise(F.lit(0)).cast("int"))
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    small_salted = small.withColumn(SALT, F.explode(copies))
+    return big_salted.join(small_salted, [*keys, SALT], how).drop(SALT)
