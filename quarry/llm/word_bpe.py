@@ -11,6 +11,8 @@ import hashlib
 import json
 import os
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -66,7 +68,7 @@ def _distinct_words(tokenizer_json: str, folder: ArrayFolder):
         for batch in batches:
             for text in batch["text"]:
                 seen.update(split(text.as_py()))
-                if len(seen) > 500_000:
+                if len(seen) > 150_000:
                     yield out()
                     seen.clear()
         yield out()
@@ -74,24 +76,32 @@ def _distinct_words(tokenizer_json: str, folder: ArrayFolder):
     return run
 
 
+@lru_cache(1)
+def _tokenizer(tokenizer_json: str) -> Tokenizer:
+    """One tokenizer a worker; it uses the task's own core only."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"
+    tokenizer = Tokenizer.from_str(tokenizer_json)
+    tokenizer.no_truncation()
+    tokenizer.no_padding()
+    return tokenizer
+
+
 def _encode_shard(tokenizer_json: str, folder: ArrayFolder):
     def run(key: tuple[pa.Scalar], table: pa.Table) -> pa.Table:
         found = table["word"].unique().to_pylist()
         keys = np.fromiter(map(_key, found), np.uint64, len(found))
         order = np.argsort(keys)
-        tokenizer = Tokenizer.from_str(tokenizer_json)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        ids = [
-            e.ids
-            for start in range(0, len(found), 10_000)
-            for e in tokenizer.encode_batch([found[i] for i in order[start : start + 10_000]], add_special_tokens=False)
-        ]
-        lengths = np.fromiter(map(len, ids), np.int64, len(ids))
+        tokenizer = _tokenizer(tokenizer_json)
+        lengths, ids = [], []
+        for start in range(0, len(found), 1000):
+            part = tokenizer.encode_batch([found[i] for i in order[start : start + 1000]], add_special_tokens=False)
+            coded = [e.ids for e in part]
+            lengths.append(np.fromiter(map(len, coded), np.int64, len(coded)))
+            ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
         shard = key[0].as_py()
         folder.save("word", shard, keys[order])
-        folder.save("end", shard, np.cumsum(lengths))
-        folder.save("ids", shard, np.fromiter((i for x in ids for i in x), np.uint32, int(lengths.sum())))
+        folder.save("end", shard, np.cumsum(np.concatenate(lengths)))
+        folder.save("ids", shard, np.concatenate(ids))
         return pa.table({"shard": [shard], "words": [len(found)]})
 
     return run
@@ -143,8 +153,8 @@ def _encode_texts(tokenizer_json: str, folder: ArrayFolder):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         split = _Splitter(tokenizer_json)
         for batch in batches:
-            for start in range(0, batch.num_rows, 1000):
-                part = batch.slice(start, 1000)
+            for start in range(0, batch.num_rows, 500):
+                part = batch.slice(start, 500)
                 ids = list(_join_ids((t.as_py() for t in part["__text"]), split, folder))
                 ends = np.concatenate([[0], np.cumsum([len(x) for x in ids])]).astype(np.int32)
                 token_ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).view(np.int32)))
@@ -194,10 +204,7 @@ def decode_ids(ids: np.ndarray, table: tuple[np.ndarray, np.ndarray]) -> str:
     return data[spans(begin, ends[ids] - begin)].tobytes().decode("utf-8", "replace")
 
 
-def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
-    """``encoded`` with a column decoded: the pieces of token_ids joined to text (null: empty)."""
-    given = encoded.drop("decoded")
-
+def _decode_ids(tokenizer_json: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pieces(tokenizer_json)
         for batch in batches:
@@ -207,7 +214,15 @@ def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
             ]
             yield pa.record_batch([*batch.columns, pa.array(texts, pa.string())], [*batch.schema.names, "decoded"])
 
-    return given.mapInArrow(run, given.withColumn("decoded", F.lit(None).cast("string")).schema)
+    return run
+
+
+def decode(encoded: DataFrame, tokenizer_json: str) -> DataFrame:
+    """``encoded`` with a column decoded: the pieces of token_ids joined to text (null: empty)."""
+    given = encoded.drop("decoded")
+    return given.mapInArrow(
+        _decode_ids(tokenizer_json), given.withColumn("decoded", F.lit(None).cast("string")).schema
+    )
 
 
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -227,5 +242,13 @@ def token_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text, for every document."""
     tokenizer_json = tokenizer_file()
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    decoded = decode(encode(docs, tokenizer_json).drop("text"), tokenizer_json)
-    return decoded.mapInArrow(_digests, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
+    encoded = _encode_texts(tokenizer_json, word_table(docs, tokenizer_json))
+    decoded = _decode_ids(tokenizer_json)
+
+    # One Python worker a core does all three steps.
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _digests(decoded(encoded(batches)))
+
+    return docs.withColumn("__text", F.col("text")).drop("text").mapInArrow(
+        run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    )
