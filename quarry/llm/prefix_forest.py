@@ -39,11 +39,12 @@ def unescape(text: str) -> str:
 
 
 class Forest(NamedTuple):
-    """nodes: start, token_ids, position_ids, attends (ancestors' start and end), loss_from and
-    loss_to (places in token_ids to learn from).  leaves: conv_id and start of its last node."""
+    """nodes: start, token_ids, position_ids, attends (start and end of its ancestors' intervals),
+    loss_from and loss_to (places in token_ids to learn from).  places: conv_id, place (from 1)
+    and the start of that turn's node."""
 
     nodes: DataFrame
-    leaves: DataFrame
+    places: DataFrame
 
 
 def _node_tokens(tokenizer_json: str):
@@ -59,6 +60,7 @@ def _node_tokens(tokenizer_json: str):
             ids, begin, end = zip(*rows) if rows else ((), (), ())
             yield pa.record_batch(
                 {
+                    "node": batch["node"],
                     "path": batch["path"],
                     "token_ids": pa.array(ids, pa.list_(pa.int32())),
                     "loss_from": pa.array(begin, pa.int32()),
@@ -82,33 +84,63 @@ def prefix_forest(turns: DataFrame, tokenizer_json: str) -> Forest:
         "turn",
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("role", "text")),
     )
-    so_far = Window.partitionBy("conv_id").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, 0)
+    talk = Window.partitionBy("conv_id").orderBy("turn", "role", "text")
+    so_far = talk.rowsBetween(Window.unboundedPreceding, 0)
     own = F.md5(F.concat_ws("\n", F.length("role"), "role", "text").cast("binary"))
-    # A node is named by the digests of its turns; in their order a parent
-    # comes just before its descendants.
-    rows = materialize(rows.withColumn("path", F.collect_list(own).over(so_far)))
-    distinct = rows.groupBy("path").agg(F.first("role").alias("role"), F.first("text").alias("text"))
-    nodes = distinct.mapInArrow(
-        _node_tokens(tokenizer_json), "path array<string>, token_ids array<int>, loss_from int, loss_to int"
-    ).withColumn("tokens", F.size("token_ids").cast("long"))
-    nodes = materialize(
-        with_running_totals(nodes, ["path"], "tokens").withColumnRenamed("__before", "start").drop("__row")
+    # A node is named by the digest of its turns so far.  Sorted by the hashes
+    # of these turns, a parent comes just before its descendants.
+    rows = materialize(
+        rows.withColumn("own", own)
+        .withColumns(
+            {
+                "place": F.row_number().over(talk),
+                "node": F.unhex(F.md5(F.array_join(F.collect_list("own").over(so_far), "").cast("binary"))),
+                "path": F.collect_list(F.xxhash64("own")).over(so_far),
+            }
+        )
+        .select("conv_id", "place", "node", "path", "role", "text")
     )
-    spans = nodes.select(F.col("path").alias("above"), F.struct("start", (F.col("start") + F.col("tokens")).alias("end")).alias("span"))
-    above = nodes.filter(F.size("path") > 1).select(
-        "path", F.explode(F.expr("transform(sequence(1, size(path) - 1), i -> slice(path, 1, i))")).alias("above")
+    distinct = rows.groupBy("node").agg(*(F.first(c).alias(c) for c in ("path", "role", "text")))
+    encoded = materialize(
+        distinct.mapInArrow(
+            _node_tokens(tokenizer_json),
+            "node binary, path array<long>, token_ids array<int>, loss_from int, loss_to int",
+        )
     )
-    attends = above.join(spans, "above").groupBy("path").agg(F.sort_array(F.collect_list("span")).alias("attends"))
-    empty = F.expr("CAST(array() AS ARRAY<STRUCT<start: BIGINT, end: BIGINT>>)")
-    first = F.expr("aggregate(attends, 0L, (n, x) -> n + x.end - x.start)")
-    laid = (
-        nodes.join(attends, "path", "left")
-        .withColumn("attends", F.coalesce("attends", empty))
-        .withColumn("position_ids", F.sequence(first, first + F.col("tokens") - 1))
-        .select("start", "token_ids", "position_ids", "attends", "loss_from", "loss_to")
+    # The layout needs the nodes' lengths only; their tokens join it at the end.
+    sizes = encoded.select("node", "path", F.size("token_ids").cast("long").alias("tokens"))
+    starts = with_running_totals(sizes, ["path", "node"], "tokens").select(
+        "node", F.col("__before").alias("start"), (F.col("__before") + F.col("tokens")).alias("end")
     )
-    leaves = rows.groupBy("conv_id").agg(F.max_by("path", F.size("path")).alias("path"))
-    return Forest(laid, leaves.join(nodes.select("path", "start"), "path").select("conv_id", "start"))
+    placed = materialize(rows.select("conv_id", "place", "node").join(starts, "node"))
+    # Ancestors that follow each other in the layout are one interval: it opens
+    # at a gap, where the one before it closes.
+    turn = Window.partitionBy("conv_id").orderBy("place")
+    above = turn.rowsBetween(Window.unboundedPreceding, -1)
+    seen = placed.withColumn("last_end", F.lag("end").over(turn)).withColumn(
+        "gap", F.col("last_end").isNull() | (F.col("last_end") != F.col("start"))
+    )
+    seen = seen.select(
+        "node",
+        "start",
+        F.coalesce(F.sum(F.col("end") - F.col("start")).over(above), F.lit(0)).alias("position"),
+        F.collect_list(F.when(F.col("gap"), F.col("start"))).over(above).alias("opened"),
+        F.collect_list(F.when(F.col("gap"), F.col("last_end"))).over(above).alias("closed"),
+        "last_end",
+    )
+    closed = F.when(F.col("last_end").isNull(), F.col("closed")).otherwise(F.array_append("closed", F.col("last_end")))
+    attends = F.zip_with("opened", closed, lambda a, b: F.struct(a.alias("start"), b.alias("end")))
+    layout = seen.select("node", F.struct("start", "position", attends.alias("attends")).alias("at"))
+    layout = materialize(layout.groupBy("node").agg(F.first("at").alias("at")).select("node", "at.*"))
+    nodes = encoded.join(layout, "node").select(
+        "start",
+        "token_ids",
+        F.sequence("position", F.col("position") + F.size("token_ids") - 1).alias("position_ids"),
+        "attends",
+        "loss_from",
+        "loss_to",
+    )
+    return Forest(nodes, placed.select("conv_id", "place", "start"))
 
 
 def _read_nodes(tokenizer_json: str):
@@ -141,17 +173,13 @@ def read_back(forest: Forest, tokenizer_json: str) -> DataFrame:
     ``learned`` is the part of a turn's text under the loss mask and ``chars``
     the length of the formatted turn.
     """
-    nodes = materialize(forest.nodes)
-    turns = nodes.select("start", "token_ids", "loss_from", "loss_to").mapInArrow(
+    turns = forest.nodes.select("start", "token_ids", "loss_from", "loss_to").mapInArrow(
         _read_nodes(tokenizer_json), "start long, role string, text string, learned string, chars long"
     )
-    path = nodes.select(F.col("start").alias("leaf"), F.concat("attends.start", F.array("start")).alias("starts"))
-    wanted = forest.leaves.withColumnRenamed("start", "leaf").join(path, "leaf")
     return (
-        wanted.select("conv_id", F.explode("starts").alias("start"))
-        .join(turns, "start")
+        forest.places.join(turns, "start")
         .groupBy("conv_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "role", "text", "learned", "chars"))).alias("turns"))
+        .agg(F.sort_array(F.collect_list(F.struct("place", "role", "text", "learned", "chars"))).alias("turns"))
     )
 
 
