@@ -86,7 +86,7 @@ def _confirm(percent: int, size: int):
     """Keep the pairs whose full shingle sets are at least ``percent`` per cent alike."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shingles = lru_cache(256)(lambda text: shingle_set(text, size))
+        shingles = lru_cache(4096)(lambda text: shingle_set(text, size))
         for batch in batches:
             keep = []
             for left, right in zip(batch["left"], batch["right"]):
@@ -170,6 +170,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
     )
 
     signature = nodes.select("node", "signature")
+    banded_signature = nodes.select("node", "signature", "bands")
     left = signature.toDF("a", "left")
     right = signature.toDF("b", "right")
     alike = estimated_similarity("left", "right")
@@ -201,18 +202,18 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
         "band", "node", F.coalesce("component", "node").alias("component")
     )
     split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    open_ = materialize(placed.join(split.select("band"), "band").join(signature, "node"))
+    apart = materialize(placed.join(split.select("band"), "band").join(banded_signature, "node"))
+    # A pair that shares several bands is proposed in the lowest of them only.
+    lowest = F.array_min(F.array_intersect("bands_a", "bands_b"))
     pairs = (
-        open_.select("band", F.col("node").alias("a"), F.col("component").alias("x"), F.col("signature").alias("left"))
+        apart.select("node", "component", "signature", "bands", "band")
+        .toDF("a", "x", "left", "bands_a", "band")
         .join(
-            open_.select(
-                "band", F.col("node").alias("b"), F.col("component").alias("y"), F.col("signature").alias("right")
-            ),
+            apart.select("node", "component", "signature", "bands", "band").toDF("b", "y", "right", "bands_b", "band"),
             "band",
         )
-        .filter((F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & (alike >= least))
+        .filter((F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & (alike >= least) & (F.col("band") == lowest))
         .select("a", "b")
-        .distinct()
     )
     component = connected_components(links.union(confirmed(pairs)))
 
