@@ -1,10 +1,8 @@
 """Money arithmetic: exact sums, margins and shares.
 
 Money stays decimal end to end.  ``sum`` over ``decimal(15,4)`` yields
-``decimal(25,4)``; ratios are computed with ``try_divide`` so that a zero
-denominator gives NULL instead of an error under ANSI mode, and rounded half
-away from zero (Spark's ``round`` on decimals; ``bround`` would round half to
-even).
+``decimal(25,4)``.  Percentages are divided in whole numbers, so they are
+rounded once, half away from zero.
 """
 
 from __future__ import annotations
@@ -23,9 +21,16 @@ def profit(profit_col: str = "profit") -> Column:
     return F.sum(profit_col).alias("profit")
 
 
-def percent_of(part: Column, whole: Column, places: int = 2) -> Column:
-    """``round(100 * part / whole, places)``; NULL when ``whole`` is 0 or NULL."""
-    return F.round(F.try_divide(part * F.lit(100), whole), places).try_cast(MARGIN_TYPE)
+def percent_of(part: Column, whole: Column) -> Column:
+    """``part`` as a percentage of ``whole`` to two places; NULL when ``whole`` is 0 or NULL.
+
+    Both are decimals.  Adding half the divisor before the whole-number
+    division rounds half away from zero, with no digits lost on the way.
+    """
+    size = F.abs(whole)
+    hundredths = F.call_function("div", F.abs(part) * F.lit(20000) + size, F.nullif(size * F.lit(2), F.lit(0)))
+    signed = F.when((part < 0) != (whole < 0), -hundredths).otherwise(hundredths)
+    return (signed.cast("decimal(20,0)") * F.lit("0.01").cast("decimal(3,2)")).try_cast(MARGIN_TYPE)
 
 
 def profit_margin(profit_col: str = "profit", revenue_col: str = "revenue") -> Column:

@@ -2,25 +2,23 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterable
-
-# Split before a capital that starts a lower-case run, then between a
-# lower-case letter or digit and a capital ("CustomerID" -> "Customer_ID").
-_CAMEL_WORD = re.compile(r"(.)([A-Z][a-z]+)")
-_CAMEL_EDGE = re.compile(r"([a-z0-9])([A-Z])")
-_PUNCTUATION = re.compile(r"[^\w\s]")
-_SEPARATORS = re.compile(r"[\s_]+")
+from string import ascii_lowercase, ascii_uppercase, digits
 
 
 def snake_case(name: str) -> str:
-    """Snake-case one name: split camel case, lowercase, drop punctuation, join with '_'."""
-    s = _CAMEL_WORD.sub(r"\1_\2", name)
-    s = _CAMEL_EDGE.sub(r"\1_\2", s)
-    s = s.lower()
-    s = _PUNCTUATION.sub("", s)
-    s = _SEPARATORS.sub("_", s)
-    return s.strip("_")
+    """Lower-case words of a name, joined by '_'; punctuation is left out.
+
+    A word ends at white space or '_', and before an A-Z that follows a
+    lower-case letter or digit or that itself begins a lower-case run.
+    """
+    words = [""]
+    for before, char, after in zip(" " + name, name, name[1:] + " "):
+        capital = char in ascii_uppercase
+        if char == "_" or char.isspace() or capital and (before in ascii_lowercase + digits or after in ascii_lowercase):
+            words.append("")
+        words[-1] += "".join(c for c in char.lower() if c.isalnum())
+    return "_".join(filter(None, words))
 
 
 def unique_names(names: Iterable[str]) -> list[str]:

@@ -41,6 +41,8 @@ def lookup_transactions(df: DataFrame, ids: Sequence[str] | DataFrame) -> DataFr
     if isinstance(ids, DataFrame):
         wanted = ids.select(F.col(ids.columns[0]).alias("transaction_id")).distinct()
     else:
+        # A list becomes a filter of the scan, which skips files and row groups.
+        df = df.filter(F.col("Transaction_ID").isin(list(ids)))
         wanted = spark.createDataFrame([(i,) for i in dict.fromkeys(ids)], "transaction_id string")
     first = (
         df.join(wanted, df["Transaction_ID"] == wanted["transaction_id"], "left_semi")

@@ -149,3 +149,28 @@ def test_release_materialized_removes_only_its_folders(spark, scratch):
     assert release_materialized(spark) >= 1
     assert release_materialized(spark) == 0
     assert spark.read.parquet(kept).count() == 10
+
+
+def test_percentages_are_rounded_once(spark):
+    from decimal import Decimal
+
+    from quarry.functions.money import percent_of
+
+    cases = [
+        ("0.1000", "2000.0001", "0.00"), ("12344999.9999", "100000000.0000", "12.34"), ("1.0000", "800.0000", "0.13"),
+        ("-1.0000", "800.0000", "-0.13"), ("1.0000", "-800.0000", "-0.13"), ("5.0000", "0.0000", None), ("0.0000", "3.0000", "0.00"),
+    ]
+    df = spark.createDataFrame([(Decimal(p), Decimal(r)) for p, r, _ in cases], "p decimal(25,4), r decimal(25,4)")
+    got = [r[0] for r in df.select(percent_of(df.p, df.r)).collect()]
+    assert got == [None if m is None else Decimal(m) for _, _, m in cases]
+
+
+def test_snake_case_follows_its_rule():
+    from quarry.functions.names import snake_case
+
+    names = {
+        "CustomerID": "customer_id", "Transaction_ID": "transaction_id", "Sub-Category": "sub_category",
+        "Cast (1) ": "cast_1", "lifeExp": "life_exp", "row_id": "row_id", "HTTPServer2Go": "http_server2_go",
+        "Größe m²": "größe_m²", "__": "", "A": "a",
+    }
+    assert {n: snake_case(n) for n in names} == names
