@@ -3,72 +3,42 @@
 A window with an ``ORDER BY`` but no ``PARTITION BY`` (a global row number,
 rank, tile, lag, moving average or running total) makes Spark gather every
 row into a single task.  The functions here compute the same values in a
-distributed way:
-
-1. **Split points.**  For a few ranges, a bounded sample of the sort key
-   (about ``SAMPLES_PER_BUCKET`` rows per range) is collected once and its
-   split points are frozen into the plan as literals, so every branch of the
-   plan, and every re-run of a lost task, assigns a row to the same range
-   (a binary search written as nested ``CASE WHEN`` over struct comparisons).
-   For many ranges, ``repartitionByRange`` samples and binary-searches the
-   split points inside the JVM, and the cut rows are written to the shared
-   checkpoint folder so that every later pass reads the same ranges.
-2. **Local window.**  The window runs within each bucket
-   (``PARTITION BY bucket``), which spreads the sort over ``B`` tasks.
-3. **Offsets.**  Per-bucket totals (``B`` rows) get an exclusive prefix sum,
-   and this table, whose size is bounded by ``MAX_BUCKETS``, is broadcast back
-   and added to the local values.
+distributed way, by one plan at every input size:
+
+1. **Cut.**  ``repartitionByRange`` deals the rows to ranges of the sort order,
+   each range is sorted, and the rows are written to the shared checkpoint
+   folder with their range and their position in it.  Every later pass, and
+   every re-run of a lost task, reads that same cut and sorts nothing again.
+   There are as many ranges as ``spark.sql.shuffle.partitions``, the setting
+   that sizes every other sort, unless the caller names a number.
+2. **Local values.**  Sums and look-backs run within each range.
+3. **Offsets.**  The totals of the earlier ranges, one row per range, are
+   broadcast and added to the local values.
 
 Rows and tiles need a total order: callers add a unique tie-breaker to the
-sort key, so rows that tie on the leading keys are still spread over buckets.
+sort key, so rows that tie on the leading keys are still spread over ranges.
 Ranks and ``RANGE`` running totals must keep equal keys together; they are
 computed on the *distinct* keys first (one row per key after a map-side
 combine, so a key that holds a third of all rows costs one row), then joined
 back.
 
 Lag and moving averages look a fixed number of rows back.  For the first rows
-of a bucket those rows live in an earlier bucket; the last ``K`` rows of every
-bucket (at most ``K * B`` rows) form a small table that is broadcast and looked
-up by global position.
+of a range those rows lie in an earlier one; the last ``K`` rows of every
+range form a small table that is broadcast and looked up by global position.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    BooleanType,
-    ByteType,
-    DataType,
-    DateType,
-    DecimalType,
-    DoubleType,
-    FloatType,
-    IntegerType,
-    LongType,
-    NumericType,
-    ShortType,
-    StringType,
-    StructType,
-    TimestampNTZType,
-)
+from pyspark.sql.types import NumericType, StructType
 from pyspark.sql.window import Window
 
 from quarry.session import materialize
 
-# Target rows per bucket, the cap on buckets (which bounds the broadcast
-# offset table), the most buckets cut by literal split points, and the sample
-# size per bucket for those.
-ROWS_PER_BUCKET = 2_000_000
-MIN_ROWS_PER_BUCKET = 100_000
-MAX_BUCKETS = 4096
-LITERAL_BUCKETS = 32
-SAMPLES_PER_BUCKET = 40
-
 BUCKET = "__bucket"
 KEY = "__sort_key"
 LOCAL = "__local"
@@ -127,146 +97,45 @@ def _literal_struct(values: tuple, key_type: StructType) -> Column:
     )
 
 
-def _sql_literal(value, dtype: DataType) -> str:
-    """A SQL literal of exactly ``dtype`` (text goes through hex, so any content is safe)."""
-    t = dtype.simpleString()
-    if value is None:
-        return f"CAST(NULL AS {t})"
-    if isinstance(dtype, BooleanType):
-        return "true" if value else "false"
-    if isinstance(dtype, StringType):
-        return f"CAST(unhex('{value.encode('utf-8').hex()}') AS STRING)"
-    if isinstance(dtype, (DecimalType, ByteType, ShortType, IntegerType, LongType)):
-        return f"CAST('{value}' AS {t})"
-    if isinstance(dtype, (FloatType, DoubleType)):
-        f = float(value)
-        text = "NaN" if math.isnan(f) else ("Infinity" if f > 0 else "-Infinity") if math.isinf(f) else repr(f)
-        return f"CAST('{text}' AS {t})"
-    if isinstance(dtype, DateType):
-        return f"DATE'{value.isoformat()}'"
-    if isinstance(dtype, TimestampNTZType):
-        return f"TIMESTAMP_NTZ'{value.isoformat(sep=' ')}'"
-    raise TypeError(f"no literal split points for {t}")
-
-
-def _literal_splits_supported(key_type: StructType) -> bool:
-    allowed = (
-        BooleanType, StringType, DecimalType, ByteType, ShortType, IntegerType, LongType,
-        FloatType, DoubleType, DateType, TimestampNTZType,
+def _cut(df: DataFrame, order: Sequence[Order], ranges: int | None = None) -> DataFrame:
+    """``df`` cut into sorted ranges of ``order`` and stored, with each row's range and
+    its 0-based position there."""
+    wanted = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keys = sort_columns(order)
+    # The id holds the partition in its upper 31 bits and the row's place there in the lower 33.
+    placed = (
+        df.repartitionByRange(wanted, *keys)
+        .sortWithinPartitions(*keys)
+        .withColumn("__place", F.monotonically_increasing_id())
     )
-    return all(isinstance(f.dataType, allowed) for f in key_type.fields)
-
-
-def _search_sql(bounds: list[str], lo: int, hi: int) -> str:
-    """Bucket of the sort key among buckets ``lo..hi``; bucket j starts at bounds[j-1]."""
-    if lo == hi:
-        return str(lo)
-    mid = (lo + hi + 1) // 2
     return (
-        f"CASE WHEN {KEY} < {bounds[mid - 1]} THEN {_search_sql(bounds, lo, mid - 1)} "
-        f"ELSE {_search_sql(bounds, mid, hi)} END"
+        materialize(placed)
+        .withColumn(BUCKET, F.shiftright("__place", 33))
+        .withColumn(LOCAL, F.col("__place").bitwiseAND(F.lit((1 << 33) - 1)))
+        .drop("__place")
     )
 
 
-@dataclass(frozen=True)
-class Bucketing:
-    """How rows are cut into ranges of the sort order.
-
-    ``bucket_sql`` holds the frozen split points as a SQL expression over the
-    comparable sort key; without it (many ranges) Spark's range partitioner
-    cuts the rows and the cut is materialised.
-    """
-
-    order: tuple[Order, ...]
-    buckets: int
-    rows: int
-    bucket_sql: str | None = None
-
-
-def plan_buckets(
-    df: DataFrame,
-    order: Sequence[Order],
-    *,
-    rows_per_bucket: int | None = None,
-    max_buckets: int | None = None,
-    seed: int = 29,
-) -> Bucketing:
-    """Count the rows and decide how to cut them into ranges.
-
-    Up to ``LITERAL_BUCKETS`` ranges, a sample of the sort key (about
-    ``SAMPLES_PER_BUCKET`` keys per range) is collected and its split points are
-    frozen into the plan.  Beyond that, ``repartitionByRange`` samples and
-    binary-searches the split points inside the JVM (see ``_bucketed``).
-    """
-    max_buckets = max_buckets or MAX_BUCKETS
-    order = tuple(order)
-    n = df.count()
-    if rows_per_bucket:
-        wanted = math.ceil(n / rows_per_bucket)
-    else:
-        # Enough ranges to keep every task slot busy once the input is large,
-        # and never more than ROWS_PER_BUCKET rows in one range.
-        slots = 2 * df.sparkSession.sparkContext.defaultParallelism
-        wanted = max(math.ceil(n / ROWS_PER_BUCKET), min(slots, n // MIN_ROWS_PER_BUCKET))
-    wanted = max(1, min(max_buckets, wanted))
-    if wanted == 1:
-        return Bucketing(order, 1, n)
-    keyed = df.select(_comparable_key(df, order).alias(KEY))
-    key_type = keyed.schema[KEY].dataType
-    if wanted > LITERAL_BUCKETS or not _literal_splits_supported(key_type):
-        return Bucketing(order, wanted, n)
-    fraction = min(1.0, SAMPLES_PER_BUCKET * wanted / max(n, 1))
-    sample = sorted(tuple(r[0]) for r in keyed.sample(fraction=fraction, seed=seed).collect())
-    splits: list[tuple] = []
-    for i in range(1, wanted):
-        if not sample:
-            break
-        candidate = sample[i * len(sample) // wanted]
-        if not splits or candidate > splits[-1]:
-            splits.append(candidate)
-    if not splits:
-        return Bucketing(order, 1, n)
-    bounds = [
-        "named_struct("
-        + ", ".join(
-            f"'{f.name}', {_sql_literal(v, f.dataType)}" for v, f in zip(split, key_type.fields)
-        )
-        + ")"
-        for split in splits
-    ]
-    return Bucketing(order, len(splits) + 1, n, _search_sql(bounds, 0, len(splits)))
-
-
-def _bucketed(df: DataFrame, b: Bucketing) -> DataFrame:
-    """``df`` with the bucket number of every row in column ``__bucket``."""
-    if b.buckets == 1:
-        return df.withColumn(BUCKET, F.lit(0))
-    if b.bucket_sql is not None:
-        keyed = df.withColumn(KEY, _comparable_key(df, b.order))
-        return keyed.withColumn(BUCKET, F.expr(b.bucket_sql)).drop(KEY)
-    # The range partitioner draws its split points when the shuffle runs; the
-    # cut is written out so that every later pass sees the same ranges.
-    ranged = df.repartitionByRange(b.buckets, *sort_columns(b.order))
-    return materialize(ranged.withColumn(BUCKET, F.spark_partition_id()))
-
+def _offsets(cut: DataFrame, sums: dict[str, Column], how: str = "sum") -> DataFrame:
+    """Per range: its row count, the rows before it and, for every weight, the total (or
+    maximum) of all earlier ranges.
 
-def _offsets(bucketed: DataFrame, sums: dict[str, Column], how: str = "sum") -> DataFrame:
-    """Per bucket: its row count and, for every weight, the total (or maximum) of
-    all earlier buckets.
-
-    At most ``MAX_BUCKETS`` rows; the prefix over them runs in one small task.
+    One row per range; the prefix over them runs in one small task.
     """
-    totals = bucketed.groupBy(BUCKET).agg(
+    totals = cut.groupBy(BUCKET).agg(
         F.count(F.lit(1)).alias(BUCKET_ROWS), *[w.alias(f"__t_{n}") for n, w in sums.items()]
     )
     before = Window.orderBy(BUCKET).rowsBetween(Window.unboundedPreceding, -1)
+    rows_before = F.coalesce(F.sum(BUCKET_ROWS).over(before), F.lit(0)).alias("__rows_before")
     if how == "sum":
-        prefix = [
-            F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in sums
-        ]
+        prefix = [F.coalesce(F.sum(f"__t_{n}").over(before), F.lit(0)).alias(f"__o_{n}") for n in sums]
     else:
         prefix = [F.max(f"__t_{n}").over(before).alias(f"__o_{n}") for n in sums]
-    return totals.select(BUCKET, BUCKET_ROWS, *prefix)
+    return totals.select(BUCKET, BUCKET_ROWS, rows_before, *prefix)
+
+
+def _in_range() -> Window:
+    return Window.partitionBy(BUCKET).orderBy(LOCAL)
 
 
 def with_prefix_sums(
@@ -276,70 +145,55 @@ def with_prefix_sums(
     *,
     inclusive: bool = False,
     how: str = "sum",
-    bucketing: Bucketing | None = None,
-    **bucket_options,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Add, for every weight, its sum (or, with ``how="max"``, its maximum) over
     the rows before this one in ``order``.
 
     ``inclusive`` also counts the row itself.  The order must be total for the
-    result to be deterministic.  Also adds ``__local`` (0-based position in the
-    bucket), ``__bucket`` and ``__bucket_rows``.
+    result to be deterministic.
     """
     if how not in ("sum", "max"):
         raise ValueError(f"how must be 'sum' or 'max': {how}")
-    b = bucketing or plan_buckets(df, order, **bucket_options)
-    bucketed = _bucketed(df, b)
-    for name, weight in weights.items():
-        bucketed = bucketed.withColumn(f"__w_{name}", weight)
-    w = Window.partitionBy(BUCKET).orderBy(*sort_columns(order))
-    frame = w.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    local = bucketed.withColumn(LOCAL, F.row_number().over(w) - 1)
-    for name in weights:
-        if how == "sum":
-            value = F.coalesce(F.sum(f"__w_{name}").over(frame), F.lit(0))
-        else:
-            value = F.max(f"__w_{name}").over(frame)
-        local = local.withColumn(f"__l_{name}", value)
-    if b.buckets == 1:
-        # Everything fits one range: no earlier ranges, nothing to add.
-        out = local.withColumn(BUCKET_ROWS, F.lit(b.rows))
-        for name in weights:
-            out = out.withColumn(name, F.col(f"__l_{name}"))
-        return out.drop(*[c for n in weights for c in (f"__w_{n}", f"__l_{n}")])
+    cut = _cut(df.withColumns({f"__w_{n}": w for n, w in weights.items()}), order, ranges)
+    frame = _in_range().rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     agg = F.sum if how == "sum" else F.max
-    offsets = _offsets(bucketed, {n: agg(f"__w_{n}") for n in weights}, how)
-    # Broadcast: one row per bucket, at most MAX_BUCKETS rows.
-    out = local.join(F.broadcast(offsets), BUCKET)
+    local = cut.withColumns({f"__l_{n}": agg(f"__w_{n}").over(frame) for n in weights})
+    out = local.join(F.broadcast(_offsets(cut, {n: agg(f"__w_{n}") for n in weights}, how)), BUCKET)
     for name in weights:
         left, right = F.col(f"__l_{name}"), F.col(f"__o_{name}")
-        out = out.withColumn(name, left + right if how == "sum" else F.greatest(left, right))
-    return out.drop(*[c for n in weights for c in (f"__w_{n}", f"__l_{n}", f"__o_{n}")])
+        value = F.coalesce(left, F.lit(0)) + right if how == "sum" else F.greatest(left, right)
+        out = out.withColumn(name, value)
+    return _drop_helpers(out.drop(*[f"__{part}_{n}" for n in weights for part in "wlo"]))
+
+
+def _with_positions(df: DataFrame, order: Sequence[Order], ranges: int | None = None) -> DataFrame:
+    """``df`` cut into ranges, with the 0-based position of every row in the whole table."""
+    cut = _cut(df, order, ranges)
+    return cut.join(F.broadcast(_offsets(cut, {})), BUCKET).withColumn(POS, F.col("__rows_before") + F.col(LOCAL))
 
 
 def _drop_helpers(df: DataFrame) -> DataFrame:
-    return df.drop(BUCKET, LOCAL, BUCKET_ROWS, POS, KEY)
+    return df.drop(BUCKET, LOCAL, BUCKET_ROWS, POS, "__rows_before")
 
 
 def global_row_number(
-    df: DataFrame, order: Sequence[Order], name: str = "row_number", **bucket_options
+    df: DataFrame, order: Sequence[Order], name: str = "row_number", ranges: int | None = None
 ) -> DataFrame:
     """1-based position of each row in ``order`` (which must be total)."""
-    out = with_prefix_sums(df, order, {POS: F.lit(1)}, **bucket_options)
-    return _drop_helpers(out.withColumn(name, F.col(POS) + 1))
+    return _drop_helpers(_with_positions(df, order, ranges).withColumn(name, F.col(POS) + 1))
 
 
 def global_ntile(
-    df: DataFrame, order: Sequence[Order], tiles: int, name: str = "ntile", **bucket_options
+    df: DataFrame, order: Sequence[Order], tiles: int, name: str = "ntile", ranges: int | None = None
 ) -> DataFrame:
     """Equal-count tiles 1..``tiles`` over the whole table.
 
     With ``n`` rows, ``q, r = divmod(n, tiles)``: the first ``r`` tiles hold
     ``q + 1`` rows and the others ``q``, as SQL's ``NTILE`` does.
     """
-    b = plan_buckets(df, order, **bucket_options)
-    out = with_prefix_sums(df, order, {POS: F.lit(1)}, bucketing=b)
-    q, r = divmod(b.rows, tiles)
+    out = _with_positions(df, order, ranges)
+    q, r = divmod(out.count(), tiles)
     pos = F.col(POS)
     if q == 0:
         tile = pos + 1
@@ -367,7 +221,7 @@ def global_rank(
     name: str = "rank",
     *,
     dense: bool = False,
-    **bucket_options,
+    ranges: int | None = None,
 ) -> DataFrame:
     """SQL ``RANK`` (or ``DENSE_RANK``) over the whole table; ties share a rank.
 
@@ -378,7 +232,7 @@ def global_rank(
     # Written once: counting, sampling and ranking all read the distinct keys.
     distinct = materialize(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__ties")))
     weight = F.lit(1) if dense else F.col("__ties")
-    ranked = with_prefix_sums(distinct, order, {"__before": weight}, **bucket_options)
+    ranked = with_prefix_sums(distinct, order, {"__before": weight}, ranges=ranges)
     ranked = ranked.select(*keys, (F.col("__before") + 1).alias(name))
     return _join_on_keys(df, ranked, keys)
 
@@ -388,7 +242,7 @@ def global_running_total(
     order: Sequence[Order],
     value: str,
     name: str = "running_total",
-    **bucket_options,
+    ranges: int | None = None,
 ) -> DataFrame:
     """SQL ``SUM(value) OVER (ORDER BY keys)`` with the default RANGE frame.
 
@@ -406,29 +260,22 @@ def global_running_total(
         order,
         {"__run": F.col("__key_sum"), "__values": F.col("__key_values")},
         inclusive=True,
-        **bucket_options,
+        ranges=ranges,
     )
     # As in SQL, the total stays NULL until a non-null value has been seen.
     totals = totals.select(*keys, F.when(F.col("__values") > 0, F.col("__run")).alias(name))
     return _join_on_keys(df, totals, keys)
 
 
-def _with_positions(
-    df: DataFrame, order: Sequence[Order], **bucket_options
-) -> tuple[DataFrame, int]:
-    b = plan_buckets(df, order, **bucket_options)
-    return with_prefix_sums(df, order, {POS: F.lit(1)}, bucketing=b), b.buckets
-
-
 def _tail_lookup(positioned: DataFrame, value: str, depth: int) -> DataFrame:
-    """The last ``depth`` rows of every bucket: (position, value); at most depth * B rows."""
+    """The last ``depth`` rows of every range: (position, value); no row is sorted again."""
     return positioned.filter(F.col(LOCAL) >= F.col(BUCKET_ROWS) - depth).select(
         F.col(POS).alias("__t_pos"), F.col(value).alias("__t_val")
     )
 
 
 def _earlier_value(positioned: DataFrame, tails: DataFrame, back: int, alias: str) -> DataFrame:
-    """Attach the value ``back`` rows earlier when that row lies in an earlier bucket."""
+    """Attach the value ``back`` rows earlier when that row lies in an earlier range."""
     t = tails.select(F.col("__t_pos").alias(f"{alias}_pos"), F.col("__t_val").alias(alias))
     joined = positioned.join(
         F.broadcast(t), F.col(POS) - back == F.col(f"{alias}_pos"), "left"
@@ -442,16 +289,12 @@ def global_lag(
     value: str,
     name: str = "lag",
     offset: int = 1,
-    **bucket_options,
+    ranges: int | None = None,
 ) -> DataFrame:
     """SQL ``LAG(value, offset) OVER (ORDER BY ...)`` over the whole table."""
-    positioned, buckets = _with_positions(df, order, **bucket_options)
-    w = Window.partitionBy(BUCKET).orderBy(*sort_columns(order))
-    out = positioned.withColumn("__in_bucket", F.lag(value, offset).over(w))
-    if buckets > 1:
-        out = _earlier_value(out, _tail_lookup(positioned, value, offset), offset, "__from_before")
-    else:
-        out = out.withColumn("__from_before", F.lit(None).cast(df.schema[value].dataType))
+    positioned = _with_positions(df, order, ranges)
+    out = positioned.withColumn("__in_bucket", F.lag(value, offset).over(_in_range()))
+    out = _earlier_value(out, _tail_lookup(positioned, value, offset), offset, "__from_before")
     out = out.withColumn(
         name,
         F.when(F.col(LOCAL) >= offset, F.col("__in_bucket")).otherwise(F.col("__from_before")),
@@ -465,7 +308,7 @@ def global_moving_average(
     value: str,
     name: str = "moving_average",
     rows: int = 3,
-    **bucket_options,
+    ranges: int | None = None,
 ) -> DataFrame:
     """Mean of the non-null values of this row and up to ``rows - 1`` rows before it.
 
@@ -473,12 +316,12 @@ def global_moving_average(
     CURRENT ROW)``; returned as double.
     """
     depth = rows - 1
-    positioned, buckets = _with_positions(df, order, **bucket_options)
-    w = Window.partitionBy(BUCKET).orderBy(*sort_columns(order)).rowsBetween(-depth, 0)
+    positioned = _with_positions(df, order, ranges)
+    w = _in_range().rowsBetween(-depth, 0)
     out = positioned.withColumn("__s", F.sum(value).over(w)).withColumn(
         "__c", F.count(value).over(w)
     )
-    if depth > 0 and buckets > 1:
+    if depth > 0:
         tails = _tail_lookup(positioned, value, depth)
         total = F.coalesce(F.col("__s"), F.lit(0))
         count = F.col("__c")

@@ -46,14 +46,14 @@ def exact_quantiles(
     df: DataFrame,
     columns: Sequence[str],
     fractions: Sequence[float],
-    **bucket_options,
+    **range_options,
 ) -> dict[str, list[float | None]]:
     """Exact, linearly interpolated quantiles of several numeric columns at once.
 
     Returns ``{column: [quantile per fraction]}``; a column without values
     gives ``None`` for every fraction.
     """
-    # Written once: the totals, the bucketing passes and the lookup all read it.
+    # Written once: the totals and the cut into ranges both read it.
     counts = materialize(
         _long_values(df, columns)
         .groupBy("column", "value")
@@ -76,7 +76,7 @@ def exact_quantiles(
     if not totals:
         return {c: [None] * len(fractions) for c in columns}
     ranked = with_prefix_sums(
-        counts, [asc("column"), asc("value")], {"__before": F.col("__count")}, **bucket_options
+        counts, [asc("column"), asc("value")], {"__before": F.col("__count")}, **range_options
     )
     conditions = None
     for c, ranks in wanted.items():
@@ -104,8 +104,8 @@ def exact_quantiles(
     return out
 
 
-def exact_median(df: DataFrame, column: str, **bucket_options) -> float | None:
-    return exact_quantiles(df, [column], [0.5], **bucket_options)[column][0]
+def exact_median(df: DataFrame, column: str, **range_options) -> float | None:
+    return exact_quantiles(df, [column], [0.5], **range_options)[column][0]
 
 
 def mode_value(df: DataFrame, column: str):

@@ -294,7 +294,7 @@ def handle_missing_values(
 
 
 def remove_outliers_iqr(
-    df: DataFrame, columns: Sequence[str] | None = None, factor: float = 1.5, **bucket_options
+    df: DataFrame, columns: Sequence[str] | None = None, factor: float = 1.5, **range_options
 ) -> DataFrame:
     """Keep rows within ``[Q1 - f*IQR, Q3 + f*IQR]``, one column after another.
 
@@ -311,7 +311,7 @@ def remove_outliers_iqr(
         ]
     current = df
     for c in columns:
-        q1, q3 = exact_quantiles(current, [c], [0.25, 0.75], **bucket_options)[c]
+        q1, q3 = exact_quantiles(current, [c], [0.25, 0.75], **range_options)[c]
         value = F.col(f"`{c}`").cast("double")
         if q1 is None:
             current = current.filter(F.lit(False))
@@ -354,7 +354,7 @@ def clean_table(
     clean_outliers: bool = False,
     outlier_cols: Sequence[str] | None = None,
     audit: CleaningAudit | None = None,
-    **bucket_options,
+    **range_options,
 ) -> DataFrame:
     """Names, types, duplicates, missing values and (optionally) outliers, in that order.
 
@@ -384,7 +384,7 @@ def clean_table(
     out = filled
     if clean_outliers:
         cols = [snake_case(c) for c in outlier_cols] if outlier_cols else None
-        out = remove_outliers_iqr(filled, cols, 1.5, **bucket_options)
+        out = remove_outliers_iqr(filled, cols, 1.5, **range_options)
         if audit:
             audit.record("remove_outliers_iqr", out)
     return out.drop(*_HIDDEN)

@@ -308,7 +308,7 @@ def customer_loss_attribution(star: RetailStar) -> DataFrame:
     )
 
 
-def customer_loss_rank(star: RetailStar, **bucket_options) -> DataFrame:
+def customer_loss_rank(star: RetailStar, **range_options) -> DataFrame:
     """Unprofitable customers ranked by profit ascending; equal profits share a rank.
 
     The rank is computed over the whole set without a single-partition window
@@ -320,7 +320,7 @@ def customer_loss_rank(star: RetailStar, **bucket_options) -> DataFrame:
         .filter(F.col("profit") < 0)
         .select("customer_id", "customer_name", "revenue", "profit")
     )
-    ranked = global_rank(losers, [asc("profit")], "loss_rank", **bucket_options)
+    ranked = global_rank(losers, [asc("profit")], "loss_rank", **range_options)
     return ranked.select(
         "customer_id", "customer_name", "revenue", "profit", F.col("loss_rank").cast("int")
     ).orderBy("loss_rank", "customer_id")

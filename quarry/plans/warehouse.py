@@ -178,7 +178,7 @@ def _attach_product_key(lines: DataFrame, products: DataFrame) -> DataFrame:
     return lines.join(renamed, cond).drop(*[f"__p_{a}" for a in PRODUCT_ATTRIBUTES])
 
 
-def normalize_sales_star(loaded: DataFrame, **bucket_options) -> RetailStar:
+def normalize_sales_star(loaded: DataFrame, **range_options) -> RetailStar:
     """Split loaded staging rows into the four star tables.
 
     Identical repeated rows count once.  Products are the distinct
@@ -192,7 +192,7 @@ def normalize_sales_star(loaded: DataFrame, **bucket_options) -> RetailStar:
         rows.select(*PRODUCT_ATTRIBUTES).distinct(),
         [asc(a) for a in PRODUCT_ATTRIBUTES],
         "product_key",
-        **bucket_options,
+        **range_options,
     ).select(F.col("product_key").cast("bigint"), *PRODUCT_ATTRIBUTES)
     customers = _latest_attributes(rows, "customer_id", CUSTOMER_ATTRIBUTES)
     orders = _latest_attributes(rows, "order_id", ORDER_ATTRIBUTES)
@@ -217,19 +217,19 @@ def write_star(star: RetailStar, folder: str) -> dict[str, int]:
 
 
 def assign_keys(
-    df: DataFrame, order_by: Sequence[str], name: str = "key", start: int = 1, **bucket_options
+    df: DataFrame, order_by: Sequence[str], name: str = "key", start: int = 1, **range_options
 ) -> DataFrame:
     """Surrogate keys ``start, start+1, ...`` in ``order_by`` order (a distributed row number)."""
-    numbered = global_row_number(df, [asc(c) for c in order_by], "__n", **bucket_options)
+    numbered = global_row_number(df, [asc(c) for c in order_by], "__n", **range_options)
     return numbered.withColumn(name, (F.col("__n") + (start - 1)).cast("bigint")).drop("__n")
 
 
 def continue_keys(
-    existing: DataFrame, new_rows: DataFrame, key: str, order_by: Sequence[str], **bucket_options
+    existing: DataFrame, new_rows: DataFrame, key: str, order_by: Sequence[str], **range_options
 ) -> DataFrame:
     """Number ``new_rows`` after the largest ``key`` of ``existing`` (1 if empty)."""
     top = existing.agg(F.coalesce(F.max(key), F.lit(0))).scalar()
-    numbered = global_row_number(new_rows, [asc(c) for c in order_by], "__n", **bucket_options)
+    numbered = global_row_number(new_rows, [asc(c) for c in order_by], "__n", **range_options)
     return numbered.withColumn(key, (top + F.col("__n")).cast("bigint")).drop("__n")
 
 
@@ -248,7 +248,7 @@ def migrate_tables(
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, target_rows bigint")
 
 
-def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **bucket_options) -> RetailStar:
+def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **range_options) -> RetailStar:
     """Upsert loaded staging rows into an existing star.
 
     * Products equal on all four attributes keep the warehouse key; other
@@ -269,7 +269,7 @@ def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **bucket_option
     new_products = staged_products.join(known, cond, "left_anti")
     max_key = star.products.agg(F.coalesce(F.max("product_key"), F.lit(0))).scalar()
     numbered = global_row_number(
-        new_products, [asc(a) for a in PRODUCT_ATTRIBUTES], "__n", **bucket_options
+        new_products, [asc(a) for a in PRODUCT_ATTRIBUTES], "__n", **range_options
     )
     added = numbered.select(
         (max_key + F.col("__n")).cast("bigint").alias("product_key"), *PRODUCT_ATTRIBUTES

@@ -65,7 +65,7 @@ DAILY_SCHEMA = "order_date date, revenue decimal(25,4), lines bigint"
 STATE_SCHEMA = "latest_order_date date, late_rows bigint"
 
 
-def keep_on_time(rows: DataFrame, carried_latest, late_days: int = LATE_DAYS, **bucket_options) -> DataFrame:
+def keep_on_time(rows: DataFrame, carried_latest, late_days: int = LATE_DAYS, **range_options) -> DataFrame:
     """Flag rows whose order date is more than ``late_days`` before the latest
     order date of all rows with a smaller ``row_id``.
 
@@ -74,12 +74,12 @@ def keep_on_time(rows: DataFrame, carried_latest, late_days: int = LATE_DAYS, **
     carried over from earlier batches.
     """
     before = with_prefix_sums(
-        rows, [asc("row_id")], {"__latest_before": F.col("order_date")}, how="max", **bucket_options
+        rows, [asc("row_id")], {"__latest_before": F.col("order_date")}, how="max", **range_options
     )
     latest = F.greatest(F.col("__latest_before"), F.lit(carried_latest).cast("date"))
     late = latest.isNotNull() & (F.col("order_date") < F.date_sub(latest, late_days))
     return before.withColumn("late", late).drop(
-        "__latest_before", "__bucket", "__local", "__bucket_rows"
+        "__latest_before"
     )
 
 
@@ -89,7 +89,7 @@ def run_daily_revenue(
     checkpoint: str,
     available_now: bool = True,
     late_days: int = LATE_DAYS,
-    **bucket_options,
+    **range_options,
 ):
     """Keep daily revenue and line counts across batches, leaving out late rows.
 
@@ -125,7 +125,7 @@ def run_daily_revenue(
             state = read_version(spark, state_dir, previous).first()
             carried, late_total = state["latest_order_date"], state["late_rows"]
             daily = read_version(spark, daily_dir, previous)
-        judged = keep_on_time(rows, carried, late_days, **bucket_options)
+        judged = keep_on_time(rows, carried, late_days, **range_options)
         summary = judged.agg(
             F.max("order_date").alias("latest"), F.count_if(F.col("late")).alias("late")
         ).first()

@@ -155,13 +155,13 @@ def test_remove_outliers_iqr(spark, request, folder):
     )
 
 
-@pytest.mark.parametrize("rows_per_bucket", [None, 7])
-def test_exact_quantiles_match_numpy(spark, rows_per_bucket):
+@pytest.mark.parametrize("ranges", [None, 23])
+def test_exact_quantiles_match_numpy(spark, ranges):
     # Made-up values with heavy repeats and nulls.
     values = [1, 2, 2, 2, 3, 10, None, 7, 7, 7, 7, 7, 100, -5, 0, 0, 2.5]
     rows = [(None if v is None else float(v), float((v or 0) * 2)) for v in values]
     df = spark.createDataFrame(rows, "a double, b double")
-    opts = {"rows_per_bucket": rows_per_bucket} if rows_per_bucket else {}
+    opts = {"ranges": ranges} if ranges else {}
     got = exact_quantiles(df, ["a", "b"], [0, 0.1, 0.25, 0.5, 0.75, 0.9, 1], **opts)
     for c in ("a", "b"):
         col = [r[c] for r in df.collect() if r[c] is not None]

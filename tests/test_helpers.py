@@ -86,7 +86,7 @@ def test_assign_and_continue_keys(spark, sf001):
     products = read_table(spark, sf001, "store_products")
     keyed = warehouse.assign_keys(
         products.select("product_id", "product_name"), ["product_id", "product_name"],
-        rows_per_bucket=17,
+        ranges=12,
     )
     keys = sorted(r.key for r in keyed.collect())
     assert keys == list(range(1, products.count() + 1))

@@ -33,10 +33,10 @@ SETTINGS = settings(
 
 
 @SETTINGS
-@given(rows=ROWS, per_bucket=st.sampled_from([1, 3, 7, 1000]))
-def test_row_number_rank_and_tiles(spark, rows, per_bucket):
+@given(rows=ROWS, ranges=st.sampled_from([1, 3, 17, 120]))
+def test_row_number_rank_and_tiles(spark, rows, ranges):
     df = _frame(spark, rows)
-    opts = {"rows_per_bucket": per_bucket}
+    opts = {"ranges": ranges}
     total = [o.desc("v"), o.asc("k"), o.asc("id")]
     w_total = Window.orderBy(F.col("v").desc_nulls_last(), "k", "id")
     w_key = Window.orderBy(F.col("v").desc_nulls_last())
@@ -56,10 +56,10 @@ def test_row_number_rank_and_tiles(spark, rows, per_bucket):
 
 
 @SETTINGS
-@given(rows=ROWS, per_bucket=st.sampled_from([1, 2, 5, 1000]))
-def test_lag_moving_average_and_running_total(spark, rows, per_bucket):
+@given(rows=ROWS, ranges=st.sampled_from([1, 3, 25, 120]))
+def test_lag_moving_average_and_running_total(spark, rows, ranges):
     df = _frame(spark, rows)
-    opts = {"rows_per_bucket": per_bucket}
+    opts = {"ranges": ranges}
     order = [o.asc("k"), o.asc("id")]
     w = Window.orderBy("k", "id")
     expected = df.select(
@@ -87,7 +87,7 @@ def test_prefix_max(spark):
     # Made-up values for a running maximum with gaps.
     data = [(i, None if i % 7 == 0 else (i * 37) % 50) for i in range(200)]
     df = spark.createDataFrame(data, "id long, x long")
-    got = o.with_prefix_sums(df, [o.asc("id")], {"m": F.col("x")}, how="max", rows_per_bucket=9)
+    got = o.with_prefix_sums(df, [o.asc("id")], {"m": F.col("x")}, how="max", ranges=23)
     latest, expected = None, {}
     for i, x in data:
         expected[i] = latest

@@ -51,13 +51,17 @@ def test_items_are_aggregated_before_the_product_join(spark, sf001):
     assert "Aggregate [product_key" in plan[join:]
 
 
-@pytest.mark.parametrize("per_bucket", [500, 50])
-def test_whole_table_windows_are_split(spark, sf001, per_bucket):
-    """11 ranges use literal split points, 109 ranges the range partitioner;
-    either way the row-number window is partitioned by range."""
-    m = load_marketplace(spark, sf001)
-    order = [o.desc("payment_value"), o.asc("order_id"), o.asc("payment_sequential")]
-    df = o.global_row_number(m.payments, order, "rn", rows_per_bucket=per_bucket)
+def _operators(df):
+    """The operators of a plan from the top, without their arguments."""
     plan = df._jdf.queryExecution().optimizedPlan().toString()
-    assert "windowspecdefinition(__bucket" in plan
-    assert "windowspecdefinition(payment_value" not in plan
+    return [line.lstrip(" :+-").split(" ")[0] for line in plan.splitlines()]
+
+
+@pytest.mark.parametrize("window", [o.global_row_number, lambda df, order: o.global_lag(df, order, "payment_value")])
+def test_whole_table_windows_have_one_plan_at_every_size(spark, sf001, window):
+    """Ten rows are cut into ranges as a whole table is, and no window sorts all rows in one task."""
+    payments = load_marketplace(spark, sf001).payments
+    order = [o.desc("payment_value"), o.asc("order_id"), o.asc("payment_sequential")]
+    large, small = window(payments, order), window(payments.limit(10), order)
+    assert _operators(large) == _operators(small)
+    assert "windowspecdefinition(payment_value" not in large._jdf.queryExecution().optimizedPlan().toString()

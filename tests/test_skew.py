@@ -29,8 +29,8 @@ def test_first_row_per_hot_key(spark):
 
 def test_rank_and_running_total_with_hot_values(spark):
     df, pdf = _skewed(spark)
-    ranked = o.global_rank(df, [o.asc("score")], "rk", rows_per_bucket=2)
-    totals = o.global_running_total(ranked, [o.asc("key")], "amount", "run", rows_per_bucket=20)
+    ranked = o.global_rank(df, [o.asc("score")], "rk", ranges=5)
+    totals = o.global_running_total(ranked, [o.asc("key")], "amount", "run", ranges=11)
     got = totals.toPandas().set_index("id")
     expected_rank = pdf["score"].rank(method="min").astype(int)
     assert (got.loc[pdf["id"], "rk"].to_numpy() == expected_rank.to_numpy()).all()
@@ -42,7 +42,7 @@ def test_quantiles_and_mode_with_a_dominant_value(spark):
     df, pdf = _skewed(spark)
     heavy = df.withColumn("score", F.when(F.col("key") == "HOT", F.lit(2)).otherwise(F.col("score")))
     values = heavy.toPandas()["score"]
-    q = exact_quantiles(heavy, ["score"], [0.1, 0.5, 0.9], rows_per_bucket=1)["score"]
+    q = exact_quantiles(heavy, ["score"], [0.1, 0.5, 0.9], ranges=7)["score"]
     assert q == [float(values.quantile(p)) for p in (0.1, 0.5, 0.9)]
     assert mode_value(heavy, "score") == 2
 

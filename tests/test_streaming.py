@@ -78,11 +78,11 @@ def test_daily_revenue_is_independent_of_batches_and_restarts(spark, request, fo
     out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
     schema = spark.read.parquet(os.path.join(base, "store_staging_rows.parquet")).schema
     stream = parquet_stream(spark, src, schema, max_files_per_trigger=1)
-    run_daily_revenue(stream, out, ckpt, rows_per_bucket=50).awaitTermination()
+    run_daily_revenue(stream, out, ckpt, ranges=11).awaitTermination()
     for path, part in pending:
         pq.write_table(part, path)
     stream = parquet_stream(spark, src, schema, max_files_per_trigger=2)
-    run_daily_revenue(stream, out, ckpt, rows_per_bucket=50).awaitTermination()
+    run_daily_revenue(stream, out, ckpt, ranges=11).awaitTermination()
     got = {r.order_date: (r.revenue, r.lines) for r in read_daily_revenue(spark, out).collect()}
     assert got == expected
     assert read_late_rows(spark, out) >= 0

@@ -79,7 +79,7 @@ def test_staging_csv_round_trip(spark, sf001, scratch):
 def test_normalized_star_restores_rows(spark, request, folder):
     base = request.getfixturevalue(folder)
     loaded = warehouse.load_staging_rows(read_table(spark, base, "store_staging_rows")).loaded
-    star = warehouse.normalize_sales_star(loaded, rows_per_bucket=7)
+    star = warehouse.normalize_sales_star(loaded, ranges=16)
     distinct = loaded.dropDuplicates()
     assert star.items.count() == distinct.select("row_id").distinct().count()
     keys = [r.product_key for r in star.products.collect()]
@@ -114,7 +114,7 @@ def test_merge_upserts_lines_and_continues_keys(spark, request, folder):
     base = request.getfixturevalue(folder)
     star = load_retail_star(spark, base)
     loaded = warehouse.load_staging_rows(read_table(spark, base, "store_staging_rows")).loaded
-    merged = warehouse.merge_staging_into_star(star, loaded, rows_per_bucket=5)
+    merged = warehouse.merge_staging_into_star(star, loaded, ranges=16)
     items = merged.items
     ids = star.items.select("row_id").union(loaded.select("row_id")).distinct().count()
     assert items.count() == ids
@@ -130,7 +130,7 @@ def test_merge_upserts_lines_and_continues_keys(spark, request, folder):
     if multi == 0:
         assert check.count() == 0
     # Re-running on the merged star gives the same items.
-    again = warehouse.merge_staging_into_star(merged, loaded, rows_per_bucket=5).items
+    again = warehouse.merge_staging_into_star(merged, loaded, ranges=16).items
     assert again.exceptAll(items).count() == 0 and items.exceptAll(again).count() == 0
 
 
