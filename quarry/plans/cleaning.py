@@ -10,6 +10,7 @@ resulting numbers reach the Spark driver.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
@@ -24,6 +25,8 @@ from quarry.operators.quantiles import exact_quantiles, mode_value
 from quarry.session import materialize
 from quarry.sources.tables import STORED_FILE, STORED_INDEX, read_table, with_stored_order
 
+logger = logging.getLogger(__name__)
+
 # Name words that mark a column as a date or time.
 DATE_WORDS = ("date", "time", "timestamp", "created", "at")
 
@@ -333,16 +336,24 @@ class CleaningAudit:
     def record(self, step: str, df: DataFrame) -> None:
         self.steps.append((step, df.count(), len(_visible(df))))
 
+    def log(self, name: str) -> None:
+        for step, n, columns, removed in self.rows():
+            logger.info("%s, %s: %d rows, %d columns, %d rows removed", name, step, n, columns, removed or 0)
+
     def to_frame(self, spark: SparkSession) -> DataFrame:
+        return spark.createDataFrame(
+            self.rows(), "step string, row_count bigint, column_count int, rows_removed bigint"
+        )
+
+    def rows(self) -> list[tuple[str, int, int, int | None]]:
+        """Step, rows and columns after it, and the rows it removed."""
         rows = []
         previous = None
         for step, n, cols in self.steps:
             removed = None if previous is None else previous - n
             rows.append((step, n, cols, removed))
             previous = n
-        return spark.createDataFrame(
-            rows, "step string, row_count bigint, column_count int, rows_removed bigint"
-        )
+        return rows
 
 
 def clean_table(
@@ -431,7 +442,13 @@ def infer_column_types_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def remove_duplicates_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    return remove_duplicates(_bank(spark, base_dir), ["CustomerID"]).drop(*_HIDDEN)
+    """The first stored bank row of each customer id; logs how many rows were removed."""
+    audit, bank = CleaningAudit(), _bank(spark, base_dir)
+    audit.record("read", bank)
+    kept = materialize(remove_duplicates(bank, ["CustomerID"]).drop(*_HIDDEN))
+    audit.record("remove_duplicates", kept)
+    audit.log("bank accounts")
+    return kept
 
 
 def handle_missing_values_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -457,7 +474,10 @@ def clean_bank_accounts(spark: SparkSession, base_dir: str, audit: CleaningAudit
 
 def clean_bank_accounts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The bank file after names, types, duplicates by customer id, fills and outlier removal."""
-    return clean_bank_accounts(spark, base_dir)
+    audit = CleaningAudit()
+    cleaned = clean_bank_accounts(spark, base_dir, audit)
+    audit.log("bank accounts")
+    return cleaned
 
 
 def clean_bank_accounts_audit_job(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -11,14 +11,13 @@ from __future__ import annotations
 
 import datetime as dt
 import posixpath
-import time
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quarry.plans import retail
-from quarry.session import checkpoint_dir
+from quarry.session import new_folder
 from quarry.sources.tables import RetailStar, load_retail_star
 from quarry.sources.versions import latest_version, read_version, version_path, write_version
 
@@ -93,13 +92,16 @@ class DashboardCache:
 
     def __init__(self, spark: SparkSession, base_dir: str, folder: str, ttl: float = 300.0):
         self.spark, self.base_dir, self.folder, self.ttl = spark, base_dir, folder, ttl
-        self._refreshed: float | None = None
+
+    def age(self) -> float:
+        """Seconds since the newest complete refresh, whichever process made it."""
+        version = latest_version(self.spark, posixpath.join(self.folder, "_published"))
+        now = dt.datetime.now(dt.timezone.utc).timestamp()
+        return float("inf") if version is None else now - version / 1000
 
     def summary(self, force: bool = False) -> DataFrame:
-        stale = self._refreshed is None or time.monotonic() - self._refreshed >= self.ttl
-        if force or stale:
+        if force or self.age() >= self.ttl:
             refresh_reports(load_retail_star(self.spark, self.base_dir), self.folder)
-            self._refreshed = time.monotonic()
         return read_published_summary(self.spark, self.folder)
 
     def report(self, name: str, force: bool = False) -> DataFrame:
@@ -109,7 +111,4 @@ class DashboardCache:
 
 def refresh_dashboard_reports_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refresh and publish the twelve dashboard reports; one summary row per report."""
-    import uuid
-
-    folder = f"{checkpoint_dir(spark).rstrip('/')}/dashboard-{uuid.uuid4().hex}"
-    return refresh_reports(load_retail_star(spark, base_dir), folder)
+    return refresh_reports(load_retail_star(spark, base_dir), new_folder(spark, "dashboard"))

@@ -19,7 +19,9 @@ re-run after a failure starts from unchanged inputs.
 
 from __future__ import annotations
 
-import os
+import logging
+import time
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -31,10 +33,13 @@ from quarry.functions.money import double_to_decimal
 from quarry.functions.names import simple_name
 from quarry.functions.text import parse_money
 from quarry.operators.ordered import asc, global_row_number
-from quarry.session import materialize
-from quarry.sources.catalog import WriteOutcome, write_many
+from quarry.session import materialize, new_folder
+from quarry.sources.catalog import WriteOutcome, append_rows, read_target, write_many
 from quarry.sources.files import DEFAULT_NA_TOKENS, blank_tokens
 from quarry.sources.tables import RetailStar, load_retail_star, read_table
+from quarry.sources.versions import latest_version, read_version, subfolders, version_path, write_version
+
+logger = logging.getLogger(__name__)
 
 # Header of the raw staging export and the column each header becomes.
 STAGING_HEADERS = {
@@ -130,17 +135,35 @@ class LoadReport:
     quarantined: int
 
 
+def _append_once(rows: DataFrame, table_dir: str, load_id: str) -> int:
+    """Write a load's rows to the table unless a finished write of that load is there; their number."""
+    spark, path = rows.sparkSession, f"{table_dir.rstrip('/')}/{load_id}"
+    if latest_version(spark, path) is None:
+        rows.write.parquet(version_path(path, time.time_ns()))
+    return read_version(spark, path, latest_version(spark, path)).count()
+
+
 def append_staging(
-    staging: DataFrame, table_dir: str, quarantine_dir: str
+    staging: DataFrame, table_dir: str, quarantine_dir: str, load_id: str | None = None
 ) -> LoadReport:
-    """Load the export: append good rows to the staging table folder and bad ones
-    to the quarantine folder; report the three counts."""
-    result = load_staging_rows(staging)
-    result.loaded.write.mode("append").parquet(table_dir)
-    result.quarantine.write.mode("append").parquet(quarantine_dir)
-    loaded = result.loaded.sparkSession.read.parquet(table_dir).count()
-    quarantined = result.quarantine.sparkSession.read.parquet(quarantine_dir).count()
-    return LoadReport(staging.count(), loaded, quarantined)
+    """Load the export: good rows go to the staging table, bad ones to the quarantine.
+
+    A load stopped half-way is run again under the same ``load_id``: parts
+    that it had finished stay, unfinished ones are written anew and never
+    read, so no row is doubled or lost.  The report counts this load's rows.
+    """
+    result, load_id = load_staging_rows(staging), load_id or uuid.uuid4().hex
+    loaded = _append_once(result.loaded, table_dir, load_id)
+    quarantined = _append_once(result.quarantine, quarantine_dir, load_id)
+    report = LoadReport(staging.count(), loaded, quarantined)
+    logger.info("staging load %s: %s", load_id, report)
+    return report
+
+
+def read_loads(spark: SparkSession, table_dir: str) -> DataFrame:
+    """All rows that finished loads have appended to a staging or quarantine table."""
+    loads = [(path, latest_version(spark, path)) for path in subfolders(spark, table_dir)]
+    return spark.read.parquet(*[version_path(path, v) for path, v in loads if v is not None])
 
 
 def _items_from_rows(rows: DataFrame) -> DataFrame:
@@ -154,7 +177,7 @@ def _items_from_rows(rows: DataFrame) -> DataFrame:
 def _latest_attributes(rows: DataFrame, key: str, attributes) -> DataFrame:
     """Per key, the attributes of its row with the largest row_id (map-side combined)."""
     return rows.groupBy(key).agg(
-        F.max_by(F.struct(*attributes), F.col("row_id")).alias("__a")
+        F.max(F.struct("row_id", *attributes)).alias("__a")
     ).select(key, *[F.col(f"__a.{a}").alias(a) for a in attributes])
 
 
@@ -187,33 +210,51 @@ def normalize_sales_star(loaded: DataFrame, **range_options) -> RetailStar:
     Customers and orders take the attributes of their row with the largest
     ``row_id``.
     """
-    rows = loaded.dropDuplicates()
     products = global_row_number(
-        rows.select(*PRODUCT_ATTRIBUTES).distinct(),
+        loaded.select(*PRODUCT_ATTRIBUTES).distinct(),
         [asc(a) for a in PRODUCT_ATTRIBUTES],
         "product_key",
         **range_options,
     ).select(F.col("product_key").cast("bigint"), *PRODUCT_ATTRIBUTES)
-    customers = _latest_attributes(rows, "customer_id", CUSTOMER_ATTRIBUTES)
-    orders = _latest_attributes(rows, "order_id", ORDER_ATTRIBUTES)
-    lines = _items_from_rows(rows)
+    customers = _latest_attributes(loaded, "customer_id", CUSTOMER_ATTRIBUTES)
+    orders = _latest_attributes(loaded, "order_id", ORDER_ATTRIBUTES)
+    lines = _items_from_rows(loaded)
     items = _typed_items(_attach_product_key(lines, products))
     return RetailStar(customers=customers, products=products, orders=orders, items=items)
 
 
-def write_star(star: RetailStar, folder: str) -> dict[str, int]:
-    """Write the four tables under ``folder``, parents before children; row counts."""
-    counts = {}
+def publish_star(star: RetailStar, folder: str) -> DataFrame:
+    """Publish the four tables as one new version of the warehouse; row counts per table.
+
+    Parents are written before children, always to a new version folder, so
+    ``star`` may itself come from ``folder``.  The table of row counts is
+    written last and makes the version visible: after a stop, readers still
+    see the version before it, and a re-run publishes a whole new one.
+    """
+    spark = star.items.sparkSession
+    version = max(time.time_ns() // 1000, (latest_version(spark, f"{folder}/_published") or 0) + 1)
+    counts = []
     for name, df in (
         ("store_customers", star.customers),
         ("store_products", star.products),
         ("store_orders", star.orders),
         ("store_order_items", star.items),
     ):
-        path = os.path.join(folder, f"{name}.parquet")
-        df.write.mode("overwrite").parquet(path)
-        counts[name] = df.sparkSession.read.parquet(path).count()
-    return counts
+        path = f"{version_path(folder, version)}/{name}.parquet"
+        df.write.parquet(path)
+        counts.append((name, spark.read.parquet(path).count()))
+    logger.info("warehouse version %d: %s", version, dict(counts))
+    summary = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    write_version(summary.coalesce(1), f"{folder}/_published", version)
+    return summary
+
+
+def read_published_star(spark: SparkSession, folder: str) -> RetailStar:
+    """The newest complete version of a published warehouse."""
+    version = latest_version(spark, f"{folder}/_published")
+    if version is None:
+        raise ValueError(f"no warehouse published in {folder}")
+    return load_retail_star(spark, version_path(folder, version))
 
 
 def assign_keys(
@@ -242,7 +283,7 @@ def migrate_tables(
     rows = []
     for t in tables:
         src = read_table(spark, source_dir, t)
-        dst = os.path.join(target_dir, f"{t}.parquet")
+        dst = f"{target_dir}/{t}.parquet"
         src.write.mode("overwrite").parquet(dst)
         rows.append((t, src.count(), spark.read.parquet(dst).count()))
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, target_rows bigint")
@@ -260,8 +301,7 @@ def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **range_options
 
     Deterministic, so re-running on the merged star gives the same tables.
     """
-    rows = loaded.dropDuplicates()
-    staged_products = rows.select(*PRODUCT_ATTRIBUTES).distinct()
+    staged_products = loaded.select(*PRODUCT_ATTRIBUTES).distinct()
     known = star.products.select(
         "product_key", *[F.col(a).alias(f"__k_{a}") for a in PRODUCT_ATTRIBUTES]
     )
@@ -276,18 +316,18 @@ def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **range_options
     )
     products = star.products.select("product_key", *PRODUCT_ATTRIBUTES).unionByName(added)
 
-    new_customers = _latest_attributes(rows, "customer_id", CUSTOMER_ATTRIBUTES).join(
+    new_customers = _latest_attributes(loaded, "customer_id", CUSTOMER_ATTRIBUTES).join(
         star.customers.select("customer_id"), "customer_id", "left_anti"
     )
     customers = star.customers.select("customer_id", *CUSTOMER_ATTRIBUTES).unionByName(
         new_customers
     )
-    new_orders = _latest_attributes(rows, "order_id", ORDER_ATTRIBUTES).join(
+    new_orders = _latest_attributes(loaded, "order_id", ORDER_ATTRIBUTES).join(
         star.orders.select("order_id"), "order_id", "left_anti"
     )
     orders = star.orders.select("order_id", *ORDER_ATTRIBUTES).unionByName(new_orders)
 
-    staged_items = _typed_items(_attach_product_key(_items_from_rows(rows), products))
+    staged_items = _typed_items(_attach_product_key(_items_from_rows(loaded), products))
     kept = star.items.select(*ITEM_COLUMNS).join(
         staged_items.select("row_id"), "row_id", "left_anti"
     )
@@ -354,14 +394,14 @@ MOVIE_COLUMNS = (
 )
 
 
-def load_movies(raw: DataFrame) -> DataFrame:
-    """Money text to ``decimal(15,2)``, date text to dates, plus a distinct ``id``.
+def load_movies(raw: DataFrame, after: int = 0) -> DataFrame:
+    """Money text to ``decimal(15,2)``, date text to dates, plus a distinct ``id`` above ``after``.
 
     Pass the result through ``materialize`` before writing it to several
     targets, so that every target receives the same ids.
     """
     return raw.select(
-        F.monotonically_increasing_id().alias("id"),
+        (F.monotonically_increasing_id() + F.lit(after + 1)).alias("id"),
         "movie_title",
         parse_release_date(F.col("release_date")).alias("release_date"),
         *[c for c in MOVIE_COLUMNS[2:11]],
@@ -371,9 +411,16 @@ def load_movies(raw: DataFrame) -> DataFrame:
 
 
 def load_movies_to_targets(raw: DataFrame, targets, batch_size: int = 500) -> list[WriteOutcome]:
-    """Load the movie file once and append the same rows to every target."""
-    rows = materialize(load_movies(raw))
-    return write_many(rows, targets, batch_size)
+    """Load the movie file once and append the same rows to every target.
+
+    Ids continue after the largest id in any target.
+    """
+    present = [t for t in (read_target(raw.sparkSession, t) for t in targets) if t is not None]
+    after = max((t.agg(F.max("id")).first()[0] or 0 for t in present), default=0)
+    outcomes = write_many(materialize(load_movies(raw, after)), targets, batch_size)
+    for outcome in outcomes:
+        logger.info("movie load: %s", outcome)
+    return outcomes
 
 
 def load_with_sentinels(raw: DataFrame, extra_tokens=("?",)) -> DataFrame:
@@ -390,8 +437,10 @@ def _staging(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def load_sales_staging_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Staging rows whose two dates parse, with the dates as dates (the rows to append)."""
-    return load_staging_rows(_staging(spark, base_dir)).loaded
+    """Append the export to a new staging table, bad dates to its quarantine; the table's rows."""
+    folder = new_folder(spark, "staging")
+    append_staging(_staging(spark, base_dir), f"{folder}/loaded", f"{folder}/quarantine")
+    return read_loads(spark, f"{folder}/loaded")
 
 
 def staging_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -400,14 +449,18 @@ def staging_quarantine_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def normalize_sales_star_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order items of the star split from the loaded staging rows."""
-    return normalize_sales_star(load_staging_rows(_staging(spark, base_dir)).loaded).items
+    """Split the loaded staging rows into a new warehouse; its order items."""
+    folder = new_folder(spark, "star")
+    publish_star(normalize_sales_star(load_staging_rows(_staging(spark, base_dir)).loaded), folder)
+    return read_published_star(spark, folder).items
 
 
 def merge_staging_into_star_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Order items of the warehouse after upserting the loaded staging rows."""
+    """Publish the warehouse with the loaded staging rows upserted; its order items."""
+    folder = new_folder(spark, "merged-star")
     loaded = load_staging_rows(_staging(spark, base_dir)).loaded
-    return merge_staging_into_star(load_retail_star(spark, base_dir), loaded).items
+    publish_star(merge_staging_into_star(load_retail_star(spark, base_dir), loaded), folder)
+    return read_published_star(spark, folder).items
 
 
 def reconcile_staging_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -417,13 +470,20 @@ def reconcile_staging_totals_job(spark: SparkSession, base_dir: str) -> DataFram
 
 
 def load_movie_catalog_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The movie file with money and dates parsed and a distinct id (the rows to write)."""
-    return load_movies(read_table(spark, base_dir, "movie_catalog"))
+    """Write the parsed movie file, with ids, to two targets; the rows of the first."""
+    folder = new_folder(spark, "movies")
+    targets = [{"path": f"{folder}/first"}, {"path": f"{folder}/second"}]
+    failed = [o for o in load_movies_to_targets(read_table(spark, base_dir, "movie_catalog"), targets) if not o.ok]
+    if failed:
+        raise RuntimeError(f"movie load failed: {failed}")
+    return read_target(spark, targets[0])
 
 
 def load_bank_with_sentinels_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The bank file with tidied names and missing-value tokens as NULL."""
-    return load_with_sentinels(read_table(spark, base_dir, "bank_accounts_raw"))
+    """Append the bank file, names tidied and missing-value tokens as NULL, to a new table; its rows."""
+    target = {"path": new_folder(spark, "bank")}
+    append_rows(load_with_sentinels(read_table(spark, base_dir, "bank_accounts_raw")), target, batch_size=1000)
+    return read_target(spark, target)
 
 
 RECONCILE_STAGING_TOTALS_SQL = """

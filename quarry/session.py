@@ -78,20 +78,27 @@ def materialize(df, fallback_dir: str | None = None):
     loss of executors.  The rows are written as Parquet under a new folder
     (columnar and compressed, cheaper than a row checkpoint) and read back.
     """
-    spark = df.sparkSession
-    folder = checkpoint_dir(spark, fallback_dir).rstrip("/")
-    path = f"{folder}/materialized-{uuid.uuid4().hex}"
+    path = new_folder(df.sparkSession, "materialized", fallback_dir)
     df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def new_folder(spark: SparkSession, purpose: str, fallback_dir: str | None = None) -> str:
+    """Path of a folder of its own for one run, on the shared checkpoint storage.
+
+    ``release_materialized`` deletes it with the intermediate results.
+    """
+    path = f"{checkpoint_dir(spark, fallback_dir).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
     _MATERIALIZED.append(path)
-    return spark.read.parquet(path)
+    return path
 
 
-# Folders written by ``materialize`` in this process, oldest first.
+# Folders named by ``new_folder`` in this process, oldest first.
 _MATERIALIZED: list[str] = []
 
 
 def release_materialized(spark: SparkSession) -> int:
-    """Delete the folders that ``materialize`` wrote in this process.
+    """Delete the folders that ``new_folder`` named in this process, those of ``materialize`` included.
 
     Call it once the results that depend on them have been written or
     collected; DataFrames built on them cannot be used afterwards.  Returns the

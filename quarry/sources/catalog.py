@@ -14,6 +14,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.sources.versions import is_directory
+
 
 @dataclass(frozen=True)
 class WriteOutcome:
@@ -48,6 +50,15 @@ def append_rows(df: DataFrame, target: Mapping, batch_size: int = 1000) -> None:
         df.write.mode("append").parquet(target["path"])
 
 
+def read_target(spark: SparkSession, target: Mapping) -> DataFrame | None:
+    """The rows of a table or folder target so far; None where it does not exist yet."""
+    if "jdbc" in target:
+        return read_jdbc(spark, target["jdbc"], target["table"], target.get("properties"))
+    if "table" in target:
+        return spark.table(target["table"]) if spark.catalog.tableExists(target["table"]) else None
+    return spark.read.parquet(target["path"]) if is_directory(spark, target["path"]) else None
+
+
 def write_many(
     df: DataFrame, targets: Sequence[Mapping], batch_size: int = 500
 ) -> list[WriteOutcome]:

@@ -26,6 +26,11 @@ def is_directory(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory())
 
 
+def subfolders(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _fs(spark, path)
+    return sorted(s.getPath().toString() for s in fs.listStatus(hpath) if s.isDirectory())
+
+
 def version_path(folder: str, version: int) -> str:
     return f"{folder.rstrip('/')}/{PREFIX}{version}"
 

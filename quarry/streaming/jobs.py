@@ -8,11 +8,9 @@ with fixed folders and no ``availableNow`` trigger.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
-from quarry.session import checkpoint_dir
+from quarry.session import new_folder
 from quarry.sources.tables import table_path
 from quarry.streaming.payments import read_payment_type_totals, run_payment_type_totals
 from quarry.streaming.sources import parquet_stream
@@ -24,13 +22,9 @@ from quarry.streaming.staging import (
 )
 
 
-def run_folder(spark: SparkSession, name: str) -> str:
-    return f"{checkpoint_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
-
-
 def streaming_payment_type_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Payments, exact total value and distinct orders per payment type, re-sent copies dropped."""
-    folder = run_folder(spark, "payment-type-totals")
+    folder = new_folder(spark, "payment-type-totals")
     stream = parquet_stream(spark, table_path(base_dir, "shop_payments"))
     for handle in run_payment_type_totals(stream, f"{folder}/out", f"{folder}/checkpoint"):
         handle.awaitTermination()
@@ -39,7 +33,7 @@ def streaming_payment_type_totals_job(spark: SparkSession, base_dir: str) -> Dat
 
 def staging_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The staging table after streaming in the export: one row per row id with valid dates."""
-    folder = run_folder(spark, "staging-ingest")
+    folder = new_folder(spark, "staging-ingest")
     stream = parquet_stream(spark, table_path(base_dir, "store_staging_rows"))
     run_staging_ingest(
         stream, f"{folder}/table", f"{folder}/quarantine", f"{folder}/checkpoint"
@@ -49,7 +43,7 @@ def staging_stream_ingest_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def daily_revenue_stream_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Revenue and line count per order date, late rows (over 30 days behind) left out."""
-    folder = run_folder(spark, "daily-revenue")
+    folder = new_folder(spark, "daily-revenue")
     stream = parquet_stream(spark, table_path(base_dir, "store_staging_rows"))
     run_daily_revenue(stream, f"{folder}/out", f"{folder}/checkpoint").awaitTermination()
     return read_daily_revenue(spark, f"{folder}/out")

@@ -189,3 +189,10 @@ def test_clean_bank_accounts_against_pandas(spark, sf001):
     steps = [s[0] for s in audit.steps]
     assert steps == ["read", "remove_duplicates", "handle_missing_values", "remove_outliers_iqr"]
     assert audit.steps[-1][1] == len(got)
+
+
+def test_removed_duplicates_are_reported(spark, sf001, caplog):
+    caplog.set_level("INFO", logger="quarry.plans.cleaning")
+    kept = cleaning.remove_duplicates_job(spark, sf001).count()
+    removed = cleaning.read_table(spark, sf001, "bank_accounts_raw").count() - kept
+    assert removed > 0 and f"remove_duplicates: {kept} rows, 7 columns, {removed} rows removed" in caplog.text

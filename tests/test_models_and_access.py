@@ -113,6 +113,9 @@ def test_dashboard_refresh_publishes_all_reports(spark, sf001, scratch):
     assert len({r.refreshed_at for r in first.values()}) == 1
     again = {r.report: r for r in cache.summary().collect()}
     assert again == first  # served from the last refresh within the ttl
+    other = dashboard.DashboardCache(spark, sf001, folder, ttl=300)
+    assert {r.report: r for r in other.summary().collect()} == first  # as another process would
+    assert dashboard.DashboardCache(spark, sf001, folder, ttl=0).age() < 300
     star = load_retail_star(spark, sf001)
     for name, build in dashboard.REPORTS.items():
         assert first[name].row_count == build(star).count()

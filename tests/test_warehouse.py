@@ -1,5 +1,6 @@
 import datetime as dt
 import os
+from dataclasses import replace
 
 import pandas as pd
 import pytest
@@ -57,6 +58,63 @@ def test_staging_load_writes_and_reports(spark, sf001, scratch):
     assert report.read == report.loaded + report.quarantined
 
 
+def test_every_load_reports_its_own_rows(spark, sf001, scratch):
+    staging = read_table(spark, sf001, "store_staging_rows")
+    table, quarantine = os.path.join(scratch, "staging"), os.path.join(scratch, "quarantine")
+    first = warehouse.append_staging(staging, table, quarantine, "monday")
+    second = warehouse.append_staging(staging, table, quarantine, "tuesday")
+    assert first == second
+    assert warehouse.read_loads(spark, table).count() == 2 * first.loaded
+    assert warehouse.read_loads(spark, quarantine).count() == 2 * first.quarantined
+
+
+def test_a_stopped_load_runs_again_without_doubled_or_lost_rows(spark, sf001, scratch):
+    staging = read_table(spark, sf001, "store_staging_rows")
+    # Made up for the test: the quarantine folder cannot be written, so the load stops between the tables.
+    table, blocked = os.path.join(scratch, "staging"), os.path.join(scratch, "blocked")
+    open(blocked, "w").close()
+    with pytest.raises(Exception):
+        warehouse.append_staging(staging, table, blocked, "monday")
+    report = warehouse.append_staging(staging, table, os.path.join(scratch, "quarantine"), "monday")
+    assert report.read == report.loaded + report.quarantined
+    assert warehouse.read_loads(spark, table).count() == report.loaded
+
+
+def test_a_stopped_merge_keeps_the_published_warehouse(spark, sf0001, scratch):
+    folder = os.path.join(scratch, "warehouse")
+    warehouse.publish_star(load_retail_star(spark, sf0001), folder)
+    loaded = warehouse.load_staging_rows(read_table(spark, sf0001, "store_staging_rows")).loaded
+    before = warehouse.read_published_star(spark, folder)
+    merged = warehouse.merge_staging_into_star(before, loaded)
+    # Made up for the test: the items fail after their parents were written.
+    broken = merged.items.withColumn("quantity", F.raise_error(F.lit("stopped")).cast("int"))
+    with pytest.raises(Exception):
+        warehouse.publish_star(replace(merged, items=broken), folder)
+    still = warehouse.read_published_star(spark, folder)
+    assert still.items.count() == before.items.count() and still.orders.count() == before.orders.count()
+    counts = {r.table_name: r.row_count for r in warehouse.publish_star(merged, folder).collect()}
+    merged = warehouse.read_published_star(spark, folder)
+    again = {
+        r.table_name: r.row_count
+        for r in warehouse.publish_star(warehouse.merge_staging_into_star(merged, loaded), folder).collect()
+    }
+    assert counts == again and counts["store_order_items"] > before.items.count()
+    twice = warehouse.read_published_star(spark, folder)
+    for name in ("customers", "products", "orders", "items"):
+        left, right = getattr(merged, name), getattr(twice, name)
+        assert left.exceptAll(right).isEmpty() and right.exceptAll(left).isEmpty()
+
+
+def test_movies_go_to_both_targets_and_ids_continue(spark, sf0001, scratch):
+    raw = read_table(spark, sf0001, "movie_catalog")
+    targets = [{"path": os.path.join(scratch, "a")}, {"path": os.path.join(scratch, "b")}]
+    for _ in range(2):
+        assert [o.ok for o in warehouse.load_movies_to_targets(raw, targets)] == [True, True]
+    a, b = (spark.read.parquet(t["path"]) for t in targets)
+    assert a.count() == 2 * raw.count() == a.select("id").distinct().count()
+    assert a.exceptAll(b).isEmpty()
+
+
 def test_staging_csv_round_trip(spark, sf001, scratch):
     """The raw export read from CSV with its declared schema equals the table."""
     staging = read_table(spark, sf001, "store_staging_rows")
