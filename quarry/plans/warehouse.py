@@ -22,8 +22,9 @@ from __future__ import annotations
 import logging
 import time
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -166,7 +167,7 @@ def read_loads(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(*[version_path(path, v) for path, v in loads if v is not None])
 
 
-def _items_from_rows(rows: DataFrame) -> DataFrame:
+def latest_lines(rows: DataFrame) -> DataFrame:
     """One line per row_id (the greatest version if several differ), typed as the star."""
     per_id = rows.groupBy("row_id").agg(
         F.max(F.struct(*[c for c in rows.columns if c != "row_id"])).alias("__r")
@@ -218,18 +219,22 @@ def normalize_sales_star(loaded: DataFrame, **range_options) -> RetailStar:
     ).select(F.col("product_key").cast("bigint"), *PRODUCT_ATTRIBUTES)
     customers = _latest_attributes(loaded, "customer_id", CUSTOMER_ATTRIBUTES)
     orders = _latest_attributes(loaded, "order_id", ORDER_ATTRIBUTES)
-    lines = _items_from_rows(loaded)
+    lines = latest_lines(loaded)
     items = _typed_items(_attach_product_key(lines, products))
     return RetailStar(customers=customers, products=products, orders=orders, items=items)
 
 
-def publish_star(star: RetailStar, folder: str) -> DataFrame:
+def publish_star(
+    star: RetailStar, folder: str, approve: Callable[[RetailStar], bool] | None = None
+) -> DataFrame:
     """Publish the four tables as one new version of the warehouse; row counts per table.
 
     Parents are written before children, always to a new version folder, so
     ``star`` may itself come from ``folder``.  The table of row counts is
     written last and makes the version visible: after a stop, readers still
     see the version before it, and a re-run publishes a whole new one.
+    ``approve`` may inspect the written tables first; if it says no, the new
+    version stays invisible.
     """
     spark = star.items.sparkSession
     version = max(time.time_ns() // 1000, (latest_version(spark, f"{folder}/_published") or 0) + 1)
@@ -245,6 +250,9 @@ def publish_star(star: RetailStar, folder: str) -> DataFrame:
         counts.append((name, spark.read.parquet(path).count()))
     logger.info("warehouse version %d: %s", version, dict(counts))
     summary = spark.createDataFrame(counts, "table_name string, row_count bigint")
+    if approve and not approve(load_retail_star(spark, version_path(folder, version))):
+        logger.warning("warehouse version %d failed its checks and was not published", version)
+        return summary
     write_version(summary.coalesce(1), f"{folder}/_published", version)
     return summary
 
@@ -327,7 +335,7 @@ def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **range_options
     )
     orders = star.orders.select("order_id", *ORDER_ATTRIBUTES).unionByName(new_orders)
 
-    staged_items = _typed_items(_attach_product_key(_items_from_rows(loaded), products))
+    staged_items = _typed_items(_attach_product_key(latest_lines(loaded), products))
     kept = star.items.select(*ITEM_COLUMNS).join(
         staged_items.select("row_id"), "row_id", "left_anti"
     )
@@ -335,6 +343,62 @@ def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **range_options
     return RetailStar(customers=customers, products=products, orders=orders, items=items)
 
 
+def merge_checks(star: RetailStar, loaded: DataFrame, merged: RetailStar) -> DataFrame:
+    """Row counts and measure totals that ``merged`` must have, from the former star and the loaded rows."""
+
+    def rows(name: str, before: DataFrame, keys: Sequence[str], after: DataFrame) -> DataFrame:
+        known = before.select(*[F.col(k).alias(f"__k_{k}") for k in keys])
+        new = loaded.select(*keys).distinct()
+        added = new.join(known, [new[k].eqNullSafe(known[f"__k_{k}"]) for k in keys], "left_anti")
+        parts = [(before, 1, 0), (added, 1, 0), (after, 0, 1)]
+        return _both_sides(f"rows:{name}", [(d.select(F.lit(1).alias("value")), e, p) for d, e, p in parts])
+
+    lines = latest_lines(loaded)
+    staged = materialize(_typed_items(lines.withColumn("product_key", F.lit(0))))
+    others = star.items.join(staged.select("row_id"), "row_id", "left_anti")
+    checks = [
+        rows("customers", star.customers, ["customer_id"], merged.customers),
+        rows("products", star.products, PRODUCT_ATTRIBUTES, merged.products),
+        rows("orders", star.orders, ["order_id"], merged.orders),
+        rows("order_items", star.items, ["row_id"], merged.items),
+    ]
+    for measure in ("sales", "quantity", "discount", "profit"):
+        parts = [(staged, 1, 0), (others, 1, 0), (merged.items, 0, 1)]
+        sides = [(d.select(F.col(measure).alias("value")), e, p) for d, e, p in parts]
+        checks.append(_both_sides(f"total:{measure}", sides))
+    return reduce(DataFrame.unionByName, checks)
+
+
+def _both_sides(name: str, parts: Sequence[tuple[DataFrame, int, int]]) -> DataFrame:
+    """One check: the sum of ``value`` over the expected parts against that over the published ones."""
+    money = "decimal(38,4)"
+    sums = reduce(
+        DataFrame.unionByName,
+        [
+            d.agg(F.coalesce(F.sum(F.col("value").cast("decimal(28,4)")), F.lit(0)).cast(money).alias("value"))
+            .withColumns({"e": F.lit(e), "p": F.lit(p)})
+            for d, e, p in parts
+        ],
+    )
+    both = sums.agg(
+        F.sum(F.when(F.col("e") == 1, F.col("value"))).cast(money).alias("expected"),
+        F.sum(F.when(F.col("p") == 1, F.col("value"))).cast(money).alias("published"),
+    )
+    return both.select(F.lit(name).alias("check_name"), "*", (F.col("expected") == F.col("published")).alias("passed"))
+
+
+def load_verified(star: RetailStar, loaded: DataFrame, folder: str) -> DataFrame:
+    """Merge, check and publish a load; the checks.  If one fails, the former star stays published."""
+    checks = []
+
+    def approve(written: RetailStar) -> bool:
+        checks.append(materialize(merge_checks(star, loaded, written)))
+        return checks[0].filter("NOT passed").isEmpty()
+
+    publish_star(merge_staging_into_star(star, loaded), folder, approve)
+    return checks[0]
+
+
 def reconcile_totals(source: DataFrame, target: DataFrame) -> DataFrame:
     """Totals of sales, quantity, discount and profit on both sides, over shared row_ids.
 
@@ -463,6 +527,15 @@ def merge_staging_into_star_job(spark: SparkSession, base_dir: str) -> DataFrame
     return read_published_star(spark, folder).items
 
 
+def verified_warehouse_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the staging export into a warehouse that is published only if its checks hold; the checks."""
+    folder = new_folder(spark, "verified-star")
+    staging = new_folder(spark, "verified-staging")
+    append_staging(_staging(spark, base_dir), f"{staging}/loaded", f"{staging}/quarantine")
+    loaded = read_loads(spark, f"{staging}/loaded")
+    return load_verified(load_retail_star(spark, base_dir), loaded, folder)
+
+
 def reconcile_staging_totals_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Measure totals of the staging export against the warehouse items for shared lines."""
     loaded = load_staging_rows(_staging(spark, base_dir)).loaded.dropDuplicates()

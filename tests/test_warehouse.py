@@ -365,3 +365,23 @@ def test_profile_before_after_cleaning_against_pandas(spark, request, folder):
         assert r.distinct_after == after[c].dropna().nunique()
         if c != "account_opened_at":  # timestamps are not filled
             assert r.missing_after == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_verified_load_passes_its_checks(spark, request, folder):
+    checks = warehouse.verified_warehouse_load_job(spark, request.getfixturevalue(folder)).collect()
+    assert len({c.check_name for c in checks}) == len(checks) == 8
+    assert all(c.passed for c in checks)
+
+
+def test_a_failed_check_keeps_the_former_warehouse(spark, sf0001, scratch):
+    folder, star = os.path.join(scratch, "warehouse"), load_retail_star(spark, sf0001)
+    warehouse.publish_star(star, folder)
+    warehouse.publish_star(replace(star, items=star.items.limit(1)), folder, approve=lambda written: False)
+    assert warehouse.read_published_star(spark, folder).items.count() == star.items.count()
+    # A line missing from the merged star shows in its count.
+    loaded = warehouse.load_staging_rows(read_table(spark, sf0001, "store_staging_rows")).loaded
+    merged = warehouse.merge_staging_into_star(star, loaded)
+    short = replace(merged, items=merged.items.filter(F.col("row_id") != star.items.first().row_id))
+    found = {c.check_name: c.passed for c in warehouse.merge_checks(star, loaded, short).collect()}
+    assert not found["rows:order_items"] and found["rows:orders"]
