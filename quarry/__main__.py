@@ -16,6 +16,7 @@ import sys
 
 MODULES = (
     "quarry.plans.retail",
+    "quarry.plans.planning",
     "quarry.plans.marketplace",
     "quarry.plans.cleaning",
     "quarry.plans.profiling",

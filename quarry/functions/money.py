@@ -38,12 +38,6 @@ def profit_margin(profit_col: str = "profit", revenue_col: str = "revenue") -> C
     return percent_of(F.col(profit_col), F.col(revenue_col)).alias("profit_margin")
 
 
-def round_half_up(col: Column, places: int, to_type: str | None = None) -> Column:
-    """Round half away from zero (``bround`` would round half to even)."""
-    out = F.round(col, places)
-    return out.cast(to_type) if to_type else out
-
-
 def double_to_decimal(col: Column, precision: int, scale: int) -> Column:
     """Convert a double read from a text export to an exact decimal.
 

@@ -33,12 +33,3 @@ def pivot_fixed(
             for v in values
         ]
     )
-
-
-def count_fixed(
-    df: DataFrame, keys: Sequence[str], column: str, values: Sequence[str], suffix: str = ""
-) -> DataFrame:
-    """One column per listed value: the number of rows where ``column`` equals it."""
-    return df.groupBy(*keys).agg(
-        *[F.count_if(F.col(column) == F.lit(v)).alias(f"{v}{suffix}") for v in values]
-    )

@@ -104,10 +104,6 @@ def exact_quantiles(
     return out
 
 
-def exact_median(df: DataFrame, column: str, **range_options) -> float | None:
-    return exact_quantiles(df, [column], [0.5], **range_options)[column][0]
-
-
 def mode_value(df: DataFrame, column: str):
     """Most frequent non-null value, the smallest on ties; None for an empty column.
 

@@ -275,9 +275,3 @@ SELECT 'order_items.product_key', CAST(i.row_id AS VARCHAR), CAST(i.product_key
 FROM store_order_items i WHERE i.product_key IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM store_products p WHERE p.product_key = i.product_key)
 """
-
-ROW_COUNTS_SQL = " UNION ALL ".join(
-    f"SELECT '{t}' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count, "
-    f"CAST((SELECT COUNT(*) FROM (DESCRIBE {t})) AS INTEGER) AS column_count FROM {t}"
-    for t in LOADED_TABLES
-)

@@ -265,18 +265,26 @@ def unprofitable_customers(star: RetailStar) -> DataFrame:
     )
 
 
+def _loser_category_totals(star: RetailStar) -> DataFrame:
+    """``customer_category_totals`` of the unprofitable customers, from one pass over the items."""
+    totals = materialize(customer_product_totals(star))
+    losers = totals.groupBy("customer_id").agg(F.sum("profit").alias("profit")).filter("profit < 0")
+    return (
+        totals.join(losers.select("customer_id"), "customer_id", "left_semi")
+        .join(star.products.select("product_key", "category"), "product_key")
+        .groupBy("customer_id", "category")
+        .agg(*_sums("revenue", "profit"))
+    )
+
+
 def unprofitable_customer_categories(star: RetailStar) -> DataFrame:
     """For unprofitable customers: revenue, profit, margin per name and category.
 
     Customers are chosen by id, then grouped by name, so unprofitable namesakes
     merge while a profitable namesake's items stay out.
     """
-    losers = unprofitable_customers(star).select("customer_id")
-    pairs = (
-        customer_category_totals(star)
-        .join(losers, "customer_id", "left_semi")
-        .join(star.customers.select("customer_id", "customer_name"), "customer_id")
-    )
+    names = star.customers.select("customer_id", "customer_name")
+    pairs = _loser_category_totals(star).join(names, "customer_id")
     return performance_by(pairs, ["customer_name", "category"]).orderBy(
         "profit", "customer_name", "category"
     )
@@ -284,9 +292,7 @@ def unprofitable_customer_categories(star: RetailStar) -> DataFrame:
 
 def customer_loss_attribution(star: RetailStar) -> DataFrame:
     """Per unprofitable customer: totals, summed category losses and their count."""
-    losers = unprofitable_customers(star).select("customer_id")
-    pairs = customer_category_totals(star).join(losers, "customer_id", "left_semi")
-    per_customer = pairs.groupBy("customer_id").agg(
+    per_customer = _loser_category_totals(star).groupBy("customer_id").agg(
         F.sum("revenue").alias("revenue"),
         F.sum("profit").alias("profit"),
         F.sum(F.when(F.col("profit") < 0, F.col("profit")).otherwise(F.lit(0))).alias(
