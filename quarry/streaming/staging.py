@@ -78,9 +78,7 @@ def keep_on_time(rows: DataFrame, carried_latest, late_days: int = LATE_DAYS, **
     )
     latest = F.greatest(F.col("__latest_before"), F.lit(carried_latest).cast("date"))
     late = latest.isNotNull() & (F.col("order_date") < F.date_sub(latest, late_days))
-    return before.withColumn("late", late).drop(
-        "__latest_before"
-    )
+    return before.withColumn("late", late).drop("__latest_before")
 
 
 def run_daily_revenue(
