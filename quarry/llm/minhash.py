@@ -59,6 +59,7 @@ def _signatures(size: int):
     schema = pa.schema(
         [
             ("doc_id", pa.int64()),
+            ("version", pa.int64()),
             ("node", pa.binary()),
             ("n_shingles", pa.int64()),
             ("bands", pa.list_(pa.int64())),
@@ -69,13 +70,14 @@ def _signatures(size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
+            keys = zip(batch["doc_id"].to_pylist(), batch["version"].to_pylist())
+            for key, text in zip(keys, batch["text"]):
                 shingles = shingle_set(text := text.as_py(), size)
                 if len(shingles):
                     minima = _minima(shingles)
-                    rows.append((doc_id, _text_key(text), len(shingles), _band_keys(minima), _packed(minima)))
+                    rows.append((*key, _text_key(text), len(shingles), _band_keys(minima), _packed(minima)))
                 else:
-                    rows.append((doc_id, None, 0, None, None))
+                    rows.append((*key, None, 0, None, None))
             if rows:
                 yield pa.record_batch([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
@@ -139,11 +141,15 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
     component afterwards are then compared directly, so that no link between
     two components is missed.
     """
-    source = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    source = docs.select(
+        F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
+    ).withColumn("version", F.xxhash64("text"))
+    # Rows may repeat a doc_id with other texts, so a text is found by both.
+    known_id = F.coalesce("doc_id", F.lit(0)).alias("id")
     signed = materialize(
         source.mapInArrow(
             _signatures(shingle_words),
-            "doc_id long, node binary, n_shingles long, bands array<long>, signature array<long>",
+            "doc_id long, version long, node binary, n_shingles long, bands array<long>, signature array<long>",
         )
     )
     nodes = materialize(
@@ -151,6 +157,7 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
         .groupBy("node")
         .agg(
             F.min("doc_id").alias("doc_id"),
+            F.min(F.struct(known_id, "version")).alias("place"),
             F.count("*").alias("copies"),
             F.first("bands").alias("bands"),
             F.first("signature").alias("signature"),
@@ -164,9 +171,12 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
         .select("band", F.col("most.node").alias("centre"))
     )
     shared = materialize(banded.join(crowded, "band").select("band", "node", "centre"))
-    involved = shared.select("node").distinct().join(nodes.select("node", "doc_id"), "node")
+    involved = shared.select("node").distinct().join(nodes.select("node", "place.*"), "node")
     texts = materialize(
-        source.join(involved, "doc_id").dropDuplicates(["node"]).select("node", "text")
+        source.select(known_id, "version", "text")
+        .join(involved, ["id", "version"])
+        .dropDuplicates(["node"])
+        .select("node", "text")
     )
 
     signature = nodes.select("node", "signature")

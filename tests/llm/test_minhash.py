@@ -50,3 +50,15 @@ def test_empty_and_repeated_rows(spark):
     docs = spark.createDataFrame([(1, "a b"), (1, "a b"), (None, "a b"), (2, None)], schema)
     got = sorted(map(tuple, near_duplicates(docs).collect()), key=str)
     assert got == sorted([(1, 1, 1, True), (1, 1, 1, True), (None, 1, 1, False), (2, 0, 2, True)], key=str)
+
+
+def test_a_repeated_id_with_other_texts_loses_no_link(spark):
+    rows = []
+    for i in range(12):
+        text = " ".join(f"t{i}w{j}" for j in range(80))
+        # Every first text has id 0, every second one no id; the near copies have ids of their own.
+        rows += [(0 if i % 2 else None, text), (100 + i, text + " more")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = {r.doc_id: r.component_id for r in near_duplicates(docs).filter("doc_id >= 100").collect()}
+    assert found == {100 + i: 0 if i % 2 else 100 + i for i in range(12)}
+    assert near_duplicates(docs).filter("doc_id IS NULL").select("component_id").distinct().count() == 6
