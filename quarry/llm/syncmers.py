@@ -84,19 +84,23 @@ def likeness(left: str, right: str) -> float:
     return max(shifts.values(), default=0) / len(lowest)
 
 
+def fingerprint_batches(batches: Iterator[pa.RecordBatch], text: str, name: str) -> Iterator[pa.RecordBatch]:
+    """Arrow batches with the fingerprint of ``text`` added as ``name``.
+
+    For jobs that do more with the texts in the same Python worker.
+    """
+    for batch in batches:
+        found = pa.array([fingerprint(t.as_py()) for t in batch[text]], pa.string())
+        yield pa.record_batch([*batch.columns, found], [*batch.schema.names, name])
+
+
 def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint of ``text`` in column ``name``, which it replaces.
 
     Null and empty texts have an empty fingerprint; equal texts have equal ones.
     """
     given = docs.drop(name)
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = pa.array([fingerprint(t.as_py()) for t in batch[text]], pa.string())
-            yield pa.record_batch([*batch.columns, found], [*batch.schema.names, name])
-
-    return given.mapInArrow(run, given.withColumn(name, F.lit("")).schema)
+    return given.mapInArrow(lambda batches: fingerprint_batches(batches, text, name), given.withColumn(name, F.lit("")).schema)
 
 
 @F.pandas_udf(DoubleType())
