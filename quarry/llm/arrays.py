@@ -48,19 +48,29 @@ class ArrayFolder:
             out.write(pa.py_buffer(np.ascontiguousarray(values)))
         system.move(draft, f"{path}/{name}-{shard}")
 
-    def publish(self, spark: SparkSession) -> None:
-        """Make finished arrays readable for workers."""
-        if not isinstance(fs.FileSystem.from_uri(self.uri)[0], fs.LocalFileSystem):
+    def publish(self, spark: SparkSession, *names: str) -> None:
+        """Make the folder readable for workers, once all its arrays are saved.
+
+        Shards of ``names`` that no task had rows for become empty arrays.
+        Spark copies a folder only once, so arrays saved later would be missing.
+        """
+        system, path = fs.FileSystem.from_uri(self.uri)
+        saved = {found.base_name for found in system.get_file_info(fs.FileSelector(path))}
+        for name in names:
+            for shard in range(self.shards):
+                if f"{name}-{shard}" not in saved:
+                    self.save(name, shard, np.empty(0))
+        if not isinstance(system, fs.LocalFileSystem):
             spark.sparkContext.addFile(self.uri, recursive=True)
 
     def load(self, name: str, shard: int, dtype) -> np.ndarray:
+        """Map one array of a published folder; a missing file is an error."""
         if (name, shard) not in self.maps:
             system, path = fs.FileSystem.from_uri(self.uri)
             if not isinstance(system, fs.LocalFileSystem):
                 path = SparkFiles.get(os.path.basename(path))
             path = f"{path}/{name}-{shard}"
-            empty = not os.path.exists(path) or not os.path.getsize(path)
-            self.maps[name, shard] = np.empty(0, dtype) if empty else np.memmap(path, dtype, "r")
+            self.maps[name, shard] = np.memmap(path, dtype, "r") if os.path.getsize(path) else np.empty(0, dtype)
         return self.maps[name, shard]
 
     def find(self, name: str, keys: np.ndarray):

@@ -108,6 +108,7 @@ class Model:
 
     words: ArrayFolder
     pairs: ArrayFolder
+    figures: ArrayFolder  # by place, in the word shards; one more for the start of a text
     offsets: np.ndarray  # place of each word shard's first word
     tokens: int
     pair_discounts: np.ndarray
@@ -133,9 +134,8 @@ class Model:
         shards = np.searchsorted(self.offsets, places, "right") - 1
         for shard in np.unique(shards[places >= 0]):
             mine = shards == shard
-            figures = self.words.load("figures", int(shard), np.int64).reshape(-1, 5)
-            if len(figures):
-                out[mine] = figures[places[mine] - self.offsets[shard]]
+            figures = self.figures.load("figures", int(shard), np.int64).reshape(-1, 5)
+            out[mine] = figures[places[mine] - self.offsets[shard]]
         return out
 
     def pair_counts(self, keys: np.ndarray) -> np.ndarray:
@@ -221,11 +221,11 @@ def train(docs: DataFrame) -> Model:
     offsets = np.concatenate([[0], np.cumsum(sizes)])
     if offsets[-1] >= 2**32 - 1:
         raise ValueError("more than four billion distinct words")
-    folder.publish(spark)
+    folder.publish(spark, "word", "count")
 
-    pairs = new_folder(spark)
+    pairs, by_place = new_folder(spark), new_folder(spark)
     none = np.zeros(4)
-    counted = Model(folder, pairs, offsets, sum(r.tokens for r in found), none, none, 0, 1.0)
+    counted = Model(folder, pairs, by_place, offsets, sum(r.tokens for r in found), none, none, 0, 1.0)
 
     def count_pairs(batches):
         for _, tokens, lengths in _blocks(batches, 10_000):
@@ -258,7 +258,7 @@ def train(docs: DataFrame) -> Model:
         size = sizes[shard] if shard < folder.shards else 1
         dense = np.zeros((size, 5), np.int64)
         dense[places.astype(np.int64) - offsets[shard]] = figures
-        folder.save("figures", shard, dense)
+        by_place.save("figures", shard, dense)
         return pa.table(
             {"tallies": [_tallies(dense[:, 4])], "types": [int(dense[:, 4].sum())], "more": [int((dense[:, 4] > 2).sum())]}
         )
@@ -271,8 +271,10 @@ def train(docs: DataFrame) -> Model:
         .applyInArrow(keep_figures, "tallies array<long>, types long, more long")
         .collect()
     )
-    pairs.publish(spark)
-    folder.publish(spark)
+    if not rows:  # without texts, nothing follows a start
+        by_place.save("figures", folder.shards, np.zeros((1, 5), np.int64))
+    pairs.publish(spark, "pair", "count", "tally")
+    by_place.publish(spark)
     of_pairs = [0, 0, 0, 0]
     for shard in range(pairs.shards):
         tally = pairs.load("tally", shard, np.int64)
@@ -281,7 +283,7 @@ def train(docs: DataFrame) -> Model:
     types, lower = sum(r.types for r in rows), discounts(of_words)
     left = lower[1] * of_words[0] + lower[2] * of_words[1] + lower[3] * sum(r.more for r in rows)
     return Model(
-        folder, pairs, offsets, counted.tokens, discounts(of_pairs), lower, types, left / types if types else 1.0
+        folder, pairs, by_place, offsets, counted.tokens, discounts(of_pairs), lower, types, left / types if types else 1.0
     )
 
 

@@ -117,7 +117,7 @@ def word_table(docs: DataFrame, tokenizer_json: str) -> ArrayFolder:
     found.groupBy("shard").applyInArrow(_encode_shard(tokenizer_json, folder), "shard long, words long").agg(
         F.sum("words")
     ).collect()
-    folder.publish(spark)
+    folder.publish(spark, "word", "end", "ids")
     return folder
 
 

@@ -1,10 +1,13 @@
 import collections
+import dataclasses
 import math
 import os
+import shutil
 
 import numpy as np
 import pytest
 
+from quarry.llm.arrays import ArrayFolder, new_folder
 from quarry.llm.kneser_ney import END, discounts, held_out_scores_job, score, train
 from quarry.llm.text import word_hashes
 
@@ -73,3 +76,29 @@ def test_nothing_to_learn_from(spark):
     assert score(empty, model).count() == 0
     row = score(docs(spark, ["x y"]), model).first()
     assert (row.n_tokens, row.n_known, row.train_tokens, row.base_score) == (3, 0, 0, 0.0)
+
+
+def test_scores_are_the_same_from_the_first_published_copy(spark, scratch, monkeypatch):
+    publish = ArrayFolder.publish
+
+    def copy_once(folder, *args):
+        """What executors keep where the shared folder is not mounted."""
+        publish(folder, *args)
+        copy = os.path.join(scratch, os.path.basename(folder.uri))
+        if not os.path.exists(copy):
+            shutil.copytree(folder.uri.removeprefix("file:"), copy)
+
+    monkeypatch.setattr(ArrayFolder, "publish", copy_once)
+    model = train(docs(spark, TEXTS))
+    folders = {k: v for k, v in vars(model).items() if isinstance(v, ArrayFolder)}
+    copies = {k: ArrayFolder(f"file://{scratch}/{os.path.basename(v.uri)}", v.bits) for k, v in folders.items()}
+    for row, text in zip(score(docs(spark, TEXTS), dataclasses.replace(model, **copies)).collect(), TEXTS):
+        assert row.score == pytest.approx(by_hand(TEXTS, text), rel=1e-9)
+
+
+def test_a_missing_array_is_an_error(spark):
+    folder = new_folder(spark)
+    folder.publish(spark, "word")
+    assert len(folder.load("word", 0, np.uint64)) == 0
+    with pytest.raises(FileNotFoundError):
+        folder.load("figures", 0, np.int64)
