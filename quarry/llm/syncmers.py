@@ -4,11 +4,11 @@ A run of K characters is chosen when the smallest hash among its inner runs
 of S characters stands first or last.  That depends on the run alone, so an
 edit elsewhere in the text never changes which runs are chosen.  The
 fingerprint keeps the chosen runs with the smallest hashes, with their
-positions; two texts are as alike as the runs that they share at one
-common distance.
+positions; two texts are as alike as the runs that they share in the same
+order, so that insertions and deletions cost only the runs they touch.
 """
 
-from collections import Counter
+from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
@@ -70,8 +70,17 @@ def fingerprint(text: str | None) -> str:
     return " ".join(f"{h:x}:{p:x}" for h, p in zip(kept[:ANCHORS].tolist(), places[first[:ANCHORS]].tolist()))
 
 
+def _longest_rise(values: list[int]) -> int:
+    """Length of the longest strictly rising subsequence."""
+    ends: list[int] = []  # the least last value of a rise of each length
+    for value in values:
+        at = bisect_left(ends, value)
+        ends[at : at + 1] = [value]
+    return len(ends)
+
+
 def likeness(left: str, right: str) -> float:
-    """Share of anchors that both texts have at one common distance, from 0 to 1.
+    """Share of anchors that both texts have in the same order, from 0 to 1.
 
     It is taken over the smallest hashes of both fingerprints together, which
     estimates the share over all syncmers.  Two empty texts are alike.
@@ -80,8 +89,8 @@ def likeness(left: str, right: str) -> float:
         return 1.0
     x, y = ({int(h, 16): int(p, 16) for h, p in (a.split(":") for a in f.split())} for f in (left, right))
     lowest = sorted(x.keys() | y.keys())[: max(len(x), len(y))]
-    shifts = Counter(x[h] - y[h] for h in lowest if h in x and h in y)
-    return max(shifts.values(), default=0) / len(lowest)
+    shared = sorted((x[h], y[h]) for h in lowest if h in x and h in y)
+    return _longest_rise([place for _, place in shared]) / len(lowest)
 
 
 def fingerprint_batches(batches: Iterator[pa.RecordBatch], text: str, name: str) -> Iterator[pa.RecordBatch]:

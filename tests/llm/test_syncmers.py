@@ -28,6 +28,19 @@ def test_likeness_follows_the_shared_part():
     assert likeness("", fingerprint("x")) == 0 and likeness("", "") == 1
 
 
+def test_edits_in_the_middle_cost_only_what_they_touch():
+    text = prose(1)
+    for places in ([1500], [600, 1200, 1800, 2400]):
+        longer = shorter = text
+        for place in reversed(places):
+            longer = longer[:place] + " inserted" + longer[place:]
+            shorter = shorter[:place] + shorter[place + 7 :]
+        assert likeness(fingerprint(text), fingerprint(longer)) > 0.8
+        assert likeness(fingerprint(text), fingerprint(shorter)) > 0.8
+    halves = text[len(text) // 2 :] + text[: len(text) // 2]
+    assert 0.3 < likeness(fingerprint(text), fingerprint(halves)) < 0.7
+
+
 def test_odd_texts(spark):
     texts = [None, "", "x", "é", "same", "same", "a" * 100_000, "\x00" * 30]
     df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, fingerprint string")
