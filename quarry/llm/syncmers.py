@@ -3,8 +3,9 @@
 A run of K characters is chosen when the smallest hash among its inner runs
 of S characters stands first or last.  That depends on the run alone, so an
 edit elsewhere in the text never changes which runs are chosen.  The
-fingerprint keeps the chosen runs with the smallest hashes, with their
-positions; two texts are as alike as the runs that they share in the same
+fingerprint keeps the chosen runs whose hashes are below a fixed limit, with
+their positions, so that it grows with the text and a shared passage leaves the
+same runs in texts of any length.  Short texts keep all their runs.  Two texts are as alike as the runs that they share in the same
 order, so that insertions and deletions cost only the runs they touch.
 """
 
@@ -18,7 +19,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-K, S, ANCHORS = 24, 12, 48
+K, S = 24, 12
+# Hashes have 40 bits; an eighth of the syncmers is below the limit.
+LIMIT, LEAST = 2**37, 96
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 18
 
@@ -57,17 +60,19 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fingerprint(text: str | None) -> str:
-    """Up to ``ANCHORS`` syncmers as hash:position in hex, by ascending hash; empty without text."""
+    """Syncmers as hash:position in hex, by ascending hash; empty without text.
+
+    All with a hash below ``LIMIT``, and the next ones up to ``LEAST`` in all.
+    """
     hashes, places = syncmers(text or "")
-    hashes >>= np.uint64(24)
-    if len(hashes) > 4 * ANCHORS:
-        # Repeats may fill the front; then all are sorted.
-        front = np.argpartition(hashes, 4 * ANCHORS)[: 4 * ANCHORS]
-        if len(np.unique(hashes[front])) > ANCHORS:
-            front.sort()
-            hashes, places = hashes[front], places[front]
-    kept, first = np.unique(hashes, return_index=True)
-    return " ".join(f"{h:x}:{p:x}" for h, p in zip(kept[:ANCHORS].tolist(), places[first[:ANCHORS]].tolist()))
+    kept, first = np.unique(hashes >> np.uint64(24), return_index=True)
+    size = max(LEAST, int(np.searchsorted(kept, np.uint64(LIMIT))))
+    return " ".join(f"{h:x}:{p:x}" for h, p in zip(kept[:size].tolist(), places[first[:size]].tolist()))
+
+
+def _complete_to(anchors: dict[int, int]) -> float:
+    """The hash up to which a fingerprint holds all syncmers of its text."""
+    return max(LIMIT - 1, *anchors) if len(anchors) >= LEAST else float("inf")
 
 
 def _longest_rise(values: list[int]) -> int:
@@ -82,15 +87,15 @@ def _longest_rise(values: list[int]) -> int:
 def likeness(left: str, right: str) -> float:
     """Share of anchors that both texts have in the same order, from 0 to 1.
 
-    It is taken over the smallest hashes of both fingerprints together, which
+    It is taken over the hashes up to which both fingerprints are complete, which
     estimates the share over all syncmers.  Two empty texts are alike.
     """
     if left == right:
         return 1.0
     x, y = ({int(h, 16): int(p, 16) for h, p in (a.split(":") for a in f.split())} for f in (left, right))
-    lowest = sorted(x.keys() | y.keys())[: max(len(x), len(y))]
-    shared = sorted((x[h], y[h]) for h in lowest if h in x and h in y)
-    return _longest_rise([place for _, place in shared]) / len(lowest)
+    end = min(_complete_to(x), _complete_to(y))
+    shared = sorted((x[h], y[h]) for h in x.keys() & y.keys() if h <= end)
+    return _longest_rise([place for _, place in shared]) / sum(h <= end for h in x.keys() | y.keys())
 
 
 def fingerprint_batches(batches: Iterator[pa.RecordBatch], text: str, name: str) -> Iterator[pa.RecordBatch]:

@@ -41,6 +41,17 @@ def test_edits_in_the_middle_cost_only_what_they_touch():
     assert 0.3 < likeness(fingerprint(text), fingerprint(halves)) < 0.7
 
 
+def test_a_passage_leaves_its_anchors_in_long_texts():
+    passage = prose(3, 6000)
+    anchors = [
+        {a.split(":")[0] for a in fingerprint(before + passage + after).split()}
+        for before, after in ((prose(4, 200_000), prose(5, 100_000)), (prose(6, 50_000), prose(7, 300_000)))
+    ]
+    assert len(anchors[0] & anchors[1]) > 50
+    short = prose(8, 400)
+    assert len(fingerprint(short).split()) == len(set(syncmers(short)[0].tolist()))
+
+
 def test_odd_texts(spark):
     texts = [None, "", "x", "é", "same", "same", "a" * 100_000, "\x00" * 30]
     df = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)], "doc_id long, text string, fingerprint string")
