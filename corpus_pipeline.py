@@ -43,7 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
     Small sources are read up to twice; a second reading is a second row.
     """
-    return mixing.mix(docs, ["lang", "source"], max_epochs=2, seed=1).select(docs.columns)
+    counted = materialize(docs.withColumn("__n_tokens", word_bpe.token_count("text", word_bpe.tokenizer_file())))
+    return mixing.mix(counted, ["lang", "source"], max_epochs=2, seed=1, tokens="__n_tokens").select(docs.columns)
 
 
 def encode_texts(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quarry.llm.word_bpe import token_count, tokenizer_file
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
@@ -85,21 +86,23 @@ def mix(
     total: int | None = None,
     max_epochs: int = 1,
     seed: int = 0,
+    tokens: str | None = None,
 ) -> DataFrame:
     """The documents to train on: ``docs`` with a column epoch, a row for each reading.
 
     ``docs`` needs doc_id, text and the columns of ``levels``; null levels are a
-    group of their own, the same as empty ones.  A text counts a token for
-    every four bytes begun.  Null and empty texts have no tokens and are left
-    out.  In its last epoch a leaf stops with the document that reaches the
+    group of their own, the same as empty ones.  Column ``tokens`` has each
+    document's number of tokens, and text is not needed then.  Without it a text
+    counts a token for every four bytes begun, an estimate that differs between
+    languages.  Documents without tokens are left out.  In its last epoch a leaf stops with the document that reaches the
     budget.  Equal rows are read in no set order.
     """
-    tokens = F.ceil(F.octet_length(F.col("text").cast("string")) / 4)
+    amount = F.col(tokens).cast("long") if tokens else F.ceil(F.octet_length(F.col("text").cast("string")) / 4)
     names = [f"__level_{i}" for i in range(len(levels))]
     drawn = F.xxhash64(F.lit(seed), F.col("doc_id"))
     rows = docs.drop("epoch").withColumns(
         {n: F.coalesce(F.col(c).cast("string"), F.lit("")) for n, c in zip(names, levels)}
-        | {"__tokens": tokens, "__drawn": drawn, "__slice": F.pmod(drawn, F.lit(SLICES))}
+        | {"__tokens": amount, "__drawn": drawn, "__slice": F.pmod(drawn, F.lit(SLICES))}
     )
     slices = materialize(
         rows.filter("__tokens > 0").groupBy(*names, "__slice").agg(F.sum("__tokens").alias("__amount"))
@@ -144,5 +147,8 @@ def mixed_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents")
     docs = docs.withColumn("domain", F.when(F.length("text") >= 4000, "long").otherwise("short"))
     weights = {(domain, "en"): 3.0 for domain in ("long", "short")}
-    mixed = mix(docs, ["domain", "lang", "source"], weights, max_epochs=4, seed=1)
+    counted = materialize(
+        docs.select("doc_id", "domain", "lang", "source", "n_chars", token_count("text", tokenizer_file()).alias("n_tokens"))
+    )
+    mixed = mix(counted, ["domain", "lang", "source"], weights, max_epochs=4, seed=1, tokens="n_tokens")
     return mixed.select("doc_id", "domain", "lang", "source", "n_chars", "epoch")

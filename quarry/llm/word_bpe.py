@@ -15,9 +15,10 @@ from functools import lru_cache
 from itertools import chain
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import regex
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
@@ -184,6 +185,30 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     )
 
 
+def token_count(text: str, tokenizer_json: str) -> Column:
+    """Number of token ids that ``encode`` gives the texts of column ``text``.
+
+    Needs one pass and no shared table: each task encodes its own distinct words.
+    """
+
+    @F.pandas_udf("long")
+    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        split, tokenizer = _Splitter(tokenizer_json), _tokenizer(tokenizer_json)
+        known: dict[str, int] = {}
+        for batch in batches:
+            counts = []
+            for start in range(0, len(batch), 500):
+                texts = [split(t) for t in batch.iloc[start : start + 500]]
+                if len(known) > 500_000:
+                    known.clear()
+                new = list(set().union(*texts) - known.keys())
+                known.update(zip(new, map(len, tokenizer.encode_batch(new, add_special_tokens=False))))
+                counts += [sum(map(known.__getitem__, words)) for words in texts]
+            yield pd.Series(counts, dtype="int64")
+
+    return count(F.col(text).cast("string"))
+
+
 def pieces(tokenizer_json: str) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all vocabulary pieces, one after another, and the end of each id's piece."""
     # Byte-level vocabularies write printable bytes as themselves and the

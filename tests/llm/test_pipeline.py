@@ -1,6 +1,9 @@
 import os
 
+from pyspark.sql import functions as F
+
 import corpus_pipeline
+from quarry.llm import word_bpe
 
 
 def test_stages_keep_columns_and_take_effect(spark):
@@ -22,3 +25,16 @@ def test_empty_table(spark):
     docs = spark.read.parquet(f"{data}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, data).count() == 0
+
+
+def test_languages_get_equal_shares_of_real_tokens(spark):
+    # Made-up texts; the second language needs more tokens for the same bytes.
+    texts = {"en": "the house and the people of the world", "xx": "thé hoüse ànd peöple wörld"}
+    rows = [(i, lang, "s", f"{text} {i}") for lang, text in texts.items() for i in range(400)]
+    docs = spark.createDataFrame(rows + [(9, "en", "s", None)], "doc_id long, lang string, source string, text string")
+    tokenizer = word_bpe.tokenizer_file()
+    mixed = word_bpe.encode(corpus_pipeline.mix_sources(spark, docs, ""), tokenizer)
+    en, xx = (r.n for r in mixed.groupBy("lang").agg(F.sum(F.size("token_ids")).alias("n")).orderBy("lang").collect())
+    assert abs(en - xx) < 40
+    both = word_bpe.encode(docs, tokenizer).withColumn("n", word_bpe.token_count("text", tokenizer))
+    assert both.filter("n <> size(token_ids)").count() == 0
