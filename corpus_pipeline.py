@@ -23,14 +23,21 @@ def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group of near duplicates.
+    """Keep one row of each group of near duplicates, that with the smallest doc_id.
 
     Texts count as near duplicates from 80 per cent of shared five-word
-    shingles.  Rows that repeat a doc_id stay or go together.
+    shingles.  Rows are told apart by a key of their own, since doc_id may be
+    null or repeated; a null doc_id comes last.
     """
-    found = minhash.near_duplicates(docs, percent=80)
-    gone = materialize(found.filter("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct())
-    return docs.join(gone, "doc_id", "left_anti").select(docs.columns)
+    rows = materialize(docs.withColumn("__row", F.monotonically_increasing_id()))
+    found = minhash.near_duplicates(rows.select(F.col("__row").alias("doc_id"), "text"), percent=80)
+    groups = materialize(
+        found.select(F.col("doc_id").alias("__row"), "component_id").join(rows.select("__row", "doc_id"), "__row")
+    )
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
+    kept = groups.groupBy("component_id").agg(first).select("first.__row")
+    gone = materialize(groups.select("__row").join(kept, "__row", "left_anti"))
+    return rows.join(gone, "__row", "left_anti").select(docs.columns)
 
 
 def hide_people(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -38,3 +38,14 @@ def test_languages_get_equal_shares_of_real_tokens(spark):
     assert abs(en - xx) < 40
     both = word_bpe.encode(docs, tokenizer).withColumn("n", word_bpe.token_count("text", tokenizer))
     assert both.filter("n <> size(token_ids)").count() == 0
+
+
+def test_one_row_stays_of_each_group_whatever_its_ids(spark):
+    same, other, unnamed = (" ".join(f"{name}{i}" for i in range(80)) for name in "abc")
+    rows = [(1, same), (5, same), (5, other), (7, unnamed + " more"), (7, unnamed), (None, unnamed), (None, same)]
+    rows += [(8, "x y z"), (8, "x y z"), (None, "u v w"), (None, "u v w"), (9, None), (9, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, (r.text or "none")[:2]) for r in corpus_pipeline.keep_one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted(
+        [(1, "a0"), (5, "b0"), (7, "c0"), (8, "x "), (None, "u "), (9, "no"), (9, "no")], key=str
+    )
