@@ -12,7 +12,7 @@ import json
 import os
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pandas as pd
@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from tiktoken import Encoding
 from tokenizers import Tokenizer
 from xxhash import xxh3_64_intdigest
 
@@ -52,13 +53,18 @@ class _Splitter:
         return [w for p in parts for w in ([p] if p in self.special else WORD.findall(p))]
 
 
+@lru_cache(1)
+def _splitter(tokenizer_json: str) -> _Splitter:
+    return _Splitter(tokenizer_json)
+
+
 def _key(word: str) -> int:
     return xxh3_64_intdigest(word.encode())
 
 
 def _distinct_words(tokenizer_json: str, folder: ArrayFolder):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = _Splitter(tokenizer_json)
+        split = _splitter(tokenizer_json)
         seen: set[str] = set()
 
         def out():
@@ -95,7 +101,7 @@ def _encode_shard(tokenizer_json: str, folder: ArrayFolder):
         tokenizer = _tokenizer(tokenizer_json)
         lengths, ids = [], []
         for start in range(0, len(found), 1000):
-            part = tokenizer.encode_batch([found[i] for i in order[start : start + 1000]], add_special_tokens=False)
+            part = tokenizer.encode_batch_fast([found[i] for i in order[start : start + 1000]], add_special_tokens=False)
             coded = [e.ids for e in part]
             lengths.append(np.fromiter(map(len, coded), np.int64, len(coded)))
             ids.append(np.fromiter(chain.from_iterable(coded), np.uint32))
@@ -152,7 +158,7 @@ def _join_ids(texts: Iterator[str | None], split: _Splitter, folder: ArrayFolder
 
 def _encode_texts(tokenizer_json: str, folder: ArrayFolder):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = _Splitter(tokenizer_json)
+        split = _splitter(tokenizer_json)
         for batch in batches:
             for start in range(0, batch.num_rows, 500):
                 part = batch.slice(start, 500)
@@ -185,26 +191,26 @@ def encode(docs: DataFrame, tokenizer_json: str) -> DataFrame:
     )
 
 
+@lru_cache(1)
+def _counter(tokenizer_json: str) -> Encoding:
+    """The same vocabulary as ranks: a rank is an id, as a byte-level vocabulary lists its pieces in merge order."""
+    data, ends = pieces(tokenizer_json)
+    special = {t["content"]: t["id"] for t in json.loads(tokenizer_json)["added_tokens"]}
+    taken = set(special.values())
+    ranks = {data[start:end].tobytes(): i for i, (start, end) in enumerate(pairwise([0, *ends])) if i not in taken}
+    return Encoding("counter", pat_str=WORD.pattern, mergeable_ranks=ranks, special_tokens=special)
+
+
 def token_count(text: str, tokenizer_json: str) -> Column:
     """Number of token ids that ``encode`` gives the texts of column ``text``.
 
-    Needs one pass and no shared table: each task encodes its own distinct words.
+    Needs one pass and no table of words, as only the number is wanted.
     """
 
     @F.pandas_udf("long")
-    def count(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        split, tokenizer = _Splitter(tokenizer_json), _tokenizer(tokenizer_json)
-        known: dict[str, int] = {}
-        for batch in batches:
-            counts = []
-            for start in range(0, len(batch), 500):
-                texts = [split(t) for t in batch.iloc[start : start + 500]]
-                if len(known) > 500_000:
-                    known.clear()
-                new = list(set().union(*texts) - known.keys())
-                known.update(zip(new, map(len, tokenizer.encode_batch(new, add_special_tokens=False))))
-                counts += [sum(map(known.__getitem__, words)) for words in texts]
-            yield pd.Series(counts, dtype="int64")
+    def count(texts: pd.Series) -> pd.Series:
+        counter = _counter(tokenizer_json)
+        return texts.map(lambda t: len(counter.encode_to_numpy(t, allowed_special="all")) if t else 0).astype("int64")
 
     return count(F.col(text).cast("string"))
 

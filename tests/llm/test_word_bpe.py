@@ -4,7 +4,7 @@ import random
 import pytest
 from tokenizers import Tokenizer
 
-from quarry.llm.word_bpe import decode, encode, token_digests_job, tokenizer_file
+from quarry.llm.word_bpe import decode, encode, token_count, token_digests_job, tokenizer_file
 
 # Made-up texts with uncommon spacing, scripts and control strings.
 ODD = [
@@ -21,9 +21,11 @@ def test_ids_equal_the_tokenizer_and_decode_back(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, token_ids string")
     source = tokenizer_file()
     tokenizer = Tokenizer.from_str(source)
+    counts = {r.doc_id: r.n for r in docs.select("doc_id", token_count("text", source).alias("n")).collect()}
     for row in decode(encode(docs, source), source).collect():
         expected = tokenizer.encode(row.text or "", add_special_tokens=False).ids
         assert row.token_ids == expected, repr(row.text)
+        assert counts[row.doc_id] == len(expected), repr(row.text)
         assert row.decoded == tokenizer.decode(expected, skip_special_tokens=False) == (row.text or "")
 
 
