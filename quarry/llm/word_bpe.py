@@ -207,10 +207,17 @@ def token_count(text: str, tokenizer_json: str) -> Column:
     Needs one pass and no table of words, as only the number is wanted.
     """
 
+    def length(text: str | None) -> int:
+        if not text:
+            return 0
+        try:
+            return len(_counter(tokenizer_json).encode_to_numpy(text, allowed_special="all"))
+        except ValueError:  # white space too long for the counter's pattern
+            return len(_tokenizer(tokenizer_json).encode(text, add_special_tokens=False).ids)
+
     @F.pandas_udf("long")
     def count(texts: pd.Series) -> pd.Series:
-        counter = _counter(tokenizer_json)
-        return texts.map(lambda t: len(counter.encode_to_numpy(t, allowed_special="all")) if t else 0).astype("int64")
+        return texts.map(length).astype("int64")
 
     return count(F.col(text).cast("string"))
 

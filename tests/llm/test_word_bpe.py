@@ -9,7 +9,7 @@ from quarry.llm.word_bpe import decode, encode, token_count, token_digests_job,
 # Made-up texts with uncommon spacing, scripts and control strings.
 ODD = [
     None, "", " ", "\n\n  x", "it's we'll I'D", "a  b   c", "tab\t\tend\t", "x<|endoftext|> y <|endoftext|>",
-    "é́ 漢字かな １２３ ½ ²", "🙂🙂 👩‍👩‍👧", "   wide", "\x1c\x1d \x85 z", "no\x00zero", "a" * 3000, "<|endoftext", "​﻿",
+    "é́ 漢字かな １２３ ½ ²", "🙂🙂 👩‍👩‍👧", "   wide", "\x1c\x1d \x85 z", "no\x00zero", "a" * 3000, " " * 200_000 + "x", "<|endoftext", "​﻿",
 ]
 
 
