@@ -297,7 +297,7 @@ def handle_missing_values(
 
 
 def remove_outliers_iqr(
-    df: DataFrame, columns: Sequence[str] | None = None, factor: float = 1.5, **range_options
+    df: DataFrame, columns: Sequence[str] | None = None, factor: float = 1.5
 ) -> DataFrame:
     """Keep rows within ``[Q1 - f*IQR, Q3 + f*IQR]``, one column after another.
 
@@ -314,7 +314,7 @@ def remove_outliers_iqr(
         ]
     current = df
     for c in columns:
-        q1, q3 = exact_quantiles(current, [c], [0.25, 0.75], **range_options)[c]
+        q1, q3 = exact_quantiles(current, [c], [0.25, 0.75])[c]
         value = F.col(f"`{c}`").cast("double")
         if q1 is None:
             current = current.filter(F.lit(False))
@@ -365,7 +365,6 @@ def clean_table(
     clean_outliers: bool = False,
     outlier_cols: Sequence[str] | None = None,
     audit: CleaningAudit | None = None,
-    **range_options,
 ) -> DataFrame:
     """Names, types, duplicates, missing values and (optionally) outliers, in that order.
 
@@ -395,7 +394,7 @@ def clean_table(
     out = filled
     if clean_outliers:
         cols = [snake_case(c) for c in outlier_cols] if outlier_cols else None
-        out = remove_outliers_iqr(filled, cols, 1.5, **range_options)
+        out = remove_outliers_iqr(filled, cols, 1.5)
         if audit:
             audit.record("remove_outliers_iqr", out)
     return out.drop(*_HIDDEN)

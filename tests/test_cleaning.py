@@ -155,20 +155,30 @@ def test_remove_outliers_iqr(spark, request, folder):
     )
 
 
-@pytest.mark.parametrize("ranges", [None, 23])
-def test_exact_quantiles_match_numpy(spark, ranges):
+@pytest.mark.parametrize("gathered", [20_000, 1])
+def test_exact_quantiles_match_numpy(spark, gathered):
     # Made-up values with heavy repeats and nulls.
     values = [1, 2, 2, 2, 3, 10, None, 7, 7, 7, 7, 7, 100, -5, 0, 0, 2.5]
     rows = [(None if v is None else float(v), float((v or 0) * 2)) for v in values]
     df = spark.createDataFrame(rows, "a double, b double")
-    opts = {"ranges": ranges} if ranges else {}
-    got = exact_quantiles(df, ["a", "b"], [0, 0.1, 0.25, 0.5, 0.75, 0.9, 1], **opts)
+    got = exact_quantiles(df, ["a", "b"], [0, 0.1, 0.25, 0.5, 0.75, 0.9, 1], gathered)
     for c in ("a", "b"):
         col = [r[c] for r in df.collect() if r[c] is not None]
         expected = np.percentile(col, [0, 10, 25, 50, 75, 90, 100])
         assert np.allclose(got[c], expected)
 
 
+@pytest.mark.parametrize("gathered", [20_000, 10])
+def test_exact_quantiles_of_many_values(spark, gathered):
+    """Narrowing round after round gives the same values; one value makes up a third of column b."""
+    draw = np.random.default_rng(4)
+    frame = pd.DataFrame({"a": draw.normal(size=60_000), "b": draw.uniform(0, 14, 60_000)})
+    frame.loc[::3, "b"] = 7.0
+    fractions = [0, 0.001, 0.3, 0.5, 0.9995, 1]
+    got = exact_quantiles(spark.createDataFrame(frame), ["a", "b"], fractions, gathered)
+    assert got == {c: [float(frame[c].quantile(p)) for p in fractions] for c in frame}
+
+
 def test_clean_bank_accounts_against_pandas(spark, sf001):
     audit = cleaning.CleaningAudit()
     got = cleaning.clean_bank_accounts(spark, sf001, audit).toPandas()

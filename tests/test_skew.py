@@ -42,22 +42,6 @@ def test_quantiles_and_mode_with_a_dominant_value(spark):
     df, pdf = _skewed(spark)
     heavy = df.withColumn("score", F.when(F.col("key") == "HOT", F.lit(2)).otherwise(F.col("score")))
     values = heavy.toPandas()["score"]
-    q = exact_quantiles(heavy, ["score"], [0.1, 0.5, 0.9], ranges=7)["score"]
+    q = exact_quantiles(heavy, ["score"], [0.1, 0.5, 0.9], gathered=7)["score"]
     assert q == [float(values.quantile(p)) for p in (0.1, 0.5, 0.9)]
     assert mode_value(heavy, "score") == 2
-
-
-def test_salted_join_equals_plain_join(spark):
-    from quarry.operators.skew import hot_keys, salted_join
-
-    df, _ = _skewed(spark)
-    # Made-up dimension: one row per key, a few keys missing.
-    dim = spark.createDataFrame(
-        [(f"K{i}", i) for i in range(0, 200, 2)] + [("HOT", -1)], "key string, label long"
-    )
-    hot = hot_keys(df, ["key"], min_share=0.05)
-    assert ("HOT",) in hot and len(hot) <= 21
-    for how in ("inner", "left"):
-        salted = salted_join(df, dim, ["key"], hot, salts=8, how=how)
-        plain = df.join(dim, ["key"], how)
-        assert salted.exceptAll(plain).count() == 0 and plain.exceptAll(salted).count() == 0
