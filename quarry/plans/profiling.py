@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession
@@ -89,6 +90,28 @@ def missing_counts(df: DataFrame) -> DataFrame:
     return counts.select(pairs.alias("p")).select("p.column_name", F.col("p.missing").cast("bigint").alias("missing"))
 
 
+RAW_TABLES = ("bank_accounts_raw", "movie_catalog", "supply_transactions", "country_indicators", "store_staging_rows")
+
+
+def table_overview(df: DataFrame, name: str) -> DataFrame:
+    """One row: rows, rows that repeat an earlier one in every column, and missing values.
+
+    Repeated rows are found by grouping equal rows, which are summed before
+    they are exchanged; nulls are equal to each other.
+    """
+    alike = df.groupBy(*(_c(c) for c in df.columns)).agg(F.count("*").alias("__copies"))
+    nulls = reduce(lambda a, b: a + b, (_c(c).isNull().cast("int") for c in df.columns))
+    sums = alike.select("__copies", nulls.alias("__nulls")).agg(
+        F.sum("__copies").alias("row_count"),
+        F.sum(F.col("__copies") - 1).alias("repeated_rows"),
+        F.sum(F.when(F.col("__nulls") > 0, F.col("__copies"))).alias("incomplete_rows"),
+        F.sum(F.col("__copies") * F.col("__nulls")).alias("missing_values"),
+    )
+    counts = {c: F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in sums.columns}
+    share = F.try_divide(F.col("missing_values"), F.col("row_count") * len(df.columns))
+    return sums.select(F.lit(name).alias("table_name"), *counts.values()).withColumn("missing_share", share)
+
+
 def profile_columns(df: DataFrame) -> DataFrame:
     """Per column: type, filled, missing, distinct; numeric range and moments; text lengths."""
     fields = df.schema.fields
@@ -306,6 +329,11 @@ def describe_numeric_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return describe_numeric(read_table(spark, base_dir, "country_indicators"), INDICATOR_COLUMNS)
 
 
+def profile_overview_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, repeated rows and missing values of every raw file, before it is cleaned."""
+    return reduce(DataFrame.unionByName, [table_overview(read_table(spark, base_dir, t), t) for t in RAW_TABLES])
+
+
 def missing_counts_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return missing_counts(read_table(spark, base_dir, "bank_accounts_raw"))
 

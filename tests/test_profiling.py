@@ -68,3 +68,20 @@ def test_profile_distributions(spark, request, folder):
         for rank, lo, hi, n in got:
             inside = (v >= lo) & ((v < hi) if rank < 10 else (v <= hi))
             assert inside.sum() == n
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_overview_counts_repeated_rows_and_missing_values(spark, request, folder):
+    base = request.getfixturevalue(folder)
+    got = {r.table_name: r for r in profiling.profile_overview_job(spark, base).collect()}
+    assert set(got) == set(profiling.RAW_TABLES)
+    for name, row in got.items():
+        df = _pandas(base, name)
+        assert (row.row_count, row.repeated_rows) == (len(df), df.duplicated().sum())
+        assert (row.incomplete_rows, row.missing_values) == (df.isna().any(axis=1).sum(), df.isna().sum().sum())
+        assert row.missing_share == pytest.approx(df.isna().to_numpy().mean())
+
+
+def test_overview_of_an_empty_table(spark):
+    row = profiling.table_overview(spark.createDataFrame([], "a int, b string"), "none").first()
+    assert tuple(row) == ("none", 0, 0, 0, 0, None)
