@@ -28,11 +28,13 @@ MEASURES = ["revenue", "profit", "lines"]
 def monthly_totals(star: RetailStar, months: Collection[dt.date] | None = None) -> DataFrame:
     """Revenue, profit and lines per month, state and category; of the given months only, if any are given."""
     orders = star.orders.select("order_id", "state", F.trunc("order_date", "month").alias("month_start"), "order_date")
-    if months is not None:
+    if months:
         # The plain range on the stored date reaches the scan; the list then picks the months.
-        after_last = (max(months, default=dt.date.min) + dt.timedelta(days=31)).replace(day=1)
-        within = (F.col("order_date") >= min(months, default=dt.date.max)) & (F.col("order_date") < after_last)
-        orders = orders.filter(within & F.col("month_start").isin(list(months)))
+        after_last = (max(months) + dt.timedelta(days=31)).replace(day=1)
+        orders = orders.filter(F.col("order_date") >= min(months)).filter(F.col("order_date") < after_last)
+        orders = orders.filter(F.col("month_start").isin(list(months)))
+    elif months is not None:
+        orders = orders.limit(0)
     sold = (
         star.items.join(star.products.select("product_key", "category"), "product_key")
         .groupBy("order_id", "category")
@@ -78,7 +80,7 @@ def refresh_monthly_totals(star: RetailStar, folder: str, months: Collection[dt.
         totals = monthly_totals(star)
     else:
         others = read_version(spark, folder, latest).filter(~F.col("month_start").isin(list(months)))
-        totals = others.unionByName(monthly_totals(star, months)) if months else others
+        totals = others.unionByName(monthly_totals(star, months))
     version = (latest or 0) + 1
     write_version(totals, folder, version)
     return version
