@@ -57,8 +57,14 @@ def metadata_features(docs: DataFrame) -> dict[str, Column]:
 
 
 def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
-    """Logistic regression by Newton steps; the first weight is the intercept."""
-    x = np.column_stack([np.ones(len(x)), x])
+    """Logistic regression by Newton steps; the first weight is the intercept.
+
+    Columns are scaled to equal spread, so that the penalty, which matters where
+    labels are few, holds all of them back alike.
+    """
+    spread = x.std(axis=0) if len(x) else np.zeros(x.shape[1])
+    spread = np.where(spread > 1e-9, spread, 1.0)
+    x = np.column_stack([np.ones(len(x)), x / spread])
     weights, penalty = np.zeros(x.shape[1]), np.full(x.shape[1], ridge)
     penalty[0] = 1e-3
     for _ in range(30):
@@ -69,7 +75,7 @@ def _fit(x: np.ndarray, y: np.ndarray, ridge: float = 0.1) -> np.ndarray:
         weights += np.clip(step, -5, 5)
         if np.abs(step).max() < 1e-6:
             break
-    return weights
+    return weights / np.append(1.0, spread)
 
 
 def _margin(x: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -101,12 +107,14 @@ class QualityModel:
 def cotrain(x: np.ndarray, y: np.ndarray, labels: np.ndarray, rounds: int = 3, sure: float = 0.97) -> tuple:
     """Weights of views ``x`` and ``y`` and of their combination.
 
-    ``labels`` holds 1 (good), 0 (bad) or -1 (unknown).  Every fourth known row
-    is kept for calibration.  In each round a view passes on at most a tenth
+    ``labels`` holds 1 (good), 0 (bad) or -1 (unknown).  Every fourth row of
+    either label is kept for calibration.  In each round a view passes on at most a tenth
     of the unknown rows for either label, the surest first.
     """
     known = np.flatnonzero(labels >= 0)
-    check, fit = known[::4], np.setdiff1d(known, known[::4])
+    # A quarter of either label, so that rare bad documents are in both parts.
+    check = np.sort(np.concatenate([np.flatnonzero(labels == label)[::4] for label in (0, 1)]))
+    fit = np.setdiff1d(known, check)
     unknown = np.flatnonzero(labels < 0)
     taught = [labels.astype(float), labels.astype(float)]
     use = [set(fit.tolist()), set(fit.tolist())]
@@ -127,20 +135,28 @@ def cotrain(x: np.ndarray, y: np.ndarray, labels: np.ndarray, rounds: int = 3, s
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 40_000, seed: int = 0) -> QualityModel:
-    """Fit on a random sample of about ``sample_rows`` documents, labelled or not.
+    """Fit on about ``sample_rows`` documents: labelled ones up to a half, the rest drawn from all.
 
     ``labels`` has doc_id and quality (1 good, 0 bad); null labels count as
-    unknown.  Only the sample's features reach the Spark driver, some 30
-    numbers a row.
+    unknown.  However rare the labels are in the collection, the sample holds
+    them.  Only the sample's features reach the Spark driver, some 30 numbers a
+    row.
     """
     content, metadata = content_features(), metadata_features(docs)
-    share = min(1.0, sample_rows / max(docs.count(), 1))
     columns = {f"c_{k}": v for k, v in content.items()} | {f"m_{k}": v for k, v in metadata.items()}
-    sample = materialize(docs.sample(share, seed).select("doc_id", *(v.alias(k) for k, v in columns.items())))
-    rated = labels.groupBy("doc_id").agg(F.min("quality").alias("quality"))
-    rows = sample.join(rated, "doc_id", "left").orderBy("doc_id").fillna(-1, ["quality"]).toPandas()
+    rated = labels.filter("quality IS NOT NULL").groupBy("doc_id").agg(F.min("quality").alias("__quality"))
+    chosen = materialize(rated.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(sample_rows // 2))
+    share = (sample_rows - chosen.count()) / max(docs.count(), 1)
+    # At most half a sample of ids is copied to the executors, whatever the size of the tables.
+    found = docs.drop("__quality").join(F.broadcast(chosen), "doc_id", "left")
+    sample = materialize(
+        found.filter(F.col("__quality").isNotNull() | (F.rand(seed) < share)).select(
+            "doc_id", "__quality", *(v.alias(k) for k, v in columns.items())
+        )
+    )
+    rows = sample.orderBy("doc_id").fillna(-1, ["__quality"]).toPandas()
     x, y = (rows[[c for c in columns if c[0] == kind]].to_numpy(float) for kind in "cm")
-    return QualityModel(*cotrain(x, y, rows["quality"].to_numpy(int)))
+    return QualityModel(*cotrain(x, y, rows["__quality"].to_numpy(int)))
 
 
 def classify(docs: DataFrame, model: QualityModel, least: float = 0.5) -> DataFrame:

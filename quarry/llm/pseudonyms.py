@@ -10,16 +10,21 @@ Everything is built from SQL expressions.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.sources.tables import read_table
 
+logger = logging.getLogger(__name__)
+
+PUBLIC_KEY = "public"
 ROUNDS = 8
 EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 KEY = r"(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)"
-DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
+DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\w)"
 PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
@@ -123,6 +128,16 @@ def _number(value: Column, key: str, kind: str) -> Column:
     return _let(_permuted_characters(_digits(value), key, kind), lambda d: _in_format(value, d))
 
 
+def _until(value: Column, permuted, valid) -> Column:
+    """``permuted`` applied again until the result is ``valid``, as ``value`` is.
+
+    This stays one to one among the valid values.  At least half of all results
+    are valid, so 64 steps do.
+    """
+    again = lambda found, _: F.when(valid(found), found).otherwise(permuted(found))
+    return F.aggregate(F.sequence(F.lit(1), F.lit(64)), permuted(value), again)
+
+
 def _address(value: Column, key: str) -> Column:
     part = F.split(value, r"\.")
     left, right = (part[i].cast("int") * 256 + part[i + 1].cast("int") for i in (0, 2))
@@ -151,16 +166,28 @@ def pseudonym(value: Column, key: str) -> Column:
     user = F.substring_index(value, "@", 1)
     email = F.concat(_permuted_characters(user, key, "email"), F.substring(value, F.length(user) + 1, F.length(value)))
     octets_fit = F.forall(F.split(value, r"\."), lambda x: x.cast("int") < 256)
-    forms = {r"^\d{4}-": "yyyy-MM-dd", "/": "MM/dd/yyyy", r"^\d\d\.": "dd.MM.yyyy"}
+    forms = {r"^\d{4}-": "yyyy-MM-dd", r"^\d{4}/": "yyyy/MM/dd", r"^\d\d\.": "dd.MM.yyyy"}
     whole = lambda pattern: value.rlike(f"^(?:{pattern})$")
     out = F.when(value.contains("@"), email)
     out = out.when(whole(r"[0-9a-f]{32,64}|[0-9A-F]{32,64}"), _permuted_characters(value, key, "key", 6))
     out = out.when(whole(r"\d{1,3}(?:\.\d{1,3}){3}"), F.when(octets_fit, _address(value, key)))
     for start, form in forms.items():
         out = out.when(whole(r"\d{2,4}[-/.]\d\d[-/.]\d{2,4}") & value.rlike(start), _date(value, form, key))
-    out = out.when(whole(r"\d{3}-\d\d-\d{4}"), F.when(~value.rlike("^(000|666|9)|-00-|-0000$"), _number(value, key, "social")))
+    # Slashed dates are read month first; those that can't be are days first, and stay so.
+    day_first = lambda v: v.rlike(r"^(1[3-9]|[23]\d)/")
+    out = out.when(
+        whole(r"\d\d/\d\d/\d{4}"),
+        F.when(
+            day_first(value) & F.try_to_timestamp(value, F.lit("dd/MM/yyyy")).isNotNull(),
+            _until(value, lambda v: _date(v, "dd/MM/yyyy", key), day_first),
+        ).otherwise(_date(value, "MM/dd/yyyy", key)),
+    )
+    issued = lambda v: ~v.rlike("^(000|666|9)|-00-|-0000$")
+    out = out.when(
+        whole(r"\d{3}-\d\d-\d{4}"), F.when(issued(value), _until(value, lambda v: _number(v, key, "social"), issued))
+    )
     out = out.when(whole(r"[\d -]{13,}") & F.call_function("luhn_check", _digits(value)), _card(value, key))
-    out = out.when(value.rlike(r"[+(.-]"), _number(value, key, "phone"))
+    out = out.when(whole(PHONE), _number(value, key, "phone"))
     return F.coalesce(out, value)
 
 
@@ -170,6 +197,8 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     Texts without personal data, empty and null texts come back unchanged.
     The same ``key`` gives the same pseudonyms in every run.
     """
+    if key == PUBLIC_KEY:
+        logger.warning("pseudonyms use the public key and can be reversed by anyone: set a secret one")
     whole = F.col(text).cast("string")
     found = docs.withColumn("__found", F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)))
     between = F.split(whole, ANY, -1)
@@ -184,5 +213,5 @@ def pseudonymized_documents_job(spark: SparkSession, data_dir: str) -> DataFrame
     Set ``spark.quarry.pseudonym.key`` to a secret; without it the pseudonyms
     are the same for everyone who runs the library.
     """
-    key = spark.conf.get("spark.quarry.pseudonym.key", "public")
+    key = spark.conf.get("spark.quarry.pseudonym.key", PUBLIC_KEY)
     return pseudonymize(read_table(spark, data_dir, "documents"), key)

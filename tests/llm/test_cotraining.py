@@ -29,3 +29,17 @@ def test_odd_rows_and_missing_labels(spark):
         rows = classify(docs, train_quality_model(docs, labels)).collect()
         assert len(rows) == 4 and all(0 <= r.quality_score <= 1 and r.kept for r in rows)
     assert classify(docs.limit(0), train_quality_model(docs.limit(0), one)).count() == 0
+
+
+def test_rare_labels_still_teach(spark):
+    """One document in a hundred has a label; a sample of all documents would hold some eight of them."""
+    folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
+    docs = spark.read.parquet(f"{folder}/documents.parquet")
+    labels = spark.read.parquet(f"{folder}/labels.parquet")
+    few = labels.orderBy(F.xxhash64("doc_id")).limit(docs.count() // 100)
+    model = train_quality_model(docs, few, sample_rows=1000)
+    bad = classify(docs, model).join(labels.filter("quality = 0"), "doc_id").join(few, "doc_id", "left_anti")
+    good = classify(docs, model).join(labels.filter("quality = 1"), "doc_id").join(few, "doc_id", "left_anti")
+    kept = F.avg(F.col("kept").cast("int"))
+    assert bad.agg(kept).first()[0] < 0.3
+    assert good.agg(kept).first()[0] > 0.97

@@ -48,3 +48,31 @@ def test_permutations_are_one_to_one(spark):
     assert changed.count() == 10_000 and changed.filter("length(y) <> 4").isEmpty()
     pairs = spark.range(75 * 487).select(_permuted_pair(F.floor(F.col("id") / 487), F.col("id") % 487, (75, 487), "k", "d").alias("p"))
     assert pairs.distinct().count() == 75 * 487
+
+
+def test_every_form_of_date(spark):
+    # Made-up dates: days first, year first with slashes, and impossible ones.
+    first, second, third = run(spark, ["born 25/12/1984.", "born 1984/12/25.", "born 31/02/1984 or 1984/13/25."])
+    day, month, year = map(int, re.fullmatch(r"born (\d\d)/(\d\d)/(\d{4})\.", first).groups())
+    assert day > 12 and datetime.date(year, month, day) != datetime.date(1984, 12, 25)
+    year, month, day = map(int, re.fullmatch(r"born (\d{4})/(\d\d)/(\d\d)\.", second).groups())
+    assert datetime.date(year, month, day) != datetime.date(1984, 12, 25)
+    assert third == "born 31/02/1984 or 1984/13/25."
+    # No two days share a pseudonym, whichever way round they are written.
+    days = [datetime.date(1980, 1, 1) + datetime.timedelta(i) for i in range(1500)]
+    written = {d.strftime(form) for d in days for form in ("%m/%d/%Y", "%d/%m/%Y")}
+    assert len(set(run(spark, sorted(written)))) == len(written)
+
+
+def test_numbers_that_fail_their_check_stay(spark):
+    # Made-up numbers: no card, and no social security numbers.
+    texts = ["1234-5678-9012-3456", "666-12-3456", "000-12-3456 and 912-12-3456", "123-00-1234"]
+    assert run(spark, texts) == texts
+
+
+def test_social_security_numbers_stay_valid(spark):
+    # Made-up numbers for the test.
+    numbers = [f"{area:03}-{area % 99 + 1:02}-{area * 7 + 1:04}" for area in range(1, 900) if area != 666]
+    changed = run(spark, numbers)
+    assert len(set(changed)) == len(numbers) and not set(changed) & set(numbers)
+    assert not [n for n in changed if re.search("^(000|666|9)|-00-|-0000$", n) or not re.fullmatch(r"\d{3}-\d\d-\d{4}", n)]
