@@ -104,34 +104,44 @@ class QualityModel:
         return 1 / (1 + F.exp(-z))
 
 
+def _held_out_margins(x: np.ndarray, taught: np.ndarray, use: set[int], labels: np.ndarray) -> np.ndarray:
+    """Margin of every known row by a view fitted without that row's quarter of the labels."""
+    margins = np.zeros(len(labels))
+    # A quarter of either label, so that rare bad documents are in each.
+    for i in range(4):
+        fold = np.concatenate([np.flatnonzero(labels == label)[i::4] for label in (0, 1)])
+        rows = sorted(use.difference(fold.tolist()))
+        margins[fold] = _margin(x[fold], _fit(x[rows], taught[rows]))
+    return margins
+
+
 def cotrain(x: np.ndarray, y: np.ndarray, labels: np.ndarray, rounds: int = 3, sure: float = 0.97) -> tuple:
     """Weights of views ``x`` and ``y`` and of their combination.
 
-    ``labels`` holds 1 (good), 0 (bad) or -1 (unknown).  Every fourth row of
-    either label is kept for calibration.  In each round a view passes on at most a tenth
-    of the unknown rows for either label, the surest first.
+    ``labels`` holds 1 (good), 0 (bad) or -1 (unknown).  In each round a view
+    passes on at most a tenth of the unknown rows for either label, the surest
+    first.  How sure it may be is measured on labels it was fitted without, so
+    a view that knows nothing teaches nothing.  The combination is calibrated
+    on such labels too.
     """
-    known = np.flatnonzero(labels >= 0)
-    # A quarter of either label, so that rare bad documents are in both parts.
-    check = np.sort(np.concatenate([np.flatnonzero(labels == label)[::4] for label in (0, 1)]))
-    fit = np.setdiff1d(known, check)
-    unknown = np.flatnonzero(labels < 0)
+    known, unknown = np.flatnonzero(labels >= 0), np.flatnonzero(labels < 0)
+    views, truth = [x, y], labels[known].astype(float)
     taught = [labels.astype(float), labels.astype(float)]
-    use = [set(fit.tolist()), set(fit.tolist())]
-    views = [x, y]
+    use = [set(known.tolist()), set(known.tolist())]
     for turn in range(rounds + 1):
         weights = [_fit(v[rows := sorted(u)], t[rows]) for v, u, t in zip(views, use, taught)]
+        held_out = np.column_stack([_held_out_margins(v, t, u, labels)[known] for v, u, t in zip(views, use, taught)])
         if turn == rounds or not len(unknown):
             break
         for view, other in ((0, 1), (1, 0)):
-            p = 1 / (1 + np.exp(-_margin(views[view][unknown], weights[view])))
+            scale = _fit(held_out[:, [view]], truth)
+            p = 1 / (1 + np.exp(-_margin(_margin(views[view][unknown], weights[view])[:, None], scale)))
             for label, certainty in ((1.0, p), (0.0, 1 - p)):
                 best = np.argsort(-certainty, kind="stable")[: max(1, len(unknown) // 10)]
                 best = unknown[best[certainty[best] >= sure]]
                 taught[other][best] = label
                 use[other].update(best.tolist())
-    margins = np.column_stack([_margin(v, w) for v, w in zip(views, weights)])
-    return *weights, _fit(margins[check], labels[check].astype(float))
+    return *weights, _fit(held_out, truth)
 
 
 def train_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 40_000, seed: int = 0) -> QualityModel:

@@ -32,14 +32,16 @@ def test_odd_rows_and_missing_labels(spark):
 
 
 def test_rare_labels_still_teach(spark):
-    """One document in a hundred has a label; a sample of all documents would hold some eight of them."""
+    """One document in a hundred has a label; a sample of all documents would hold some ten of them."""
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs = spark.read.parquet(f"{folder}/documents.parquet")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
-    few = labels.orderBy(F.xxhash64("doc_id")).limit(docs.count() // 100)
-    model = train_quality_model(docs, few, sample_rows=1000)
-    bad = classify(docs, model).join(labels.filter("quality = 0"), "doc_id").join(few, "doc_id", "left_anti")
-    good = classify(docs, model).join(labels.filter("quality = 1"), "doc_id").join(few, "doc_id", "left_anti")
-    kept = F.avg(F.col("kept").cast("int"))
-    assert bad.agg(kept).first()[0] < 0.3
-    assert good.agg(kept).first()[0] > 0.97
+    kept = {0: [], 1: []}
+    for draw in range(3):
+        few = labels.orderBy(F.xxhash64(F.lit(draw), "doc_id")).limit(docs.count() // 100)
+        model = train_quality_model(docs, few, sample_rows=1000)
+        others = classify(docs, model).join(labels, "doc_id").join(few, "doc_id", "left_anti")
+        for row in others.groupBy("quality").agg(F.avg(F.col("kept").cast("int")).alias("share")).collect():
+            kept[row.quality].append(row.share)
+    # A few bad documents among the labels may happen to be odd ones, so two draws of three count.
+    assert sorted(kept[0])[1] < 0.1 and min(kept[1]) > 0.97
