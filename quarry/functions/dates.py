@@ -21,29 +21,25 @@ def parse_timestamp(col: Column, formats: Sequence[str] = TIMESTAMP_FORMATS) ->
 
 
 def parse_us_date(col: Column) -> Column:
-    """``M/d/yyyy`` text to a date; NULL for empty, malformed or impossible dates."""
-    text = F.trim(col)
-    return F.when(
-        text.rlike(US_DATE), F.to_date(F.try_to_timestamp(text, F.lit("M/d/yyyy")))
-    )
+    """``M/d/yyyy`` text to a date; NULL for empty, padded, malformed or impossible dates."""
+    return F.when(col.rlike(US_DATE), F.to_date(F.try_to_timestamp(col, F.lit("M/d/yyyy"))))
 
 
 def parse_release_date(col: Column) -> Column:
     """Dates written ``2016-06-24``, ``6/24/2016`` or ``June 24, 2016`` (English month).
 
-    Anything else (a bare year, 'TBA', impossible dates) gives NULL.
+    Anything else (a bare year, 'TBA', padded or impossible dates) gives NULL.
     """
-    text = F.trim(col)
     iso = F.when(
-        text.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"),
-        F.to_date(F.try_to_timestamp(text, F.lit("yyyy-M-d"))),
+        col.rlike(r"^\d{4}-\d{1,2}-\d{1,2}$"),
+        F.to_date(F.try_to_timestamp(col, F.lit("yyyy-M-d"))),
     )
     us = F.when(
-        text.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"),
-        F.to_date(F.try_to_timestamp(text, F.lit("M/d/yyyy"))),
+        col.rlike(r"^\d{1,2}/\d{1,2}/\d{4}$"),
+        F.to_date(F.try_to_timestamp(col, F.lit("M/d/yyyy"))),
     )
     long_form = F.when(
-        text.rlike(r"^[A-Za-z]+ \d{1,2}, \d{4}$"),
-        F.to_date(F.try_to_timestamp(text, F.lit("MMMM d, yyyy"))),
+        col.rlike(r"^[A-Za-z]+ \d{1,2}, \d{4}$"),
+        F.to_date(F.try_to_timestamp(col, F.lit("MMMM d, yyyy"))),
     )
     return F.coalesce(iso, us, long_form)

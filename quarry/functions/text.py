@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 _EDGES = r"(?U)^\s+|\s+$"
 
 # A plain decimal number: optional sign, digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?(\d+(\.\d*)?|\.\d+)$"
+PLAIN_NUMBER = r"^[+-]?\d+(\.\d+)?$"
 
 
 def strip_whitespace(col: Column) -> Column:

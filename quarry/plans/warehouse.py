@@ -37,7 +37,7 @@ from quarry.operators.ordered import asc, global_row_number
 from quarry.session import materialize, new_folder
 from quarry.sources.catalog import WriteOutcome, append_rows, read_target, write_many
 from quarry.sources.files import DEFAULT_NA_TOKENS, blank_tokens
-from quarry.sources.tables import RetailStar, load_retail_star, read_table
+from quarry.sources.tables import RetailStar, load_retail_star, read_table, table_path
 from quarry.sources.versions import latest_version, read_version, subfolders, version_path, write_version
 
 logger = logging.getLogger(__name__)
@@ -297,6 +297,12 @@ def migrate_tables(
     return spark.createDataFrame(rows, "table_name string, source_rows bigint, target_rows bigint")
 
 
+def _without(rows: DataFrame, known: DataFrame, key: str) -> DataFrame:
+    """Rows whose ``key`` is not in ``known``; a missing key is a key like any other."""
+    there = known.select(F.col(key).alias("__known"))
+    return rows.join(there, rows[key].eqNullSafe(there["__known"]), "left_anti")
+
+
 def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **range_options) -> RetailStar:
     """Upsert loaded staging rows into an existing star.
 
@@ -324,15 +330,13 @@ def merge_staging_into_star(star: RetailStar, loaded: DataFrame, **range_options
     )
     products = star.products.select("product_key", *PRODUCT_ATTRIBUTES).unionByName(added)
 
-    new_customers = _latest_attributes(loaded, "customer_id", CUSTOMER_ATTRIBUTES).join(
-        star.customers.select("customer_id"), "customer_id", "left_anti"
+    new_customers = _without(
+        _latest_attributes(loaded, "customer_id", CUSTOMER_ATTRIBUTES), star.customers, "customer_id"
     )
     customers = star.customers.select("customer_id", *CUSTOMER_ATTRIBUTES).unionByName(
         new_customers
     )
-    new_orders = _latest_attributes(loaded, "order_id", ORDER_ATTRIBUTES).join(
-        star.orders.select("order_id"), "order_id", "left_anti"
-    )
+    new_orders = _without(_latest_attributes(loaded, "order_id", ORDER_ATTRIBUTES), star.orders, "order_id")
     orders = star.orders.select("order_id", *ORDER_ATTRIBUTES).unionByName(new_orders)
 
     staged_items = _typed_items(_attach_product_key(latest_lines(loaded), products))
@@ -497,7 +501,15 @@ def load_with_sentinels(raw: DataFrame, extra_tokens=("?",)) -> DataFrame:
 
 
 def _staging(spark: SparkSession, base_dir: str) -> DataFrame:
-    return read_table(spark, base_dir, "store_staging_rows")
+    """The staging export, read with its declared schema."""
+    return spark.read.schema(STAGING_SCHEMA).parquet(table_path(base_dir, "store_staging_rows"))
+
+
+def _as_text(spark: SparkSession, base_dir: str, table: str) -> DataFrame:
+    """A raw file read with a declared schema in which every column is text."""
+    path = table_path(base_dir, table)
+    columns = spark.read.parquet(path).columns
+    return spark.read.schema(", ".join(f"`{c}` string" for c in columns)).parquet(path)
 
 
 def load_sales_staging_job(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -546,7 +558,7 @@ def load_movie_catalog_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the parsed movie file, with ids, to two targets; the rows of the first."""
     folder = new_folder(spark, "movies")
     targets = [{"path": f"{folder}/first"}, {"path": f"{folder}/second"}]
-    failed = [o for o in load_movies_to_targets(read_table(spark, base_dir, "movie_catalog"), targets) if not o.ok]
+    failed = [o for o in load_movies_to_targets(_as_text(spark, base_dir, "movie_catalog"), targets) if not o.ok]
     if failed:
         raise RuntimeError(f"movie load failed: {failed}")
     return read_target(spark, targets[0])
@@ -555,7 +567,7 @@ def load_movie_catalog_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def load_bank_with_sentinels_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Append the bank file, names tidied and missing-value tokens as NULL, to a new table; its rows."""
     target = {"path": new_folder(spark, "bank")}
-    append_rows(load_with_sentinels(read_table(spark, base_dir, "bank_accounts_raw")), target, batch_size=1000)
+    append_rows(load_with_sentinels(_as_text(spark, base_dir, "bank_accounts_raw")), target, batch_size=1000)
     return read_target(spark, target)
 
 

@@ -44,7 +44,9 @@ def run_staging_ingest(
     ``staging`` is a streaming DataFrame of raw export rows.  Every batch
     writes ``<table_dir>/batch=<id>`` and ``<quarantine_dir>/batch=<id>``.
     """
-    distinct = staging.dropDuplicates(["row_id"])
+    # A row whose dates parse is no copy of one with the same id whose dates don't.
+    dated = parse_us_date(F.col("order_date")).isNotNull() & parse_us_date(F.col("ship_date")).isNotNull()
+    distinct = staging.withColumn("__dated", dated).dropDuplicates(["row_id", "__dated"]).drop("__dated")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         result = load_staging_rows(batch)

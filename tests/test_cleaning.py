@@ -11,7 +11,7 @@ from quarry.functions.names import clean_names, snake_case, unique_names
 from quarry.operators.quantiles import exact_quantiles
 from quarry.plans import cleaning
 
-NUMBER = re.compile(r"^[+-]?(\d+(\.\d*)?|\.\d+)$")
+NUMBER = re.compile(r"^[+-]?\d+(\.\d+)?$")
 
 
 def _pandas(base, table):

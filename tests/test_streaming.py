@@ -43,7 +43,7 @@ def _split(base, table, folder, parts, sort=None, first=None):
 
 def _parse(text):
     try:
-        m, d, y = text.strip().split("/")
+        m, d, y = text.split("/")
         if len(y) != 4:
             return None
         return dt.date(int(y), int(m), int(d))
@@ -130,3 +130,17 @@ def test_payment_totals_with_resent_copies(spark, request, folder, scratch):
         assert got[t].total_value == sum(g.payment_value, Decimal(0))
         assert got[t].orders == g.order_id.nunique()
     assert len(got) == distinct.payment_type.nunique()
+
+
+def test_a_corrected_row_follows_a_bad_one(spark, sf0001, scratch):
+    src, out = os.path.join(scratch, "src"), os.path.join(scratch, "out")
+    rows = pq.read_table(os.path.join(sf0001, "store_staging_rows.parquet"))
+    good = rows.to_pandas().query("ship_date != 'TBD' and ship_date != ''").head(1)
+    os.makedirs(src)
+    for name, date in (("a", "TBD"), ("b", good.ship_date.iloc[0]), ("c", good.ship_date.iloc[0])):
+        part = pa.Table.from_pandas(good.assign(ship_date=date), schema=rows.schema, preserve_index=False)
+        pq.write_table(part, os.path.join(src, f"{name}.parquet"))
+    schema = spark.read.parquet(src).schema
+    stream = parquet_stream(spark, src, schema, max_files_per_trigger=1)
+    run_staging_ingest(stream, f"{out}/table", f"{out}/quarantine", f"{out}/ckpt").awaitTermination()
+    assert read_ingested(spark, f"{out}/table").count() == read_ingested(spark, f"{out}/quarantine").count() == 1

@@ -7,7 +7,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.plans import quality, transactions, warehouse
-from quarry.sources.tables import load_retail_star, read_table
+from quarry.session import materialize
+from quarry.sources.tables import RetailStar, load_retail_star, read_table
 from tests.oracle import assert_same_rows, duck_rows
 
 
@@ -257,6 +258,7 @@ def test_movie_and_bank_loaders(spark, sf001):
             ("D", "2016", "abc", "$1,000"),
             ("E", "TBA", None, "12.005"),
             ("F", "2/30/2016", "-5", "1e5"),
+            ("G", " 6/24/2016", "$.5", "5."),
         ],
         "movie_title string, release_date string, budget string, revenue string",
     )
@@ -275,6 +277,7 @@ def test_movie_and_bank_loaders(spark, sf001):
     assert got["E"].release_date is None and got["E"].revenue == Decimal("12.01")
     assert got["F"].release_date is None and got["F"].budget == Decimal("-5.00")
     assert got["F"].revenue is None
+    assert (got["G"].release_date, got["G"].budget, got["G"].revenue) == (None, None, None)
     bank = warehouse.load_bank_with_sentinels_job(spark, sf001)
     assert bank.columns == [
         "customerid", "age", "balance", "creditscore", "employmentstatus", "city", "accountopenedat",
@@ -301,7 +304,7 @@ def _money_text(v):
     if v is None:
         return None
     s = v.replace("$", "").replace(",", "").strip()
-    if not re.fullmatch(r"[+-]?(\d+(\.\d*)?|\.\d+)", s):
+    if not re.fullmatch(r"[+-]?\d+(\.\d+)?", s):
         return None
     return Decimal(s).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
 
@@ -385,3 +388,23 @@ def test_a_failed_check_keeps_the_former_warehouse(spark, sf0001, scratch):
     short = replace(merged, items=merged.items.filter(F.col("row_id") != star.items.first().row_id))
     found = {c.check_name: c.passed for c in warehouse.merge_checks(star, loaded, short).collect()}
     assert not found["rows:order_items"] and found["rows:orders"]
+
+
+def test_rows_without_ids_are_merged_once(spark, sf0001):
+    star = load_retail_star(spark, sf0001)
+    loaded = warehouse.load_staging_rows(spark.read.parquet(f"{sf0001}/store_staging_rows.parquet")).loaded
+    blank = F.when(F.col("row_id") % 3 > 0, F.col("customer_id")).alias("customer_id")
+    loaded = loaded.withColumns({"customer_id": blank, "order_id": F.when(F.col("row_id") % 5 > 0, F.col("order_id"))})
+    once = warehouse.merge_staging_into_star(star, loaded)
+    once = RetailStar(*(materialize(t) for t in (once.customers, once.products, once.orders, once.items)))
+    twice = warehouse.merge_staging_into_star(once, loaded)
+    assert once.customers.filter("customer_id IS NULL").count() == once.orders.filter("order_id IS NULL").count() == 1
+    for name in ("customers", "products", "orders", "items"):
+        assert getattr(twice, name).count() == getattr(once, name).count()
+
+
+def test_padded_dates_are_quarantined(spark, sf0001):
+    rows = spark.read.schema(warehouse.STAGING_SCHEMA).parquet(f"{sf0001}/store_staging_rows.parquet").limit(4)
+    padded = rows.withColumn("order_date", F.concat(F.lit(" "), "order_date"))
+    result = warehouse.load_staging_rows(padded)
+    assert result.loaded.isEmpty() and result.quarantine.count() == 4
