@@ -14,7 +14,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
@@ -26,6 +26,8 @@ from quarry.sources.tables import read_table
 BANDS, ROWS, BITS = 42, 6, 4
 _HASHES = BANDS * ROWS
 _LONGS = math.ceil(_HASHES * BITS / 64)
+# Bands that would compare a node with more others than this are searched by rare shingles.
+_CROWD = 64
 _RANDOM = np.random.default_rng(7).integers(0, 2**32, (2, _HASHES), dtype=np.uint32)
 _FACTORS, _OFFSETS = (_RANDOM[0] | np.uint32(1))[:, None], _RANDOM[1][:, None]
 
@@ -100,6 +102,80 @@ def _confirm(percent: int, size: int):
     return run
 
 
+def _shingles(size: int):
+    """Every shingle of each node's text, with the number of its shingles."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for node, text in zip(batch["node"], batch["text"]):
+                found = shingle_set(text.as_py(), size).view(np.int64)
+                yield pa.record_batch(
+                    {
+                        "node": pa.array([node.as_py()] * len(found), pa.binary()),
+                        "n": pa.array(np.full(len(found), len(found))),
+                        "shingle": pa.array(found),
+                    }
+                )
+
+    return run
+
+
+def rare_shingles(texts: DataFrame, percent: int, size: int) -> DataFrame:
+    """The shingles (node, n, shingle) by which any two texts alike enough find each other.
+
+    Two sets that share ``percent`` per cent of their union, each sorted from
+    the rarest shingle to the commonest, have one in common among the first
+    n - ceil(n * percent / 100) + 1.  A shingle of one text only finds nobody,
+    so it takes up a place and is not returned.
+    """
+    every = materialize(
+        texts.select("node", "text").mapInArrow(_shingles(size), "node binary, n long, shingle long")
+    )
+    repeated = every.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    # One list per text, no longer than the text itself.
+    common = (
+        every.join(repeated, "shingle")
+        .groupBy("node", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+    )
+    places = F.expr(f"n - (n * {percent} + 99) DIV 100 + 1 - (n - size(common))").cast("int")
+    first = F.slice("common", F.lit(1), F.greatest(places, F.lit(0)))
+    return common.select("node", "n", F.explode(first).alias("s")).select("node", "n", "s.shingle")
+
+
+def pairs_across(rows: DataFrame, key: str, alike: Column) -> DataFrame:
+    """Pairs (a, b) of nodes with a common ``key`` but different components for which ``alike`` holds.
+
+    ``rows`` has the key, node, component and signature; ``alike`` reads the
+    signatures as left and right.  Each pair has a member outside the key's
+    largest component, so only those outside are compared with all: a large
+    group of near copies costs nothing unless others share its keys.
+    """
+    parts = rows.groupBy(key, "component").agg(F.count("*").alias("nodes"))
+    largest = (
+        parts.groupBy(key)
+        .agg(F.max_by("component", F.struct("nodes", "component")).alias("largest"), F.count("*").alias("parts"))
+        .filter("parts > 1")
+    )
+    placed = rows.join(largest, key).select(key, "node", "component", "signature", "largest")
+    outside = placed.filter("component <> largest").select(
+        key, F.col("node").alias("a"), F.col("component").alias("x"), F.col("signature").alias("left")
+    )
+    every = placed.select(
+        key,
+        F.col("node").alias("b"),
+        F.col("component").alias("y"),
+        F.col("signature").alias("right"),
+        (F.col("component") == F.col("largest")).alias("inside"),
+    )
+    return (
+        outside.join(every, key)
+        .filter((F.col("x") != F.col("y")) & (F.col("inside") | (F.col("a") < F.col("b"))) & alike)
+        .select("a", "b")
+        .distinct()
+    )
+
+
 def estimated_similarity(x: str, y: str):
     """Similarity of two packed signature columns, from the bits in which they differ.
 
@@ -139,7 +215,9 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
     copied text among those it shares a band with, which joins large groups of
     near copies without pairing their members.  Nodes that share a band but no
     component afterwards are then compared directly, so that no link between
-    two components is missed.
+    two components is missed.  Where a band holds many such nodes, as pages with
+    the same menu do, they are compared only if they share one of their rarest
+    shingles, which all pairs alike enough do.
     """
     source = docs.select(
         F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text")
@@ -180,7 +258,6 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
     )
 
     signature = nodes.select("node", "signature")
-    banded_signature = nodes.select("node", "signature", "bands")
     left = signature.toDF("a", "left")
     right = signature.toDF("b", "right")
     alike = estimated_similarity("left", "right")
@@ -211,20 +288,21 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
     placed = shared.join(joined, "node", "left").select(
         "band", "node", F.coalesce("component", "node").alias("component")
     )
-    split = placed.groupBy("band").agg(F.min("component").alias("x"), F.max("component").alias("y")).filter("x <> y")
-    apart = materialize(placed.join(split.select("band"), "band").join(banded_signature, "node"))
-    # A pair that shares several bands is proposed in the lowest of them only.
-    lowest = F.array_min(F.array_intersect("bands_a", "bands_b"))
-    pairs = (
-        apart.select("node", "component", "signature", "bands", "band")
-        .toDF("a", "x", "left", "bands_a", "band")
-        .join(
-            apart.select("node", "component", "signature", "bands", "band").toDF("b", "y", "right", "bands_b", "band"),
-            "band",
-        )
-        .filter((F.col("a") < F.col("b")) & (F.col("x") != F.col("y")) & (alike >= least) & (F.col("band") == lowest))
-        .select("a", "b")
+    # Nodes outside a band's largest component: the others each node is compared with.
+    split = (
+        placed.groupBy("band", "component")
+        .agg(F.count("*").alias("nodes"))
+        .groupBy("band")
+        .agg((F.sum("nodes") - F.max("nodes")).alias("outside"))
+        .filter("outside > 0")
     )
+    apart = materialize(placed.join(split, "band").join(signature, "node"))
+    likely = alike >= least
+    direct = pairs_across(apart.filter(F.col("outside") <= _CROWD), "band", likely)
+    crowd = materialize(apart.filter(F.col("outside") > _CROWD).select("node", "component", "signature").distinct())
+    rare = rare_shingles(texts.join(crowd.select("node"), "node"), percent, shingle_words)
+    by_shingle = pairs_across(rare.join(crowd, "node"), "shingle", likely)
+    pairs = direct.union(by_shingle).distinct()
     component = connected_components(links.union(confirmed(pairs)))
 
     found = component.join(nodes.select("node", "doc_id"), "node")

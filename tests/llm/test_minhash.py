@@ -1,5 +1,8 @@
 import random
 
+from pyspark.sql import functions as F
+
+from quarry.llm import minhash
 from quarry.llm.minhash import near_duplicates
 
 
@@ -62,3 +65,31 @@ def test_a_repeated_id_with_other_texts_loses_no_link(spark):
     found = {r.doc_id: r.component_id for r in near_duplicates(docs).filter("doc_id >= 100").collect()}
     assert found == {100 + i: 0 if i % 2 else 100 + i for i in range(12)}
     assert near_duplicates(docs).filter("doc_id IS NULL").select("component_id").distinct().count() == 6
+
+
+def pages_with_a_common_menu(pages):
+    """Made-up pages: 200 words of menu, 60 of their own; every tenth page has a near copy."""
+    menu = " ".join(f"menu{i}" for i in range(200))
+    texts = [f"{menu} " + " ".join(f"p{page}w{i}" for i in range(60)) for page in range(pages)]
+    return list(enumerate(texts + [f"{text} more" for text in texts[::10]]))
+
+
+def test_pages_with_a_common_menu(spark):
+    rows = pages_with_a_common_menu(150)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs).collect()} == brute_force(rows)
+
+
+def test_any_crowd_is_searched_whole(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_CROWD", 0)
+    test_components_equal_all_pairs_comparison(spark)
+
+
+def test_rare_shingles_join_alike_pages_only(spark):
+    rows = pages_with_a_common_menu(300)
+    texts = spark.createDataFrame(rows, "id long, text string").select(
+        F.col("id").cast("string").cast("binary").alias("node"), "text"
+    )
+    rare = minhash.rare_shingles(texts, 85, 5)
+    pairs = rare.alias("x").join(rare.alias("y"), "shingle").filter("x.node < y.node")
+    assert pairs.select("x.node", "y.node").distinct().count() == 30
