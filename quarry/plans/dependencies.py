@@ -39,7 +39,8 @@ def column_dependencies(df: DataFrame) -> DataFrame:
         )
         for i, j in combinations(range(len(names)), 2)
     ]
-    texts = df.distinct().select(*[_text(df, c).alias(f"c{i}") for i, c in enumerate(names)])
+    # Written first: the few partitions left after removing copies would otherwise do all the counting.
+    texts = materialize(df.distinct().select(*[_text(df, c).alias(f"c{i}") for i, c in enumerate(names)]))
     counts = materialize(
         texts.select(F.explode(F.array(*pairs)).alias("p"))
         .groupBy("p.a", "p.b", "p.x", "p.y")
