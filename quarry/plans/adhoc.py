@@ -58,10 +58,15 @@ class ChangeResult:
     affected: list[tuple[str, int]]
 
     def report(self, spark: SparkSession) -> DataFrame:
-        return spark.createDataFrame(
-            [(i + 1, kind, n) for i, (kind, n) in enumerate(self.affected)],
-            "step int, change string, rows_affected bigint",
-        )
+        return change_report(spark, self.affected)
+
+
+def change_report(spark: SparkSession, affected: Sequence[tuple[str, int]]) -> DataFrame:
+    """One row for each change, in order: its kind and the number of rows it touched."""
+    return spark.createDataFrame(
+        [(i + 1, kind, n) for i, (kind, n) in enumerate(affected)],
+        "step int, change string, rows_affected bigint",
+    )
 
 
 def apply_changes(table: DataFrame, changes: Sequence[Insert | Update | Delete]) -> ChangeResult:
