@@ -5,8 +5,9 @@ of S characters stands first or last.  That depends on the run alone, so an
 edit elsewhere in the text never changes which runs are chosen.  The
 fingerprint keeps the chosen runs whose hashes are below a fixed limit, with
 their positions, so that it grows with the text and a shared passage leaves the
-same runs in texts of any length.  Short texts keep all their runs.  Two texts are as alike as the runs that they share in the same
-order, so that insertions and deletions cost only the runs they touch.
+same runs in texts of any length.  Short texts keep all their runs, and so do
+long ones with a share of 1.  Two texts are as alike as the runs that they share
+in the same order, so that insertions and deletions cost only the runs they touch.
 """
 
 from bisect import bisect_left
@@ -15,13 +16,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
 K, S = 24, 12
-# Hashes have 40 bits; an eighth of the syncmers is below the limit.
-LIMIT, LEAST = 2**37, 96
+# Share of its syncmers that a long text keeps, and how many a text keeps at least.
+SHARE, LEAST = 1 / 8, 96
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BLOCK = 1 << 18
 
@@ -59,20 +60,25 @@ def syncmers(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes) * _STEP, np.concatenate(places)
 
 
-def fingerprint(text: str | None) -> str:
+def _limit(share: float) -> int:
+    """The 40-bit hash below which that share of all syncmers lies."""
+    return int(share * 2**40)
+
+
+def fingerprint(text: str | None, share: float = SHARE) -> str:
     """Syncmers as hash:position in hex, by ascending hash; empty without text.
 
-    All with a hash below ``LIMIT``, and the next ones up to ``LEAST`` in all.
+    The ``share`` with the smallest hashes, or ``LEAST`` if these are more; 1 keeps all.
     """
     hashes, places = syncmers(text or "")
     kept, first = np.unique(hashes >> np.uint64(24), return_index=True)
-    size = max(LEAST, int(np.searchsorted(kept, np.uint64(LIMIT))))
+    size = max(LEAST, int(np.searchsorted(kept, np.uint64(_limit(share)))))
     return " ".join(f"{h:x}:{p:x}" for h, p in zip(kept[:size].tolist(), places[first[:size]].tolist()))
 
 
-def _complete_to(anchors: dict[int, int]) -> float:
+def _complete_to(anchors: dict[int, int], share: float) -> float:
     """The hash up to which a fingerprint holds all syncmers of its text."""
-    return max(LIMIT - 1, *anchors) if len(anchors) >= LEAST else float("inf")
+    return max(_limit(share) - 1, *anchors) if len(anchors) >= LEAST else float("inf")
 
 
 def _longest_rise(values: list[int]) -> int:
@@ -84,40 +90,50 @@ def _longest_rise(values: list[int]) -> int:
     return len(ends)
 
 
-def likeness(left: str, right: str) -> float:
+def likeness(left: str, right: str, share: float = SHARE) -> float:
     """Share of anchors that both texts have in the same order, from 0 to 1.
 
     It is taken over the hashes up to which both fingerprints are complete, which
-    estimates the share over all syncmers.  Two empty texts are alike.
+    estimates the share over all syncmers, and equals it for fingerprints made with
+    a ``share`` of 1.  Two empty texts are alike.
     """
     if left == right:
         return 1.0
     x, y = ({int(h, 16): int(p, 16) for h, p in (a.split(":") for a in f.split())} for f in (left, right))
-    end = min(_complete_to(x), _complete_to(y))
+    end = min(_complete_to(x, share), _complete_to(y, share))
     shared = sorted((x[h], y[h]) for h in x.keys() & y.keys() if h <= end)
     return _longest_rise([place for _, place in shared]) / sum(h <= end for h in x.keys() | y.keys())
 
 
-def fingerprint_batches(batches: Iterator[pa.RecordBatch], text: str, name: str) -> Iterator[pa.RecordBatch]:
+def fingerprint_batches(
+    batches: Iterator[pa.RecordBatch], text: str, name: str, share: float = SHARE
+) -> Iterator[pa.RecordBatch]:
     """Arrow batches with the fingerprint of ``text`` added as ``name``.
 
     For jobs that do more with the texts in the same Python worker.
     """
     for batch in batches:
-        found = pa.array([fingerprint(t.as_py()) for t in batch[text]], pa.string())
+        found = pa.array([fingerprint(t.as_py(), share) for t in batch[text]], pa.string())
         yield pa.record_batch([*batch.columns, found], [*batch.schema.names, name])
 
 
-def with_fingerprint(docs: DataFrame, text: str = "text", name: str = "fingerprint") -> DataFrame:
+def with_fingerprint(
+    docs: DataFrame, text: str = "text", name: str = "fingerprint", share: float = SHARE
+) -> DataFrame:
     """``docs`` with the fingerprint of ``text`` in column ``name``, which it replaces.
 
     Null and empty texts have an empty fingerprint; equal texts have equal ones.
     """
     given = docs.drop(name)
-    return given.mapInArrow(lambda batches: fingerprint_batches(batches, text, name), given.withColumn(name, F.lit("")).schema)
+    return given.mapInArrow(
+        lambda batches: fingerprint_batches(batches, text, name, share), given.withColumn(name, F.lit("")).schema
+    )
+
+
+def likeness_of(left: str | Column, right: str | Column, share: float = SHARE) -> Column:
+    """``likeness`` of two fingerprint columns, both made with this ``share``."""
 
+    def alike(left: pd.Series, right: pd.Series) -> pd.Series:
+        return pd.Series([likeness(a, b, share) for a, b in zip(left, right)], dtype=float)
 
-@F.pandas_udf(DoubleType())
-def likeness_of(left: pd.Series, right: pd.Series) -> pd.Series:
-    """``likeness`` of two fingerprint columns."""
-    return pd.Series([likeness(a, b) for a, b in zip(left, right)], dtype=float)
+    return F.pandas_udf(alike, DoubleType())(left, right)

@@ -1,6 +1,8 @@
 import random
 
-from quarry.llm.syncmers import K, fingerprint, likeness, likeness_of, syncmers, with_fingerprint
+import numpy as np
+
+from quarry.llm.syncmers import K, S, _run_hashes, fingerprint, likeness, likeness_of, syncmers, with_fingerprint
 
 
 def prose(seed, n=3000):
@@ -18,6 +20,33 @@ def test_choice_depends_on_the_run_alone():
     assert len(set(syncmers(long)[0].tolist())) <= len(hashes) + K
 
 
+def test_choice_equals_a_plain_search():
+    text = prose(9, 2000) + "aaaa" * 20
+    inner = _run_hashes(np.frombuffer(text.encode("utf-32-le"), np.uint32), S).tolist()
+    expected = []
+    for place in range(len(text) - K + 1):
+        window = inner[place : place + K - S + 1]
+        if min(window) in (window[0], window[-1]):
+            expected.append(place)
+    assert syncmers(text)[1].tolist() == expected
+
+
+def test_a_share_of_one_keeps_all_and_bounds_the_error_of_the_default():
+    errors = []
+    for seed in range(12):
+        text = prose(seed, 40_000)
+        cut = len(text) * (seed + 1) // 13
+        other = text[:cut] + prose(seed + 100, 40_000)[cut:]
+        whole = [fingerprint(t, 1) for t in (text, other)]
+        exact = likeness(*whole, 1)
+        all_runs = [set((syncmers(t)[0] >> np.uint64(24)).tolist()) for t in (text, other)]
+        assert [{int(a.split(":")[0], 16) for a in f.split()} for f in whole] == all_runs
+        # The texts share their start, so all shared runs are in the same order.
+        assert exact == len(all_runs[0] & all_runs[1]) / len(all_runs[0] | all_runs[1])
+        errors.append(likeness(fingerprint(text), fingerprint(other)) - exact)
+    assert max(map(abs, errors)) < 0.08 and abs(sum(errors)) / len(errors) < 0.02
+
+
 def test_likeness_follows_the_shared_part():
     a, b = prose(1), prose(2)
     three_quarters = a[: len(a) * 3 // 4] + b[: len(a) // 4]
