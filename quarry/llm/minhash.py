@@ -121,26 +121,40 @@ def _shingles(size: int):
 
 
 def rare_shingles(texts: DataFrame, percent: int, size: int) -> DataFrame:
-    """The shingles (node, n, shingle) by which any two texts alike enough find each other.
+    """The shingles (node, n, shingle, rest) by which any two texts alike enough find each other.
 
-    Two sets that share ``percent`` per cent of their union, each sorted from
-    the rarest shingle to the commonest, have one in common among the first
-    n - ceil(n * percent / 100) + 1.  A shingle of one text only finds nobody,
-    so it takes up a place and is not returned.
+    Each text's shingles are sorted from the rarest to the commonest.  Two texts
+    share nothing before their first common shingle, so from there on each must
+    hold as many as their likeness takes: ``rest`` counts them, without those of
+    one text only, which find nobody.  Returned are the shingles with enough
+    left for the shortest text that has them too.
     """
     every = materialize(
         texts.select("node", "text").mapInArrow(_shingles(size), "node binary, n long, shingle long")
     )
-    repeated = every.groupBy("shingle").agg(F.count("*").alias("texts")).filter("texts > 1")
+    repeated = (
+        every.groupBy("shingle").agg(F.count("*").alias("texts"), F.min("n").alias("shortest")).filter("texts > 1")
+    )
     # One list per text, no longer than the text itself.
     common = (
         every.join(repeated, "shingle")
         .groupBy("node", "n")
-        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common"))
+        .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle", "shortest"))).alias("common"))
     )
+    # A partner has at least ``percent`` per cent of the text's own number.
     places = F.expr(f"n - (n * {percent} + 99) DIV 100 + 1 - (n - size(common))").cast("int")
     first = F.slice("common", F.lit(1), F.greatest(places, F.lit(0)))
-    return common.select("node", "n", F.explode(first).alias("s")).select("node", "n", "s.shingle")
+    return (
+        common.select("node", "n", F.size("common").alias("shared"), F.posexplode(first).alias("place", "s"))
+        .select("node", "n", "s.shingle", (F.col("shared") - F.col("place")).alias("rest"), "s.shortest")
+        .filter(_enough(F.col("rest"), F.col("n") + F.col("shortest"), percent))
+        .drop("shortest")
+    )
+
+
+def _enough(shared: Column, both: Column, percent: int) -> Column:
+    """Whether two sets of ``both`` shingles in all are alike enough with ``shared`` in common."""
+    return (100 + percent) * shared >= percent * both
 
 
 def pairs_across(rows: DataFrame, key: str, alike: Column) -> DataFrame:
@@ -171,7 +185,7 @@ def pairs_across(rows: DataFrame, key: str, alike: Column) -> DataFrame:
     return (
         outside.join(every, key)
         .filter((F.col("x") != F.col("y")) & (F.col("inside") | (F.col("a") < F.col("b"))) & alike)
-        .select("a", "b")
+        .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
         .distinct()
     )
 
@@ -297,11 +311,19 @@ def near_duplicates(docs: DataFrame, percent: int = 85, shingle_words: int = 5)
         .filter("outside > 0")
     )
     apart = materialize(placed.join(split, "band").join(signature, "node"))
-    likely = alike >= least
-    direct = pairs_across(apart.filter(F.col("outside") <= _CROWD), "band", likely)
     crowd = materialize(apart.filter(F.col("outside") > _CROWD).select("node", "component", "signature").distinct())
+    # Pairs within the crowd are left to its own search.
+    few = (
+        apart.filter(F.col("outside") <= _CROWD)
+        .join(crowd.select("node", F.lit(True).alias("crowded")), "node", "left")
+        .withColumn("signature", F.struct("signature", F.coalesce("crowded", F.lit(False)).alias("crowded")))
+    )
+    likely = estimated_similarity("left.signature", "right.signature") >= least
+    direct = pairs_across(few, "band", ~(F.col("left.crowded") & F.col("right.crowded")) & likely)
     rare = rare_shingles(texts.join(crowd.select("node"), "node"), percent, shingle_words)
-    by_shingle = pairs_across(rare.join(crowd, "node"), "shingle", likely)
+    sized = rare.join(crowd, "node").withColumn("signature", F.struct("signature", "n", "rest"))
+    possible = _enough(F.least("left.rest", "right.rest"), F.col("left.n") + F.col("right.n"), percent)
+    by_shingle = pairs_across(sized, "shingle", possible & likely)
     pairs = direct.union(by_shingle).distinct()
     component = connected_components(links.union(confirmed(pairs)))
 

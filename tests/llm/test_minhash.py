@@ -93,3 +93,30 @@ def test_rare_shingles_join_alike_pages_only(spark):
     rare = minhash.rare_shingles(texts, 85, 5)
     pairs = rare.alias("x").join(rare.alias("y"), "shingle").filter("x.node < y.node")
     assert pairs.select("x.node", "y.node").distinct().count() == 30
+
+
+def edited_copies(copies, edits):
+    """Made-up copies of one text of 150 words, each with other words of its own in some places."""
+    rng = random.Random(3)
+    texts = []
+    for copy in range(copies):
+        words = [f"w{i}" for i in range(150)]
+        for place in rng.sample(range(5, 145, 6), edits(copy)):
+            words[place] = f"copy{copy}word{place}"
+        texts.append(" ".join(words))
+    return list(enumerate(texts))
+
+
+def test_copies_too_different_to_link_are_not_paired(spark):
+    texts = spark.createDataFrame(edited_copies(100, lambda copy: 4), "id long, text string").select(
+        F.col("id").cast("string").cast("binary").alias("node"), "text"
+    )
+    rare = minhash.rare_shingles(texts, 80, 5)
+    assert rare.alias("x").join(rare.alias("y"), "shingle").filter("x.node < y.node").count() == 0
+
+
+def test_copies_around_the_limit_keep_their_links(spark, monkeypatch):
+    monkeypatch.setattr(minhash, "_CROWD", 8)
+    rows = edited_copies(120, lambda copy: 1 + copy % 5)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {tuple(r) for r in near_duplicates(docs, percent=80).collect()} == brute_force(rows, 80)
