@@ -71,6 +71,8 @@ def rfm_kmeans_segments(
 
 LOSS_CATEGORICAL = ("category", "sub_category", "region", "ship_mode")
 LOSS_NUMERIC = ("discount", "quantity")
+# Training lines that one task holds as feature vectors.
+LINES_PER_TASK = 100_000
 
 
 def order_lines(star: RetailStar) -> DataFrame:
@@ -126,8 +128,11 @@ def loss_line_classifier(star: RetailStar, seed: int = 11, max_iter: int = 12) -
     model = GBTClassifier(
         featuresCol="__features", labelCol="label", maxIter=max_iter, maxDepth=5, seed=seed
     )
-    fitted = Pipeline(stages=[*indexers, encoder, assembler, model]).fit(train)
-    return fitted.transform(test).select(
+    features = Pipeline(stages=[*indexers, encoder, assembler]).fit(train)
+    # Stored lines are far smaller than their features, so a file's worth would be too much for a task.
+    spread = train.repartition(-(-n // LINES_PER_TASK))
+    fitted = model.fit(features.transform(spread))
+    return fitted.transform(features.transform(test)).select(
         "row_id", vector_to_array("probability")[1].alias("loss_probability")
     )
 

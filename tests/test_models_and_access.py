@@ -31,6 +31,21 @@ def test_loss_classifier_beats_discount_alone(spark, sf001):
     assert model_auc >= 0.5 and model_auc >= discount_auc
 
 
+def test_training_lines_are_dealt_out_by_number(spark, sf001, monkeypatch):
+    tasks, fit = [], learning.GBTClassifier.fit
+
+    def counted(model, data):
+        tasks.append(data.rdd.getNumPartitions())
+        return fit(model, data)
+
+    monkeypatch.setattr(learning.GBTClassifier, "fit", counted)
+    monkeypatch.setattr(learning, "LINES_PER_TASK", 500)
+    star = load_retail_star(spark, sf001)
+    learning.loss_line_classifier(star, max_iter=1)
+    lines = learning.order_lines(star).filter(~learning.is_test_line()).count()
+    assert tasks == [-(-lines // 500)]
+
+
 def test_rfm_kmeans_segments(spark, sf001):
     metrics = rfm_metrics(load_marketplace(spark, sf001)).cache()
     out = learning.rfm_kmeans_segments(metrics, k=4)
