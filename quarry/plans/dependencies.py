@@ -2,24 +2,117 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
 from itertools import combinations, permutations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.session import materialize
 from quarry.sources.tables import read_table
 
+# Rows that one task holds at a time; a value with over a quarter of that is spread over tasks.
+ROWS_PER_TASK = 200_000
+# Stands for a missing value.
+_MISSING = 0
 
-def _text(df: DataFrame, column: str) -> Column:
-    """The value as text; only equal values have equal texts."""
+
+def _code(df: DataFrame, column: str) -> Column:
+    """The value as a 64-bit hash: among 30 million values, two share one with a chance of 1 in 40,000."""
     value = F.col(f"`{column}`")
     if dict(df.dtypes)[column] in ("double", "float"):
         value = value + F.lit(0.0)  # -0.0 becomes 0.0
-    return value.cast("string")
+    return F.when(value.isNull(), F.lit(_MISSING).cast("long")).otherwise(F.xxhash64(value.cast("string")))
+
+
+def _columns(batches: list[pa.RecordBatch]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """Each column as numbers from 0 and the codes they stand for."""
+    rows = np.concatenate([b["codes"].flatten().to_numpy().reshape(b.num_rows, -1) for b in batches])
+    found = [pa.array(np.ascontiguousarray(column)).dictionary_encode() for column in rows.T]
+    return [(c.indices.to_numpy().astype(np.int64), c.dictionary.to_numpy()) for c in found]
+
+
+def _groups(x: np.ndarray, y: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct pairs of numbers, ordered by x, and their rows; y is below n."""
+    pairs, rows = np.unique(x * n + y, return_counts=True)
+    return pairs // n, pairs % n, rows
+
+
+def _batch(schema: pa.Schema, *columns) -> pa.RecordBatch:
+    """Columns of one length; a single number fills its column."""
+    n = max(np.size(c) for c in columns)
+    filled = [np.full(n, c) if np.ndim(c) == 0 else c for c in columns]
+    return pa.record_batch([pa.array(c, f.type) for c, f in zip(filled, schema)], schema=schema)
+
+
+def _count_around(at: int, frequent: list[list[int]]):
+    """Count the pairs of column ``at`` with each other one; each of its values is whole in one task.
+
+    Its own values are therefore summed up at once.  Frequent values of the
+    other columns go on one by one, to be added up over tasks.
+    """
+    schema = pa.schema([(c, pa.int64()) for c in _FOUND])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := [b for b in batches if b.num_rows]):
+            return
+        columns = _columns(held)
+        x = columns[at][0]
+        for other, (y, codes) in enumerate(columns):
+            if other == at:
+                continue
+            of_x, of_y, rows = _groups(x, y, len(codes))
+            first = np.flatnonzero(np.diff(of_x, prepend=-1))
+            conflicting = (np.diff(first, append=len(of_x)) > 1).sum()
+            deviating = len(x) - np.maximum.reduceat(rows, first).sum()
+            yield _batch(schema, at, other, [None], len(first), conflicting, deviating)
+            common = np.flatnonzero(np.isin(codes, frequent[other]))
+            if len(common):
+                most = np.zeros(len(codes), np.int64)
+                np.maximum.at(most, of_y, rows)
+                dependents, total = np.bincount(of_y), np.bincount(y)
+                yield _batch(schema, other, at, codes[common], dependents[common], total[common], most[common])
+
+    return run
 
 
-def column_dependencies(df: DataFrame) -> DataFrame:
+# With a value: its dependents, rows, and rows of the most frequent dependent.
+# Without: how many values there are, how many conflict, and the deviating rows.
+_FOUND = ("i", "j", "value", "first", "second", "third")
+
+
+def _count_frequent(frequent: list[list[int]], rows_at_once: int):
+    """Count the pairs of two frequent or missing values, for every two columns."""
+    schema = pa.schema([(c, pa.int64()) for c in ("i", "j", "x", "y", "rows")])
+
+    def count(held: list[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        columns = _columns(held)
+        common = [np.isin(codes, [*chosen, _MISSING])[x] for (x, codes), chosen in zip(columns, frequent)]
+        for i, j in combinations(range(len(columns)), 2):
+            both = common[i] & common[j]
+            if both.any():
+                (x, x_codes), (y, y_codes) = columns[i], columns[j]
+                of_x, of_y, rows = _groups(x[both], y[both], len(y_codes))
+                yield _batch(schema, i, j, x_codes[of_x], y_codes[of_y], rows)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n = [], 0
+        for batch in batches:
+            if batch.num_rows:
+                held, n = [*held, batch], n + batch.num_rows
+            if n >= rows_at_once:
+                yield from count(held)
+                held, n = [], 0
+        if n:
+            yield from count(held)
+
+    return run
+
+
+def column_dependencies(df: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
     """How far each column fixes each other one, for every ordered pair of columns.
 
     Identical rows count once and rows without the determinant not at all; a
@@ -27,45 +120,61 @@ def column_dependencies(df: DataFrame) -> DataFrame:
     determinant's values that occur with several dependents, ``deviating_rows``
     the rows to leave out so that none does.
 
-    Each row is counted once for every unordered pair of columns, which serves
-    both directions.  Counts are combined before the shuffle, so frequent
-    values cost little; no group of rows is gathered in one task.
+    The rows are dealt out once by each column, so that a task holds all rows
+    of its values and counts them against every other column on the spot.
+    Frequent values are not gathered: they are counted where their rows lie,
+    and only the counts are brought together.
     """
-    names = df.columns
-    # Columns go by their place until the end, which keeps the counted rows short.
-    pairs = [
-        F.struct(
-            F.lit(i).alias("a"), F.lit(j).alias("b"), F.col(f"c{i}").alias("x"), F.col(f"c{j}").alias("y")
-        )
-        for i, j in combinations(range(len(names)), 2)
+    spark, names = df.sparkSession, df.columns
+    coded = materialize(df.distinct().select(F.array(*[_code(df, c) for c in names]).alias("codes")))
+    n_rows = coded.count()
+    most = rows_per_task // 4
+    frequent: list[list[int]] = [[] for _ in names]
+    if n_rows > most:
+        counted = coded.select(F.posexplode("codes").alias("i", "code")).groupBy("i", "code").count()
+        # Fewer than n_rows / most values for each column.
+        for i, code, _ in counted.filter((F.col("count") > most) & (F.col("code") != _MISSING)).collect():
+            frequent[i].append(code)
+
+    # Two at least: a union of single partitions would run as one task.
+    tasks = n_rows // rows_per_task + 2
+    dealt = [
+        coded.filter(~F.col("codes")[i].isin([*frequent[i], _MISSING]))
+        .repartition(tasks, F.col("codes")[i])
+        .mapInArrow(_count_around(i, frequent), ", ".join(f"{c} long" for c in _FOUND))
+        for i in range(len(names))
     ]
-    # Written first: the few partitions left after removing copies would otherwise do all the counting.
-    texts = materialize(df.distinct().select(*[_text(df, c).alias(f"c{i}") for i, c in enumerate(names)]))
-    counts = materialize(
-        texts.select(F.explode(F.array(*pairs)).alias("p"))
-        .groupBy("p.a", "p.b", "p.x", "p.y")
-        .agg(F.count("*").alias("rows"))
+    found = materialize(reduce(DataFrame.union, dealt))
+    summed = found.filter("value IS NULL").select(
+        "i", "j", F.col("first").alias("values"), F.col("second").alias("conflicting"), F.col("third").alias("deviating")
     )
-
-    def one_way(determinant: str, dependent: str, value: str) -> DataFrame:
-        per_value = (
-            counts.filter(F.col(value).isNotNull())
-            .groupBy(F.col(determinant).alias("i"), F.col(dependent).alias("j"), value)
-            .agg(F.count("*").alias("dependents"), (F.sum("rows") - F.max("rows")).alias("deviating"))
+    if any(frequent):
+        pairs = materialize(
+            coded.mapInArrow(_count_frequent(frequent, rows_per_task), "i long, j long, x long, y long, rows long")
+            .groupBy("i", "j", "x", "y")
+            .agg(F.sum("rows").alias("rows"))
         )
-        return per_value.groupBy("i", "j").agg(
-            F.count("*").alias("determinant_values"),
-            F.count_if(F.col("dependents") > 1).alias("conflicting_values"),
-            F.sum("deviating").alias("deviating_rows"),
+        parts = found.filter("value IS NOT NULL").toDF("i", "j", "value", "dependents", "rows", "most")
+        for i, j, value in (("i", "j", "x"), ("j", "i", "y")):
+            one_way = pairs.filter(F.col(value) != _MISSING)
+            parts = parts.union(one_way.select(i, j, value, F.lit(1).cast("long"), "rows", "rows"))
+        per_value = parts.groupBy("i", "j", "value").agg(
+            F.sum("dependents").alias("dependents"), (F.sum("rows") - F.max("most")).alias("deviating")
         )
-
-    found = one_way("a", "b", "x").union(one_way("b", "a", "y"))
-    every = df.sparkSession.createDataFrame(
+        summed = summed.union(
+            per_value.select("i", "j", F.lit(1).cast("long"), (F.col("dependents") > 1).cast("long"), "deviating")
+        )
+    totals = summed.groupBy("i", "j").agg(
+        F.sum("values").alias("determinant_values"),
+        F.sum("conflicting").alias("conflicting_values"),
+        F.sum("deviating").alias("deviating_rows"),
+    )
+    every = spark.createDataFrame(
         [(i, j, names[i], names[j]) for i, j in permutations(range(len(names)), 2)],
-        "i int, j int, determinant string, dependent string",
+        "i long, j long, determinant string, dependent string",
     )
     measures = ("determinant_values", "conflicting_values", "deviating_rows")
-    return every.join(found, ["i", "j"], "left").select(
+    return every.join(totals, ["i", "j"], "left").select(
         "determinant", "dependent", *[F.coalesce(m, F.lit(0)).cast("bigint").alias(m) for m in measures]
     )
 

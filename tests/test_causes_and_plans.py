@@ -10,6 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from quarry.plans import dependencies, installments, profit_causes, reorders
+from quarry.session import checkpoint_dir
 from quarry.sources.tables import Marketplace, RetailStar, load_retail_star, read_table
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck_rows
@@ -76,6 +77,32 @@ def test_dependencies_of_missing_and_odd_values(spark):
     assert len(empty) == 6 and all(r[2:] == (0, 0, 0) for r in empty)
 
 
+@pytest.mark.parametrize("rows_per_task", [4, 40, 400])
+def test_dependencies_with_frequent_values_and_many_tasks(spark, rows_per_task):
+    # Made-up rows: keys, a skewed column with gaps, a constant, and a rarely broken dependency.
+    rows = [
+        (i, None if i % 11 == 0 else "often" if i % 3 else f"v{i % 40}", "same", i % 7, None if i % 50 == 0 else i % 7 // 2)
+        for i in range(300)
+    ]
+    df = spark.createDataFrame(rows + rows[:20], "k int, skewed string, one string, seven int, half int")
+    got = [tuple(r) for r in dependencies.column_dependencies(df, rows_per_task).collect()]
+    assert len(got) == 20 and set(got) == plain_dependencies(df.columns, rows)
+
+
+def test_dependencies_count_few_rows_between_tasks(spark, sf0001):
+    df = read_table(spark, sf0001, "store_staging_rows")
+    before = set(os.listdir(_shared(spark)))
+    dependencies.column_dependencies(df).collect()
+    new = [os.path.join(_shared(spark), f) for f in set(os.listdir(_shared(spark))) - before]
+    # The distinct rows themselves, and a few counts for each pair of columns; not one for each pair of values.
+    rows = df.distinct().count()
+    assert len(new) == 2 and sum(spark.read.parquet(f).count() for f in new) <= rows + 2 * 21 * 20
+
+
+def _shared(spark) -> str:
+    return checkpoint_dir(spark).removeprefix("file:")
+
+
 def test_installments_of_single_payments(spark):
     # Made-up orders: one paid in three parts, one in none, one months later, one not delivered.
     orders = spark.createDataFrame(
