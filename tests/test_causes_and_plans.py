@@ -10,7 +10,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from quarry.plans import dependencies, installments, profit_causes, reorders
-from quarry.session import checkpoint_dir
+from quarry.session import checkpoint_dir, materialize
 from quarry.sources.tables import Marketplace, RetailStar, load_retail_star, read_table
 from tests.conftest import data_root
 from tests.oracle import assert_same_rows, duck_rows
@@ -89,6 +89,23 @@ def test_dependencies_with_frequent_values_and_many_tasks(spark, rows_per_task):
     assert len(got) == 20 and set(got) == plain_dependencies(df.columns, rows)
 
 
+def test_dependencies_scan_once_for_keys_and_columns_of_frequent_values(spark, monkeypatch):
+    plans = []
+
+    def noted(df):
+        plans.append(df._jdf.queryExecution().optimizedPlan().toString())
+        return materialize(df)
+
+    monkeypatch.setattr(dependencies, "materialize", noted)
+    # Made-up rows: a key, an empty column, one of two values, and two that are mostly the same, with gaps.
+    rows = [(f"k{i}", None, i % 2, None if i % 9 == 0 else i // 10 if i % 5 == 0 else -1, i % 50 // 45) for i in range(200)]
+    df = spark.createDataFrame(rows + rows[:20], "key string, empty int, two int, rare int, few int")
+    got = [tuple(r) for r in dependencies.column_dependencies(df, 80).collect()]
+    assert len(got) == 20 and set(got) == plain_dependencies(df.columns, rows)
+    # Distinct rows, rows dealt out by column, and pairs of frequent values.
+    assert [p.count("Relation [") for p in plans[1:]] == [1, 1]
+
+
 def test_dependencies_count_few_rows_between_tasks(spark, sf0001):
     df = read_table(spark, sf0001, "store_staging_rows")
     before = set(os.listdir(_shared(spark)))
