check_constraints: shuffle keys and row hashes instead of whole lines

Symptom: check_constraints shuffled all columns of every staging line to drop copies, then read that shuffle again for each kind of rule.
Evidence: over 0.02 GB it wrote 118 MB to the shuffle, 81 MB of it whole lines, and read 432 MB.
Fix: no rule depends on copies any more, so the optimizer drops the step that removed them. Null, length and precision rules shuffle only lines that break one. Repeated ids are found by two 64-bit hashes of each line. Conflicting customers and orders are joined to the ids and keys alone.
Effect: at 1 GB of input CPU 661 -> 770 s, shuffle 1.19 -> 0.61 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.60 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 201 -> 113 MB; at 6 GB of input CPU 2672 -> 2057 s, shuffle 7.44 -> 3.70 GB, spill 0.00 -> 0.00 GB, read 1.92 -> 3.59 GB, longest task 33 -> 22 s, peak JVM execution memory of a task 570 -> 470 MB; with hot keys, at 1 GB of input CPU 841 -> 789 s, shuffle 1.22 -> 0.65 GB, spill 0.00 -> 0.00 GB, read 0.32 -> 0.59 GB, longest task 33 -> 13 s, peak JVM execution memory of a task 587 -> 260 MB.

@@ -120,11 +120,14 @@ ORDER_ATTRIBUTES = (
 )
 
 
-def _conflicts(rows: DataFrame, key: str, attributes: Sequence[str], rule: str) -> DataFrame:
+def _conflicts(
+    rows: DataFrame, lines: DataFrame, key: str, attributes: Sequence[str], rule: str
+) -> DataFrame:
     """Rows of every key whose rows disagree on any attribute (NULLs equal each other).
 
     Disagreement is found per key with a grouped distinct count (map-side
-    combined), then joined back to tag every row of a conflicting key.
+    combined), then joined to ``lines``, the row ids and keys, to tag every row
+    of a conflicting key.
     """
     bad = (
         rows.groupBy(key)
@@ -132,17 +135,32 @@ def _conflicts(rows: DataFrame, key: str, attributes: Sequence[str], rule: str)
         .filter(F.col("__versions") > 1)
         .select(F.col(key).alias("__bad_key"))
     )
-    return rows.join(bad, rows[key].eqNullSafe(bad["__bad_key"])).select(
+    return lines.join(bad, lines[key].eqNullSafe(bad["__bad_key"])).select(
         "row_id", F.lit(rule).alias("rule")
     )
 
 
+def _repeated_ids(rows: DataFrame) -> DataFrame:
+    """Every row id that several different rows have.
+
+    Rows are told apart by two 64-bit hashes, so that only these are shuffled.
+    """
+    # A hash passes over nulls: which values are null counts too.
+    values = [x for c in rows.columns for x in (F.col(c), F.col(c).isNull())]
+    hashed = rows.select(
+        "row_id", F.xxhash64(*values).alias("__one"), F.xxhash64(F.lit(1), *values).alias("__two")
+    )
+    differ = [F.min(h) < F.max(h) for h in ("__one", "__two")]
+    return hashed.groupBy("row_id").agg((differ[0] | differ[1]).alias("__differ")).filter("__differ")
+
+
 def check_constraints(rows: DataFrame) -> DataFrame:
     """Every (row_id, rule) that would break the star's declared constraints.
 
     Rules: ``not_null:C``, ``length:C``, ``precision:C``, ``duplicate:row_id``,
     ``conflict:customer`` and ``conflict:order``.  ``rows`` are loaded staging
-    rows (dates parsed) with identical copies already removed.
+    rows (dates parsed); identical copies count once.  No step depends on
+    copies, so the optimizer drops a ``dropDuplicates`` of whole rows before it.
     """
     rules = []
     for f in rows.schema.fields:
@@ -156,22 +174,14 @@ def check_constraints(rows: DataFrame) -> DataFrame:
             rules.append(
                 F.when(F.abs(c) >= PRECISION_LIMITS[f.name], F.lit(f"precision:{f.name}"))
             )
-    per_row = rows.select(
-        "row_id", F.explode(F.filter(F.array(*rules), lambda x: x.isNotNull())).alias("rule")
-    )
-    repeated = (
-        rows.groupBy("row_id")
-        .agg(F.count(F.lit(1)).alias("__n"))
-        .filter(F.col("__n") > 1)
-        .select(F.col("row_id").alias("__dup"))
-    )
-    duplicates = rows.join(repeated, rows["row_id"].eqNullSafe(repeated["__dup"])).select(
-        "row_id", F.lit("duplicate:row_id").alias("rule")
-    )
+    broken = F.filter(F.array(*rules), lambda x: x.isNotNull())
+    per_row = rows.select("row_id", broken.alias("rules")).filter(F.size("rules") > 0).distinct()
+    lines = rows.select("row_id", "customer_id", "order_id").distinct()
     out = (
-        per_row.unionByName(duplicates)
-        .unionByName(_conflicts(rows, "customer_id", CUSTOMER_ATTRIBUTES, "conflict:customer"))
-        .unionByName(_conflicts(rows, "order_id", ORDER_ATTRIBUTES, "conflict:order"))
+        per_row.select("row_id", F.explode("rules").alias("rule"))
+        .unionByName(_repeated_ids(rows).select("row_id", F.lit("duplicate:row_id").alias("rule")))
+        .unionByName(_conflicts(rows, lines, "customer_id", CUSTOMER_ATTRIBUTES, "conflict:customer"))
+        .unionByName(_conflicts(rows, lines, "order_id", ORDER_ATTRIBUTES, "conflict:order"))
     )
     return out.distinct()
 

@@ -51,6 +51,12 @@ def test_items_are_aggregated_before_the_product_join(spark, sf001):
     assert "Aggregate [product_key" in plan[join:]
 
 
+def test_constraints_are_checked_without_shuffling_whole_rows(spark, sf001):
+    plan = _plan(quality.check_constraints_job(spark, sf001))
+    shuffles = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    assert shuffles and not [line for line in shuffles if "product_name" in line]
+
+
 def _operators(df):
     """The operators of a plan from the top, without their arguments."""
     plan = df._jdf.queryExecution().optimizedPlan().toString()

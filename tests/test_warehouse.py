@@ -221,6 +221,26 @@ def test_check_constraints_against_pandas(spark, request, folder):
     assert got == expected
 
 
+def test_check_constraints_tells_copies_from_other_rows(spark, sf0001):
+    first = warehouse.load_staging_rows(read_table(spark, sf0001, "store_staging_rows")).loaded.limit(1).toPandas()
+    # Made-up lines: copies (one by the sign of its zero), and ids whose rows differ in where a value is missing.
+    changes = [
+        {"row_id": 1, "profit": 0.0}, {"row_id": 1, "profit": -0.0},
+        {"row_id": 2, "segment": "x", "country": None}, {"row_id": 2, "segment": None, "country": "x"},
+        {"row_id": 3, "country": None}, {"row_id": 3, "country": None},
+        {"row_id": None, "quantity": 1}, {"row_id": None, "quantity": 2},
+    ]
+    schema = warehouse.load_staging_rows(read_table(spark, sf0001, "store_staging_rows")).loaded.schema
+    rows = spark.createDataFrame([tuple((first.iloc[0].to_dict() | c)[f] for f in schema.names) for c in changes], schema)
+    for lines in (rows, rows.dropDuplicates()):
+        got = [(r.row_id, r.rule) for r in quality.check_constraints(lines).collect()]
+        assert len(got) == len(set(got))
+        assert {i for i, rule in got if rule == "duplicate:row_id"} == {2, None}
+        assert {i for i, rule in got if rule == "conflict:customer"} == {1, 2, 3, None}
+        assert [i for i, rule in got if rule == "not_null:row_id"] == [None]
+    assert quality.check_constraints(rows.limit(0)).isEmpty()
+
+
 def test_lookup_transactions_first_stored_row(spark, odd, sf001):
     for base in (odd, sf001):
         df = pd.read_parquet(os.path.join(base, "supply_transactions.parquet"))
