op2_feistel_pseudonyms: search for personal data only where words begin

Symptom: op2_feistel_pseudonyms spent most of its processor time on texts that hold no personal data.
Evidence: over 6,410 documents, 388 of them with personal data, the search pattern took 2.9 of 3.9 seconds. It tried each of seven patterns at every character, and read every word twice looking for an e-mail address.
Fix: the pattern first tests that no word is being cut and, for numbers, that the first character fits. The part before an @ is read once. Texts without an @ are not searched for e-mail addresses. Old and new search found the same in 200,000 random texts.
Effect: at 0.6 GB of input CPU 712 -> 352 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.61 -> 0.61 GB, longest task 49 -> 21 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 4632 -> 1515 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.06 -> 6.06 GB, longest task 121 -> 42 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 359 -> 258 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 13 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -21,14 +21,18 @@ logger = logging.getLogger(__name__)
 
 PUBLIC_KEY = "public"
 ROUNDS = 8
-EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
+EMAIL = r"(?<![\w.%+-])[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@[A-Za-z0-9-]{1,63}(?:\.[A-Za-z0-9-]{1,63})+"
 KEY = r"(?<!\w)(?:[0-9a-f]{32,64}|[0-9A-F]{32,64})(?!\w)"
 ADDRESS = r"(?<![\w.])\d{1,3}\.\d{1,3}\.\d{1,3}\.\d{1,3}(?![\w]|\.\d)"
 DATE = r"(?<![\w/.-])(?:\d{4}-\d\d-\d\d|\d{4}/\d\d/\d\d|\d\d/\d\d/\d{4}|\d\d\.\d\d\.\d{4})(?![\w/-])"
 CARD = r"(?<![\w.-])(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4})(?!\w)"
 PHONE = r"(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[ .-]\d{4}(?!\w)|(?<!\w)\+\d{8,15}(?!\w)"
 SOCIAL = r"(?<![\w-])\d{3}-\d\d-\d{4}(?![\w-])"
-ANY = "|".join([EMAIL, KEY, ADDRESS, DATE, CARD, PHONE, SOCIAL])
+# No value begins inside a word, and all but e-mail addresses and keys begin with one of
+# these characters: testing that first spares most positions of a text all other tests.
+_NUMBERS = rf"(?=[\d(+])(?:{'|'.join([ADDRESS, DATE, CARD, PHONE, SOCIAL])})"
+ANY = rf"(?<!\w)(?:{EMAIL}|{KEY}|{_NUMBERS})"
+ANY_BUT_EMAIL = rf"(?=[\da-fA-F(+])(?<!\w)(?:{KEY}|{_NUMBERS})"
 
 # Length in days of the spans within which dates are permuted, as a product;
 # a date keeps its century but for the days around its turn.
@@ -191,6 +195,12 @@ def pseudonym(value: Column, key: str) -> Column:
     return F.coalesce(out, value)
 
 
+def _found(text: Column) -> Column:
+    """The personal data in ``text``, in order; only texts with an @ are searched for e-mail addresses."""
+    every = lambda pattern: F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.when(text.contains("@"), every(ANY)).otherwise(every(ANY_BUT_EMAIL))
+
+
 def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced; all other columns and texts as they are.
 
@@ -200,7 +210,7 @@ def pseudonymize(docs: DataFrame, key: str, text: str = "text") -> DataFrame:
     if key == PUBLIC_KEY:
         logger.warning("pseudonyms use the public key and can be reversed by anyone: set a secret one")
     whole = F.col(text).cast("string")
-    found = docs.withColumn("__found", F.regexp_extract_all(whole, F.lit(ANY), F.lit(0)))
+    found = docs.withColumn("__found", _found(whole))
     between = F.split(whole, ANY, -1)
     replaced = F.transform("__found", lambda v: pseudonym(v, key))
     joined = F.array_join(F.zip_with(between, replaced, lambda a, b: F.concat(a, F.coalesce(b, F.lit("")))), "")

@@ -1,8 +1,10 @@
 import datetime
+import random
 import re
 
 from pyspark.sql import functions as F
 
+from quarry.llm import pseudonyms
 from quarry.llm.pseudonyms import _permuted_characters, _permuted_pair, pseudonymize
 
 # Made-up personal data for the test.
@@ -42,6 +44,24 @@ def test_other_texts_stay(spark):
     assert pseudonymize(df, "k").count() == 0
 
 
+def test_quick_search_finds_what_each_pattern_finds(spark):
+    # Made-up texts: pieces of personal data in any order, within words and at the limits of length.
+    pieces = [
+        "jo.doe@mail.example.com", "@", "a" * 63, "b", "é", "_", " ", " ", " ", ".", "-", "/", "+", "(", ")", "+1 (743) 555-3824",
+        "743-555-3824", "+4930123456", "4111 1111 1111 1111", "4111111111111111", "1984-02-29", "12/31/1999", "01.02.2003",
+        "193.195.198.107", "123-45-6789", "deadbeef" * 4, "0123ABCD" * 4, "7", "\n",
+    ]
+    chosen = random.Random(1)
+    texts = [None, "", *("".join(chosen.choices(pieces, k=chosen.randint(1, 9))) for _ in range(20_000))]
+    df = spark.createDataFrame([(t,) for t in texts], "text string")
+    names = ("EMAIL", "KEY", "ADDRESS", "DATE", "CARD", "PHONE", "SOCIAL")
+    each = F.regexp_extract_all("text", F.lit("|".join(getattr(pseudonyms, n) for n in names)), F.lit(0))
+    found = df.select("text", each.alias("each"), pseudonyms._found(F.col("text")).alias("found"))
+    assert found.filter(~F.col("each").eqNullSafe(F.col("found"))).isEmpty()
+    assert found.filter(F.size("found") > 0).count() > 10_000
+    assert found.filter(F.size(F.split("text", pseudonyms.ANY, -1)) != F.size("found") + 1).filter("text <> ''").isEmpty()
+
+
 def test_permutations_are_one_to_one(spark):
     numbers = spark.range(10_000).select(F.lpad(F.col("id").cast("string"), 4, "0").alias("x"))
     changed = numbers.select(_permuted_characters(F.col("x"), "k", "n").alias("y")).distinct()
